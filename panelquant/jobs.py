@@ -11,14 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelquant.functions import round2
+from panelquant.operators import adjust as adjop
+from panelquant.operators import calendar as cal
+from panelquant.operators import indicators as ind
+from panelquant.operators import orders as ordop
+from panelquant.operators import quality
+from panelquant.operators import ranking as rk
+from panelquant.operators.factors import TopFlag, WindowFactor
+from panelquant.operators.factors import custom_factor as _custom_factor
+from panelquant.operators.factors import factor_table as _factor_table
 from panelquant.operators import fundamentals as fund
 from panelquant.operators import fx as fxop
 from panelquant.operators import valuation as val
+from panelquant.config import warehouse
+from panelquant.plans import runs
+from panelquant.plans import signals as sig
+from panelquant.plans import storage as st
+from panelquant.plans.report import forward_price_report_from
 from panelquant.plans.snapshot import ValuationInputs, daily_pe_from_tables, valuation_snapshot
 from panelquant.sources import bars as barsrc
 from panelquant.sources import quotes as quotesrc
+from panelquant.sources import pages
 from panelquant.sources.portfolio import load_portfolio as _load_portfolio
+from panelquant.sources.portfolio import typed_accounts, typed_positions
 from panelquant.sources.statements import scan_statement_items as _scan_items
 from panelquant.sources.tables import read_table
 from panelquant.sources.watchlists import parse_watchlist as _parse_watchlist
@@ -154,25 +169,6 @@ def band_position_history(spark: SparkSession, root: str) -> DataFrame:
     return val.band_position_history(valuation_snapshot_view(spark, root), closes)
 
 
-def forward_price_report_from(complete: DataFrame, closes: DataFrame) -> DataFrame:
-    """The nine-column report from complete valuations and latest closes, rounded, by ticker."""
-    growth = val.eps_growth(F.col("forward_eps"), F.col("trailing_eps"))
-    e = F.col("analyst_eps_range_avg_p1y")
-    low, high = F.col("estimated_forward_price_low"), F.col("estimated_forward_price_high")
-    j = complete.join(closes.select("ticker", F.col("close").alias("current_price")), "ticker", "left")
-    return j.select(
-        "ticker",
-        round2("current_price").alias("current_price"),
-        val.position_in_band(F.col("current_price"), low, high).alias("position"),
-        round2(low).alias("estimated_forward_price_low"),
-        round2(high).alias("estimated_forward_price_high"),
-        round2(F.col("forward_pe_perc_25") * e).alias("estimated_1yr_forward_price_low"),
-        round2(F.col("forward_pe_perc_50") * e).alias("estimated_1yr_forward_price_high"),
-        round2(val.peg_from_growth(F.col("forward_pe"), growth)).alias("peg_ratio"),
-        "latest_date",
-    ).orderBy("ticker")
-
-
 def forward_price_report(spark: SparkSession, root: str, as_of: str = DEFAULT_PRICE_DATE) -> DataFrame:
     return forward_price_report_from(complete_valuations(spark, root), latest_close(spark, root, as_of))
 
@@ -186,3 +182,235 @@ def load_portfolio(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_watchlist(spark: SparkSession, root: str) -> DataFrame:
     return _parse_watchlist(_t(spark, root, "watchlists"), _t(spark, root, "daily_bars"))
+
+
+# ---------------------------------------------------------------- calendar and grid
+
+DEFAULT_SIGNAL_DATE = "2024-12-30"
+
+
+def previous_session(spark: SparkSession, root: str) -> DataFrame:
+    return cal.previous_session(_t(spark, root, "sessions"))
+
+
+def session_grid(spark: SparkSession, root: str) -> DataFrame:
+    g = cal.session_grid(_t(spark, root, "daily_bars"), _t(spark, root, "sessions"))
+    return g.select("ticker", "session", "close", "volume", "has_bar")
+
+
+def adjust_bars(spark: SparkSession, root: str) -> DataFrame:
+    cur = barsrc.current_bars(_t(spark, root, "daily_bars"), columns=("close", "volume"))
+    return adjop.adjust_bars(cur, _t(spark, root, "adjustments"))
+
+
+def _grid(spark: SparkSession, root: str) -> DataFrame:
+    return cal.session_grid(_t(spark, root, "daily_bars"), _t(spark, root, "sessions"))
+
+
+def returns(spark: SparkSession, root: str) -> DataFrame:
+    c = F.col("close")
+    return _grid(spark, root).select("ticker", "session", ind.returns(c, 2).alias("return_w2"),
+                                     ind.returns(c, 10).alias("return_w10"))
+
+
+def average_dollar_volume(spark: SparkSession, root: str) -> DataFrame:
+    return _grid(spark, root).select(
+        "ticker", "session", ind.average_dollar_volume(F.col("close") * F.col("volume")).alias("adv_5"))
+
+
+def rsi_history(spark: SparkSession, root: str) -> DataFrame:
+    return _grid(spark, root).select("ticker", "session", ind.rsi(F.col("close")).alias("rsi"))
+
+
+def bollinger_bands(spark: SparkSession, root: str) -> DataFrame:
+    lower, middle, upper = ind.bollinger(F.col("close"))
+    return _grid(spark, root).select("ticker", "session", lower.alias("lower"), middle.alias("middle"),
+                                     upper.alias("upper"))
+
+
+def macd_signal(spark: SparkSession, root: str) -> DataFrame:
+    return _grid(spark, root).select("ticker", "session", ind.macd_signal(F.col("close")).alias("macd_signal"))
+
+
+def macd_seeded(spark: SparkSession, root: str) -> DataFrame:
+    g = _grid(spark, root).select("ticker", "idx", "session", "close")
+    out = _custom_factor(g, ind.seeded_macd_numpy, ["close"], 120, ["macd_line", "macd_seeded_signal", "macd_hist"])
+    return out.select("ticker", "session", "macd_line", "macd_seeded_signal", "macd_hist")
+
+
+def _z_grid(spark: SparkSession, root: str) -> DataFrame:
+    r = ind.returns(F.col("close"), 10)
+    return (_grid(spark, root).select("ticker", "idx", "session", r.alias("return_w10"))
+            .select("*", ind.mean_reversion(F.col("return_w10")).alias("z")))
+
+
+def mean_reversion(spark: SparkSession, root: str) -> DataFrame:
+    return _z_grid(spark, root).select("ticker", "session", "return_w10", "z")
+
+
+def short_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return rk.short_flags(_z_grid(spark, root).select("ticker", "session", "z"))
+
+
+def liquidity_universe(spark: SparkSession, root: str) -> DataFrame:
+    adv = _grid(spark, root).select(
+        "ticker", "session", ind.average_dollar_volume(F.col("close") * F.col("volume")).alias("adv_5"))
+    return rk.liquidity_universe(adv)
+
+
+def custom_factor(spark: SparkSession, root: str) -> DataFrame:
+    """The seeded MACD histogram, evaluated through the user-factor extension point."""
+    g = _grid(spark, root).select("ticker", "idx", "session", "close")
+    out = _custom_factor(g, lambda w: ind.seeded_macd_numpy(w)[:, 2], ["close"], 120, ["value"])
+    return out.select("ticker", "session", "value")
+
+
+def factor_table(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """A factor set like the daily report's: returns, RSI, dollar volume, z-score and two top-k flags."""
+    g = _grid(spark, root).select("ticker", "idx", "session", "close", "volume")
+    factors = {
+        "return_w2": WindowFactor(lambda c: ind.returns(c["close"], 2), ("close",)),
+        "return_w10": WindowFactor(lambda c: ind.returns(c["close"], 10), ("close",)),
+        "rsi": WindowFactor(lambda c: ind.rsi(c["close"]), ("close",)),
+        "adv_5": WindowFactor(lambda c: ind.average_dollar_volume(c["close"] * c["volume"]), ("close", "volume")),
+        "z": WindowFactor(lambda c: ind.mean_reversion(c["return_w10"]), ("return_w10",)),
+        "shorts": TopFlag("z", 2),
+        "liquid": TopFlag("adv_5", 10),
+    }
+    out = _factor_table(g, factors).drop("idx", "close", "volume")
+    if start is not None:
+        out = out.where(F.col("session") >= F.lit(start).cast("date"))
+    if end is not None:
+        out = out.where(F.col("session") <= F.lit(end).cast("date"))
+    return out
+
+
+# ---------------------------------------------------------------- signal report
+
+def _signal_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return _t(spark, root, "daily_bars"), _t(spark, root, "sessions"), _t(spark, root, "adjustments")
+
+
+def daily_signals(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
+    bars, sessions, adjustments = _signal_inputs(spark, root)
+    return sig.signal_rows(bars, sessions, adjustments, sig.range_for_as_of(sessions, as_of))
+
+
+def signal_history_view(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Report rows for every label session in [start, end] (default: all sessions but the first)."""
+    bars, sessions, adjustments = _signal_inputs(spark, root)
+    return sig.signal_rows(bars, sessions, adjustments, sig.resolve_range(sessions, start, end))
+
+
+def rank_by_rsi(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
+    return rk.rank_by_rsi(daily_signals(spark, root, as_of))
+
+
+def rsi_extremes(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
+    return rk.rsi_extremes(rk.rank_by_rsi(daily_signals(spark, root, as_of)))
+
+
+# ---------------------------------------------------------------- bar feed quality and pages
+
+def bar_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality.bar_quality(_t(spark, root, "daily_bars"), _t(spark, root, "sessions"))
+
+
+def _parsed_pages(spark: SparkSession, root: str) -> DataFrame:
+    return pages.parsed_pages(_t(spark, root, "ratio_pages"))
+
+
+def page_status(spark: SparkSession, root: str) -> DataFrame:
+    return pages.page_status(_parsed_pages(spark, root))
+
+
+def extract_ratio_table(spark: SparkSession, root: str) -> DataFrame:
+    return pages.extract_ratio_table(_parsed_pages(spark, root)).drop("fetched_at")
+
+
+def page_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return pages.page_rejects(_parsed_pages(spark, root))
+
+
+# ---------------------------------------------------------------- portfolio against signals
+
+def _flat_signals(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+    return sig.flatten_bollinger(daily_signals(spark, root, as_of))
+
+
+def held_signals(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
+    portfolio, _ = _load_portfolio(_t(spark, root, "accounts"), _t(spark, root, "positions"))
+    return ordop.held_signals(portfolio, _flat_signals(spark, root, as_of))
+
+
+def _slots_and_signals(spark: SparkSession, root: str, as_of: str) -> tuple[DataFrame, DataFrame]:
+    s = _flat_signals(spark, root, as_of).checkpoint()
+    return rk.rsi_extremes(rk.rank_by_rsi(s)), s
+
+
+def sell_orders(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
+    wh = warehouse(spark, root, "sell_orders")
+    slots, s = _slots_and_signals(spark, root, as_of)
+    pos = typed_positions(_t(spark, root, "positions"))
+    orders, rejects = ordop.sell_orders(slots, pos, s)
+    st.replace_table(rejects, f"{wh}/rejects")
+    return orders
+
+
+def buy_orders(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
+    wh = warehouse(spark, root, "buy_orders")
+    slots, s = _slots_and_signals(spark, root, as_of)
+    acc = typed_accounts(_t(spark, root, "accounts"))
+    orders, rejects = ordop.buy_orders(slots, acc, s)
+    st.replace_table(rejects, f"{wh}/rejects")
+    return orders
+
+
+# ---------------------------------------------------------------- jobs that keep tables
+
+def ingest_bars(spark: SparkSession, root: str) -> DataFrame:
+    return runs.ingest_bars(spark, root, warehouse(spark, root, "ingest_bars"))
+
+
+def append_history(spark: SparkSession, root: str) -> DataFrame:
+    return runs.append_history(spark, root, warehouse(spark, root, "append_history"))
+
+
+def compact_forward_pe(spark: SparkSession, root: str) -> DataFrame:
+    return runs.compact_forward_pe(spark, root, warehouse(spark, root, "compact_forward_pe"))
+
+
+def ingest_forward_pe(spark: SparkSession, root: str) -> DataFrame:
+    return runs.ingest_forward_pe(spark, root, warehouse(spark, root, "ingest_forward_pe"))
+
+
+def replace_snapshot_date(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    return runs.replace_snapshot_date(spark, root, warehouse(spark, root, "replace_snapshot_date"), as_of)
+
+
+def backfill_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return runs.backfill_snapshots(spark, root, warehouse(spark, root, "backfill_snapshots"))
+
+
+def valuation_run(spark: SparkSession, root: str, as_of: str = DEFAULT_PRICE_DATE) -> DataFrame:
+    return runs.valuation_run(spark, root, warehouse(spark, root, "valuation_run"), as_of)
+
+
+def store_signals(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
+    return runs.store_signals(spark, root, warehouse(spark, root, "store_signals"), as_of)
+
+
+def order_plan(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
+    return runs.order_plan(spark, root, warehouse(spark, root, "order_plan"), as_of)
+
+
+def replace_orders(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
+    return runs.replace_orders(spark, root, warehouse(spark, root, "replace_orders"), as_of)
+
+
+def trading_run(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
+    return runs.trading_run(spark, root, warehouse(spark, root, "trading_run"), as_of)
+
+
+def signal_history(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    return runs.signal_history(spark, root, warehouse(spark, root, "signal_history"), start, end)
