@@ -28,7 +28,8 @@ from panelquant.plans import runs
 from panelquant.plans import signals as sig
 from panelquant.plans import storage as st
 from panelquant.plans.report import forward_price_report_from
-from panelquant.plans.snapshot import ValuationInputs, daily_pe_from_tables, valuation_snapshot
+from panelquant.plans.snapshot import ValuationInputs, daily_pe_from_tables
+from panelquant.plans.snapshot import valuation_snapshot as build_snapshot
 from panelquant.sources import bars as barsrc
 from panelquant.sources import quotes as quotesrc
 from panelquant.sources import pages
@@ -129,7 +130,14 @@ def forward_price_band(spark: SparkSession, root: str) -> DataFrame:
 
 def valuation_snapshot_view(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot rows of every quote date, computed from the landed tables."""
-    return valuation_snapshot(ValuationInputs.from_tables(spark, root))
+    return build_snapshot(ValuationInputs.from_tables(spark, root))
+
+
+def valuation_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows of every quote date, written to the snapshot table (each date replaced whole)."""
+    wh = warehouse(spark, root, "valuation_snapshot")
+    runs.write_snapshot_dates(valuation_snapshot_view(spark, root), wh)
+    return runs.read_snapshots(spark, wh)
 
 
 def watchlist_snapshot(spark: SparkSession, root: str, list_name: str | None = None) -> DataFrame:
