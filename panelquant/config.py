@@ -10,12 +10,14 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 # Bumped whenever the on-disk layout of the job tables changes, so that a new
 # layout never resumes from tables written by an older one.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def local_session(app: str = "panelquant", cores: str = "*", partitions: int = 8) -> SparkSession:
@@ -59,3 +61,25 @@ def warehouse(spark: SparkSession, root: str, job: str) -> str:
     key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
     base = spark.conf.get("panelquant.warehouse", None) or checkpoint_root(spark) + "/warehouse"
     return f"{base}/{LAYOUT_VERSION}/{key}/{job}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Jobs with pandas UDFs run package code inside executors; zipping the
+    package and adding it with ``addPyFile`` distributes it the way any
+    ``--py-files`` dependency is distributed.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg = Path(__file__).parent
+    out = Path(tempfile.mkdtemp(prefix="panelquant-lib-")) / "panelquant.zip"
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in sorted(pkg.rglob("*.py")):
+            z.write(f, f.relative_to(pkg.parent).as_posix())
+    sc.addPyFile(str(out))
+    _SHIPPED.add(id(sc))

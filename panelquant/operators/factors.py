@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelquant.config import ship_library
+
 
 def trailing_windows(values: np.ndarray, window_length: int) -> np.ndarray:
     """(n, window_length) view of the windows ending at each of the n values, NaN-padded at the start."""
@@ -54,6 +56,7 @@ def custom_factor(grid: DataFrame, compute: Callable[..., np.ndarray], inputs: S
             pdf[name] = pd.Series(np.where(np.isnan(col), None, col), dtype="object").astype("float64")
         return pdf
 
+    ship_library(grid.sparkSession)
     out = grid.groupBy("ticker").applyInPandas(run, schema)
     return out.select(*[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) if c in names else F.col(c)
                         for c in out.columns])

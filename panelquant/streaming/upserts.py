@@ -55,20 +55,24 @@ def _existing(spark: SparkSession, path: str, col: str, values: list, schema: T.
 def upsert_messages(spark: SparkSession, batch: DataFrame, wh: str) -> list:
     """Merge a batch of bar messages into the message and bar tables; return the touched dates.
 
-    The message table keeps every distinct message (by bar_id) per date; the
-    bar table holds the current bar of each key with its message count.
+    The message table keeps every distinct message (by bar_id); the bar
+    table holds the current bar of each key with its message count.  Both
+    are partitioned by month, so a batch rewrites only the months it
+    touches, and a late correction is merged into its month like any other
+    message.
     """
-    msgs = batch.select(*MESSAGE_COLUMNS)
-    dates = touched_values(msgs, "date")
-    if not dates:
+    msgs = st.with_month(batch.select(*MESSAGE_COLUMNS))
+    months = touched_values(msgs, "month")
+    if not months:
         return []
+    dates = touched_values(msgs, "date")
     msg_path, bar_path = f"{wh}/messages", f"{wh}/bars"
-    old = _existing(spark, msg_path, "date", dates, None)
-    merged = msgs if old is None else msgs.unionByName(old.select(*MESSAGE_COLUMNS))
+    old = _existing(spark, msg_path, "month", months, None)
+    merged = msgs if old is None else msgs.unionByName(old.select(*MESSAGE_COLUMNS, "month"))
     merged = merged.dropDuplicates(["bar_id"]).checkpoint()
-    st.replace_partitions(merged, msg_path, "date", ["ticker"])
-    bars = current_bars(merged, with_message_count=True).select(*BAR_TABLE_COLUMNS)
-    st.replace_partitions(bars, bar_path, "date", ["ticker"])
+    st.replace_partitions(merged, msg_path, "month", ["ticker", "date"])
+    bars = st.with_month(current_bars(merged.drop("month"), with_message_count=True).select(*BAR_TABLE_COLUMNS))
+    st.replace_partitions(bars, bar_path, "month", ["ticker", "date"])
     return dates
 
 
