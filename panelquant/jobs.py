@@ -17,7 +17,7 @@ from panelquant.operators import indicators as ind
 from panelquant.operators import orders as ordop
 from panelquant.operators import quality
 from panelquant.operators import ranking as rk
-from panelquant.operators.factors import TopFlag, WindowFactor
+from panelquant.operators.factors import TableFactor, TopFlag, WindowFactor
 from panelquant.operators.factors import custom_factor as _custom_factor
 from panelquant.operators.factors import factor_table as _factor_table
 from panelquant.operators import fundamentals as fund
@@ -248,8 +248,8 @@ def macd_seeded(spark: SparkSession, root: str) -> DataFrame:
 
 def _z_grid(spark: SparkSession, root: str) -> DataFrame:
     r = ind.returns(F.col("close"), 10)
-    return (_grid(spark, root).select("ticker", "idx", "session", r.alias("return_w10"))
-            .select("*", ind.mean_reversion(F.col("return_w10")).alias("z")))
+    g = _grid(spark, root).select("ticker", "idx", "session", r.alias("return_w10"))
+    return ind.with_mean_reversion(g, "return_w10", "z")
 
 
 def mean_reversion(spark: SparkSession, root: str) -> DataFrame:
@@ -281,7 +281,7 @@ def factor_table(spark: SparkSession, root: str, start: str | None = None, end:
         "return_w10": WindowFactor(lambda c: ind.returns(c["close"], 10), ("close",)),
         "rsi": WindowFactor(lambda c: ind.rsi(c["close"]), ("close",)),
         "adv_5": WindowFactor(lambda c: ind.average_dollar_volume(c["close"] * c["volume"]), ("close", "volume")),
-        "z": WindowFactor(lambda c: ind.mean_reversion(c["return_w10"]), ("return_w10",)),
+        "z": TableFactor(lambda df, name: ind.with_mean_reversion(df, "return_w10", name), ("return_w10",)),
         "shorts": TopFlag("z", 2),
         "liquid": TopFlag("adv_5", 10),
     }

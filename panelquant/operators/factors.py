@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelquant.config import ship_library
+from panelquant.operators.ranking import TIE_DECIMALS
 
 
 def trailing_windows(values: np.ndarray, window_length: int) -> np.ndarray:
@@ -69,6 +70,13 @@ class WindowFactor:
     deps: Sequence[str] = field(default_factory=tuple)
 
 
+@dataclass
+class TableFactor:
+    """A factor that needs more than one window pass: ``apply(frame, name) -> frame`` adds column ``name``."""
+    apply: Callable[[DataFrame, str], DataFrame]
+    deps: Sequence[str] = field(default_factory=tuple)
+
+
 @dataclass
 class TopFlag:
     """True for the ``k`` rows of a session with the highest (or lowest) non-NULL ``source``, ties by ticker."""
@@ -102,7 +110,7 @@ def _order(names: dict[str, object], base: set[str]) -> list[str]:
     return done
 
 
-def factor_table(grid: DataFrame, factors: dict[str, WindowFactor | TopFlag]) -> DataFrame:
+def factor_table(grid: DataFrame, factors: dict[str, WindowFactor | TableFactor | TopFlag]) -> DataFrame:
     """Evaluate named factors over the grid in dependency order; top-k flags rank within a session."""
     base = set(grid.columns)
     out = grid
@@ -110,9 +118,12 @@ def factor_table(grid: DataFrame, factors: dict[str, WindowFactor | TopFlag]) ->
         f = factors[name]
         if isinstance(f, TopFlag):
             src = F.col(f.source)
-            key = src.desc_nulls_last() if f.largest else src.asc_nulls_last()
+            tied = F.round(src, TIE_DECIMALS)
+            key = tied.desc_nulls_last() if f.largest else tied.asc_nulls_last()
             rn = F.row_number().over(Window.partitionBy("session").orderBy(key, F.col("ticker")))
             out = out.withColumn(name, src.isNotNull() & (rn <= f.k))
+        elif isinstance(f, TableFactor):
+            out = f.apply(out, name)
         else:
             out = out.withColumn(name, f.build({c: F.col(c) for c in out.columns}))
     return out

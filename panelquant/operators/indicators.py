@@ -98,7 +98,11 @@ def macd_signal(close: Column, fast: int = 12, slow: int = 26, signal: int = 9)
 
 
 def mean_reversion(ret: Column, window_length: int = 120) -> Column:
-    """Z-score of the latest return among the last window_length returns (sample deviation)."""
+    """Z-score of the latest return among the last window_length returns, as one column.
+
+    Uses sliding frames, which Spark re-aggregates row by row; for long
+    windows prefer ``with_mean_reversion``.
+    """
     w = frame(window_length)
     m = F.avg(ret).over(w)
     s = F.stddev_samp(ret).over(w)
@@ -106,6 +110,42 @@ def mean_reversion(ret: Column, window_length: int = 120) -> Column:
     return F.when(ret.isNotNull() & (n >= 2) & (s != 0), (ret - m) / s)
 
 
+def _running(c: Column) -> Column:
+    return F.sum(c).over(by_ticker().rowsBetween(Window.unboundedPreceding, 0))
+
+
+def with_mean_reversion(df: DataFrame, ret: str, out: str, window_length: int = 120) -> DataFrame:
+    """Add ``out``: z-score of ``ret`` among its last window_length values (sample deviation).
+
+    The window count, sum and sum of squares are differences of running sums
+    (``sum`` over an unbounded-preceding frame minus its value
+    window_length rows back), so each row costs O(1) instead of re-reading
+    the window.  A deviation below 1e-12 of the window's root mean square is
+    floating-point noise of a constant window and counts as zero.
+    """
+    r = F.col(ret)
+    step1 = df.select(
+        "*",
+        _running(F.when(r.isNotNull(), F.lit(1)).otherwise(F.lit(0))).alias("_cn"),
+        _running(F.coalesce(r, F.lit(0.0))).alias("_c1"),
+        _running(F.coalesce(r * r, F.lit(0.0))).alias("_c2"),
+    )
+    back = lambda c: F.coalesce(F.lag(F.col(c), window_length).over(by_ticker()), F.lit(0))
+    step2 = step1.select(
+        "*",
+        (F.col("_cn") - back("_cn")).alias("_n"),
+        (F.col("_c1") - back("_c1")).alias("_s1"),
+        (F.col("_c2") - back("_c2")).alias("_s2"),
+    )
+    n, s1, s2 = F.col("_n"), F.col("_s1"), F.col("_s2")
+    mean = s1 / n
+    var = F.greatest((s2 - s1 * mean) / (n - 1), F.lit(0.0))
+    sd = F.sqrt(var)
+    rms = F.sqrt(F.greatest(s2, F.lit(0.0)) / n)
+    z = F.when(r.isNotNull() & (n >= 2) & (sd > rms * 1e-12), (r - mean) / sd)
+    return step2.withColumn(out, z).drop("_cn", "_c1", "_c2", "_n", "_s1", "_s2")
+
+
 def seeded_macd_numpy(windows: np.ndarray, fast: int = 12, slow: int = 26, signal: int = 9) -> np.ndarray:
     """MACD with mean-seeded recursive averages over each window (rows are windows, NaN missing).
 

@@ -19,9 +19,20 @@ def liquidity_universe(adv: DataFrame, k: int = 10) -> DataFrame:
             .select("session", F.col("rank").cast("int").alias("rank"), "ticker", "adv_5"))
 
 
+# Scores equal to this many decimals count as tied, so that ties in exact
+# arithmetic (two returns always give z = +/-1/sqrt(2)) go to the ticker
+# order instead of to floating-point noise.
+TIE_DECIMALS = 9
+
+
+def score_order(score: str) -> F.Column:
+    """Descending score, NULL last, with noise-level differences treated as ties."""
+    return F.round(F.col(score), TIE_DECIMALS).desc_nulls_last()
+
+
 def short_flags(scores: DataFrame, k: int = 2, score: str = "z") -> DataFrame:
     """All rows, with ``shorts`` true for the k highest non-NULL scores of each session (ties by ticker)."""
-    rn = F.row_number().over(Window.partitionBy("session").orderBy(F.col(score).desc(), F.col("ticker")))
+    rn = F.row_number().over(Window.partitionBy("session").orderBy(score_order(score), F.col("ticker")))
     top = (scores.where(F.col(score).isNotNull()).withColumn("_rn", rn).where(F.col("_rn") <= k)
            .select("session", "ticker", F.lit(True).alias("_top")))
     return (scores.join(F.broadcast(top), ["session", "ticker"], "left")

@@ -26,6 +26,7 @@ from panelquant.operators import indicators as ind
 from panelquant.operators.adjust import adjustment_factors
 from panelquant.operators.calendar import session_grid, session_index, ticker_lives
 from panelquant.operators.factors import custom_factor
+from panelquant.operators.ranking import score_order
 
 # Closes the longest indicator needs: 120 ten-session returns reach back 129
 # sessions (the seeded MACD needs 120).
@@ -124,7 +125,8 @@ def indicator_panel(grid: DataFrame) -> DataFrame:
         ind.rsi(F.col("x")).alias("rsi"),
         ind.macd_signal(F.col("x")).alias("macd_signal"),
         lower.alias("lower"), middle.alias("middle"), upper.alias("upper"),
-    ).select("*", ind.mean_reversion(F.col("return_w10")).alias("z"))
+    )
+    p = ind.with_mean_reversion(p, "return_w10", "z")
     return custom_factor(p.drop("dv"), lambda w: ind.seeded_macd_numpy(w)[:, 1], ["x"], 120, ["macd_seeded_signal"])
 
 
@@ -144,7 +146,7 @@ def label_rows(panel: DataFrame, lo_idx: int, hi_idx: int) -> DataFrame:
     )
     by_session = Window.partitionBy("session")
     rank = F.row_number().over(by_session.orderBy(F.col("rsi").asc_nulls_last(), F.col("ticker")))
-    short_rank = F.row_number().over(by_session.orderBy(F.col("z").desc_nulls_last(), F.col("ticker")))
+    short_rank = F.row_number().over(by_session.orderBy(score_order("z"), F.col("ticker")))
     return rows.select(
         "session", "ticker", rank.cast("int").alias("rank"), *ROUNDED[:5], "close", "bollinger",
         (F.col("z").isNotNull() & (short_rank <= 2)).alias("shorts"),
