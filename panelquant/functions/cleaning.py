@@ -70,7 +70,8 @@ def month_end(label: Column | str) -> Column:
     """'YYYY-MM' (integers joined by one dash) to the month's last day, else NULL."""
     t = _col(label)
     ok = t.rlike(r"^[0-9]+-[0-9]+$")
-    year = F.split(t, "-").getItem(0).try_cast("int")
-    month = F.split(t, "-").getItem(1).try_cast("int")
+    parts = F.split(t, "-")
+    year = F.get(parts, 0).try_cast("int")
+    month = F.get(parts, 1).try_cast("int")
     valid = ok & (year >= 1) & (month >= 1) & (month <= 12) & (year <= 9999)
     return F.when(valid, F.last_day(F.make_date(year, month, F.lit(1))))
