@@ -45,23 +45,29 @@ def ticker_lives(bars: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def session_grid(bars: DataFrame, sessions: DataFrame, lo_idx: int | None = None, hi_idx: int | None = None,
-                 lives: DataFrame | None = None, index: DataFrame | None = None) -> DataFrame:
+                 lives: DataFrame | None = None, index: DataFrame | None = None, pad_after: int = 0) -> DataFrame:
     """One row per ticker and session of its life, with the current close and volume.
 
     ``lo_idx``/``hi_idx`` restrict the grid to a range of session indexes;
     pass ``bars`` already filtered to that range so the scan reads only it,
-    and ``lives`` computed on the whole feed.  Columns: ticker, idx, session,
-    next_session, close, volume, has_bar.
+    and ``lives`` computed on the whole feed.  ``pad_after`` adds that many
+    rows after each ticker's last row (``in_life`` false, no bar), for
+    look-ahead lookups such as the next session's adjustment factor.
+    Columns: ticker, idx, session, next_session, close, volume, has_bar,
+    in_life.
     """
     index = index if index is not None else session_index(sessions)
     lives = lives if lives is not None else ticker_lives(bars, index)
     lo = F.col("first_idx") if lo_idx is None else F.greatest(F.col("first_idx"), F.lit(lo_idx))
-    hi = F.col("last_idx") if hi_idx is None else F.least(F.col("last_idx"), F.lit(hi_idx))
-    grid = (lives.where(lo <= hi)
-            .select("ticker", F.explode(F.sequence(lo, hi)).alias("idx"))
-            .join(index, "idx"))
+    end = F.col("last_idx") if hi_idx is None else F.least(F.col("last_idx"), F.lit(hi_idx))
+    grid = (lives.where(lo <= end)
+            .select("ticker", "last_idx", F.explode(F.sequence(lo, end + pad_after)).alias("idx"))
+            .join(index, "idx")
+            .withColumn("in_life", F.col("idx") <= F.col("last_idx")))
     cur = (current_bars(bars, columns=("close", "volume"))
            .select("ticker", F.col("date").alias("session"), "close", "volume", F.lit(True).alias("has_bar")))
+    live = F.col("in_life")
     return (grid.join(cur, ["ticker", "session"], "left")
-            .select("ticker", "idx", "session", "next_session", "close", "volume",
-                    F.coalesce("has_bar", F.lit(False)).alias("has_bar")))
+            .select("ticker", "idx", "session", "next_session",
+                    F.when(live, F.col("close")).alias("close"), F.when(live, F.col("volume")).alias("volume"),
+                    (live & F.coalesce("has_bar", F.lit(False))).alias("has_bar"), "in_life"))

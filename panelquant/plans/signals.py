@@ -104,18 +104,22 @@ def range_for_bar_dates(sessions: DataFrame, first_date, last_date) -> SessionRa
     return resolve_range(sessions, str(rows[lo]["next_session"]), str(rows[hi]["next_session"]))
 
 
-def _with_factors(grid: DataFrame, adjustments: DataFrame) -> DataFrame:
-    g = adjustment_factors(grid, adjustments, date_col="session")
-    return adjustment_factors(g, adjustments, date_col="next_session", prefix="label_")
-
+def indicator_panel(grid: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Unrounded indicators at every grid row, on fully adjusted closes.
 
-def indicator_panel(grid: DataFrame) -> DataFrame:
-    """Unrounded indicators at every grid row, on fully adjusted closes."""
+    ``grid`` carries one padding row after each ticker's last report row, so
+    the factor still to come after the label session is the next row's
+    factor: a ``lead`` in the same window as the indicators.
+    """
+    g = adjustment_factors(grid, adjustments, date_col="session")
     x = F.col("close") * F.col("price_factor")
     dv = F.col("close") * F.col("volume") * F.col("dividend_factor")
     lower, middle, upper = ind.bollinger(F.col("x"))
-    p = grid.select(
-        "ticker", "idx", "session", "next_session", "label_price_factor", "label_dividend_factor",
+    nxt = ind.by_ticker()
+    p = g.select(
+        "ticker", "idx", "session", "next_session", "in_life",
+        F.lead("price_factor").over(nxt).alias("label_price_factor"),
+        F.lead("dividend_factor").over(nxt).alias("label_dividend_factor"),
         x.alias("x"), dv.alias("dv"),
     ).select(
         "*",
@@ -133,7 +137,8 @@ def indicator_panel(grid: DataFrame) -> DataFrame:
 def label_rows(panel: DataFrame, lo_idx: int, hi_idx: int) -> DataFrame:
     """Report rows of bar sessions lo_idx..hi_idx, labelled, rescaled as of the label, rounded and ranked."""
     pf, df = F.col("label_price_factor"), F.col("label_dividend_factor")
-    rows = panel.where(F.col("idx").between(lo_idx, hi_idx) & F.col("next_session").isNotNull()).select(
+    report = F.col("idx").between(lo_idx, hi_idx) & F.col("in_life") & F.col("next_session").isNotNull()
+    rows = panel.where(report).select(
         F.col("next_session").alias("session"), "ticker", "z",
         round2(F.col("adv_5") / df / 1e9).alias("dollar_volume_bn"),
         round2(F.col("return_w2") * 100).alias("daily_return_pct"),
@@ -163,8 +168,8 @@ def signal_rows(bars: DataFrame, sessions: DataFrame, adjustments: DataFrame, rn
     warm = max(rng.lo_idx - (WARMUP_SESSIONS - 1), 0)
     # Only tickers whose life reaches the first report session contribute rows.
     alive = lives.where(F.col("last_idx") >= rng.lo_idx)
-    grid = session_grid(scan, sessions, warm, rng.hi_idx, lives=alive, index=index)
-    panel = indicator_panel(_with_factors(grid, adjustments))
+    grid = session_grid(scan, sessions, warm, rng.hi_idx, lives=alive, index=index, pad_after=1)
+    panel = indicator_panel(grid, adjustments)
     return label_rows(panel, rng.lo_idx, rng.hi_idx)
 
 

@@ -51,14 +51,35 @@ def daily_pe_from_tables(bars: DataFrame, statements: DataFrame) -> DataFrame:
     return daily_pe(closes, ttm)
 
 
+def _bars_for_range(quotes: DataFrame, bars: DataFrame, quotes_filter: F.Column | None,
+                    months: int = 60) -> DataFrame:
+    """Bars from the start of the earliest quote's P/E window on; the bound reaches the scan as a literal.
+
+    Statements are never date-filtered: a TTM from before the window still
+    applies to its first days.
+    """
+    q = quotes if quotes_filter is None else quotes.where(quotes_filter)
+    first = q.agg(F.min("date")).first()[0]
+    if first is None:
+        return bars
+    return bars.where(F.col("date") > F.add_months(F.lit(first), -months))
+
+
 def valuation_snapshot(inp: ValuationInputs, quotes_filter: F.Column | None = None) -> DataFrame:
-    """Snapshot rows for every current quote (optionally only those matching ``quotes_filter``)."""
+    """Snapshot rows for every current quote (optionally only quote dates matching ``quotes_filter``).
+
+    ``quotes_filter`` may reference only the ``date`` column.
+    """
     q = scan_quotes(inp.quotes)
     if quotes_filter is not None:
         q = q.where(quotes_filter)
-    pe = daily_pe_from_tables(inp.bars, inp.statements)
+    pe = daily_pe_from_tables(_bars_for_range(inp.quotes, inp.bars, quotes_filter), inp.statements)
     rng = pe_range_by_date(pe, q.select("ticker", "date"))
-    est = pivot_estimates(normalize_estimates(scan_estimates(inp.estimates), scan_quotes(inp.quotes), inp.fx))
+    # The filter names only ``date``, a key of the estimates too, so it prunes them as well.
+    est_in, quotes_in = inp.estimates, inp.quotes
+    if quotes_filter is not None:
+        est_in, quotes_in = est_in.where(quotes_filter), quotes_in.where(quotes_filter)
+    est = pivot_estimates(normalize_estimates(scan_estimates(est_in), scan_quotes(quotes_in), inp.fx))
     quart = forward_pe_quartiles(inp.forward_pe_history).drop("n_values")
     snap = (q.join(rng, ["ticker", "date"], "left")
             .join(est, ["ticker", "date"], "left")
