@@ -2,6 +2,8 @@
 
 from panelquant.functions.cleaning import (
     clean_symbol,
+    fx_pair,
+    fx_symbol,
     is_decimal_text,
     month_end,
     nan_to_null,
@@ -10,9 +12,10 @@ from panelquant.functions.cleaning import (
     reporting_currency,
     round2,
     trim_unicode,
+    url_ticker,
 )
 
 __all__ = [
-    "clean_symbol", "is_decimal_text", "month_end", "nan_to_null", "parse_decimal",
-    "period_label", "reporting_currency", "round2", "trim_unicode",
+    "clean_symbol", "fx_pair", "fx_symbol", "is_decimal_text", "month_end", "nan_to_null", "parse_decimal",
+    "period_label", "reporting_currency", "round2", "trim_unicode", "url_ticker",
 ]

@@ -75,3 +75,20 @@ def month_end(label: Column | str) -> Column:
     month = F.get(parts, 1).try_cast("int")
     valid = ok & (year >= 1) & (month >= 1) & (month <= 12) & (year <= 9999)
     return F.when(valid, F.last_day(F.make_date(year, month, F.lit(1))))
+
+
+def fx_symbol(base: Column | str, quote: Column | str) -> Column:
+    """Vendor symbol of an FX pair: base and quote codes followed by '=X' (EUR, USD -> 'EURUSD=X')."""
+    return F.concat(_col(base), _col(quote), F.lit("=X"))
+
+
+def fx_pair(symbol: Column | str) -> Column:
+    """The (base, quote) codes of an FX symbol such as 'EURUSD=X'; NULL fields when it is not one."""
+    s = _col(symbol)
+    ok = s.rlike(r"^[A-Z]{3}[A-Z]{3}=X$")
+    return F.struct(F.when(ok, F.substring(s, 1, 3)).alias("base"), F.when(ok, F.substring(s, 4, 3)).alias("quote"))
+
+
+def url_ticker(url: Column | str) -> Column:
+    """The last path segment of a page URL, upper-cased: the ticker a stored page belongs to."""
+    return F.upper(F.nullif(F.regexp_extract(_col(url), r"/([^/?#]+)/?(?:[?#].*)?$", 1), F.lit("")))

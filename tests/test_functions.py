@@ -7,7 +7,17 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from panelquant.functions import clean_symbol, month_end, parse_decimal, reporting_currency, round2
+from panelquant.functions import (
+    clean_symbol,
+    fx_pair,
+    fx_symbol,
+    month_end,
+    parse_decimal,
+    period_label,
+    reporting_currency,
+    round2,
+    url_ticker,
+)
 from panelquant.sources.watchlists import parse_watchlist
 
 
@@ -49,3 +59,12 @@ def test_reporting_currency(spark):
     df = spark.createDataFrame([("EUR", "USD"), ("", "GBP"), (None, None), ("", "")], "f string, c string")
     got = [r[0] for r in df.select(reporting_currency("f", "c")).collect()]
     assert got == ["EUR", "GBP", "USD", "USD"]
+
+
+def test_source_keys(spark):
+    df = spark.createDataFrame([("EUR", "USD", "https://ratios.example.test/term/forward-pe/abc.b", "+1q")],
+                               "b string, q string, u string, p string")
+    r = df.select(fx_symbol("b", "q").alias("s"), url_ticker("u").alias("t"), period_label("p").alias("l")).first()
+    assert (r["s"], r["t"], r["l"]) == ("EURUSD=X", "ABC.B", "p1q")
+    back = df.select(fx_pair(fx_symbol("b", "q")).alias("p"), fx_pair(F.lit("EUR")).alias("bad")).first()
+    assert tuple(back["p"]) == ("EUR", "USD") and tuple(back["bad"]) == (None, None)
