@@ -158,17 +158,39 @@ def label_rows(panel: DataFrame, lo_idx: int, hi_idx: int) -> DataFrame:
     )
 
 
+def report_lives(bars: DataFrame, index: DataFrame, rng: SessionRange, warm_idx: int) -> DataFrame:
+    """First and last session index of the tickers alive during the report range, reading little history.
+
+    Lifetimes come from the scan of the report window itself.  Only a ticker
+    whose first bar in the window falls after the first report session
+    might have started earlier; for those (normally none) one ticker-only
+    lookup into the older bars decides, and such a ticker's grid starts at
+    the window's first session, where its earlier closes would be missing
+    anyway.
+    """
+    recent = bars.where(F.col("date") >= F.lit(rng.lo_date).cast("date"))
+    lives = ticker_lives(recent, index).where(F.col("last_idx") >= rng.lo_idx)
+    unsure = lives.where(F.col("first_idx") > rng.lo_idx).select("ticker")
+    if unsure.isEmpty():
+        return lives
+    sessions_only = index.select(F.col("session").alias("date"))
+    older = (bars.where(F.col("date") < F.lit(rng.lo_date).cast("date")).select("ticker", "date")
+             .join(sessions_only, "date", "left_semi").select("ticker")
+             .join(unsure, "ticker", "left_semi").distinct().withColumn("_older", F.lit(True)))
+    return (lives.join(older, "ticker", "left")
+            .select("ticker", F.when(F.col("_older"), F.lit(warm_idx)).otherwise(F.col("first_idx")).alias("first_idx"),
+                    "last_idx"))
+
+
 def signal_rows(bars: DataFrame, sessions: DataFrame, adjustments: DataFrame, rng: SessionRange | None) -> DataFrame:
     """Report rows for the bar sessions of ``rng`` (an empty frame for None)."""
     if rng is None:
         rng = SessionRange(0, -1, "1970-01-01", "1970-01-01", "1970-01-01", "1970-01-01")
     index = session_index(sessions)
-    lives = ticker_lives(bars, index)
-    scan = bars.where(F.col("date").between(F.lit(rng.lo_date).cast("date"), F.lit(rng.hi_date).cast("date")))
     warm = max(rng.lo_idx - (WARMUP_SESSIONS - 1), 0)
-    # Only tickers whose life reaches the first report session contribute rows.
-    alive = lives.where(F.col("last_idx") >= rng.lo_idx)
-    grid = session_grid(scan, sessions, warm, rng.hi_idx, lives=alive, index=index, pad_after=1)
+    lives = report_lives(bars, index, rng, warm)
+    scan = bars.where(F.col("date").between(F.lit(rng.lo_date).cast("date"), F.lit(rng.hi_date).cast("date")))
+    grid = session_grid(scan, sessions, warm, rng.hi_idx, lives=lives, index=index, pad_after=1)
     panel = indicator_panel(grid, adjustments)
     return label_rows(panel, rng.lo_idx, rng.hi_idx)
 

@@ -76,3 +76,27 @@ def test_seeded_macd_gap_inside_window_is_null():
     got = ind.seeded_macd_numpy(windows)
     assert np.isnan(got[140:]).all()
     assert not np.isnan(got[139]).any()
+
+
+def test_report_lives_looks_back_only_when_needed(spark):
+    import datetime as dt
+
+    from panelquant.operators.calendar import session_index
+    from panelquant.plans.signals import report_lives, resolve_range
+
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(300)]
+    sessions = spark.createDataFrame([(d,) for d in days], "date date")
+    rows = []
+    # X trades at sessions 0 and 200 only: alive at 150 through its older bar.
+    # Y first trades at 160: not alive at 150.  Z trades at 100 and 180.
+    for t, idxs in {"X": [0, 200], "Y": [160, 200], "Z": [100, 180]}.items():
+        for i in idxs:
+            rows.append((len(rows), t, days[i], 1.0, 1.0, 1.0, 1.0, 10, dt.datetime(2021, 1, 1)))
+    bars = spark.createDataFrame(rows, "bar_id long, ticker string, date date, open double, high double, low double, "
+                                       "close double, volume long, received_at timestamp")
+    rng = resolve_range(sessions, str(days[151]), str(days[151]))
+    lives = {r["ticker"]: (r["first_idx"], r["last_idx"]) for r in
+             report_lives(bars, session_index(sessions), rng, rng.lo_idx - 128).collect()}
+    assert lives["X"] == (150 - 128, 200)
+    assert lives["Z"] == (100, 180)
+    assert lives["Y"] == (160, 200)
