@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from panelquant.config import warehouse
 from panelquant.functions import nan_to_null
+from panelquant.operators.valuation import compact_forward_pe
 from panelquant.plans import runs
 from panelquant.plans import signals as sig
 from panelquant.plans import storage as st
@@ -178,7 +179,12 @@ def stream_snapshots(spark: SparkSession, root: str, files_per_batch: int | None
     e = stream_source(spark, landed(root, "analyst_estimates"), "analyst_estimates",
                       files_per_batch).withColumn("_kind", F.lit("e"))
     fetches = q.unionByName(e, allowMissingColumns=True)
-    base = ValuationInputs.from_tables(spark, root)
+    # Quotes and estimates come only from the streams; the other inputs are read whole.
+    no_quotes = spark.createDataFrame([], INPUT_SCHEMAS["quotes"])
+    no_estimates = spark.createDataFrame([], INPUT_SCHEMAS["analyst_estimates"])
+    base = ValuationInputs(quotes=no_quotes, estimates=no_estimates, fx=read_table(spark, root, "fx_rates"),
+                           statements=read_table(spark, root, "statements"), bars=read_table(spark, root, "daily_bars"),
+                           forward_pe_history=compact_forward_pe(read_table(spark, root, "forward_pe_log")))
 
     def upsert(batch: DataFrame, _: int) -> None:
         batch = batch.checkpoint()
@@ -194,7 +200,7 @@ def stream_snapshots(spark: SparkSession, root: str, files_per_batch: int | None
             return
         le = st.read_if_exists(spark, f"{wh}/estimates", INPUT_SCHEMAS["analyst_estimates"])
         if le is None:
-            le = spark.createDataFrame([], INPUT_SCHEMAS["analyst_estimates"])
+            le = no_estimates
         inp = ValuationInputs(quotes=lq.select(*_QUOTE_COLS), estimates=le.select(*_EST_COLS), fx=base.fx,
                               statements=base.statements, bars=base.bars,
                               forward_pe_history=base.forward_pe_history)

@@ -77,3 +77,35 @@ def test_stream_forward_pe_equals_batch_ingest(spark, small, landing):
     exp = rows(jobs.ingest_forward_pe(spark, small))
     ok, why = same_rows(got, exp)
     assert ok, why
+
+
+@pytest.fixture(scope="module")
+def landing_bars(small):
+    folder = tempfile.mkdtemp(prefix="run-")
+    copy_all(small, folder, {"daily_bars"})
+    land(folder, "daily_bars", pq.read_table(os.path.join(small, "daily_bars.parquet")), 2, seed=3)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def landing_fetches(small):
+    folder = tempfile.mkdtemp(prefix="run-")
+    copy_all(small, folder, {"quotes", "analyst_estimates"})
+    # Estimates land before their quotes.
+    land(folder, "analyst_estimates", pq.read_table(os.path.join(small, "analyst_estimates.parquet")), 2, seed=4)
+    land(folder, "quotes", pq.read_table(os.path.join(small, "quotes.parquet")), 2, seed=5)
+    return folder
+
+
+def test_stream_signals_equals_signal_history(spark, small, landing_bars):
+    got = rows(streaming.stream_signals(spark, landing_bars))
+    exp = rows(jobs.signal_history(spark, small))
+    ok, why = same_rows(got, exp)
+    assert ok, why
+
+
+def test_stream_snapshots_equals_batch(spark, small, landing_fetches):
+    got = rows(streaming.stream_snapshots(spark, landing_fetches))
+    exp = rows(jobs.valuation_snapshot_view(spark, small))
+    ok, why = same_rows(got, exp)
+    assert ok, why
