@@ -72,26 +72,31 @@ def pe_range_by_date(pe: DataFrame, keys: DataFrame, months: int = 60) -> DataFr
     """Low and high daily P/E over (date - months, date] for every (ticker, date) of ``keys``.
 
     A sliding frame of five years per row would rescan about 1,260 rows for
-    every output, so the window is split into calendar months instead: whole
-    months strictly inside it come from per-month minima and maxima, and the
-    two edge months from the daily rows.  Each key then touches about 60
-    monthly rows and 40 daily rows however long the history is.
+    every output, so the window is split into calendar months.  The P/E rows
+    are read once into one row per (ticker, month): the month's minimum and
+    maximum and its daily (date, pe) values (at most 31).  Each key is
+    expanded to the months its window touches and joined on (ticker, month)
+    by equality: whole months inside the window use the monthly extremes,
+    and the two edge months filter their daily values.
     """
     k = (keys.select("ticker", F.col("date").alias("as_of")).distinct()
          .withColumn("lo", F.add_months("as_of", -months))
          .withColumn("ym_lo", _month_index(F.col("lo")))
          .withColumn("ym_hi", _month_index(F.col("as_of"))))
-    p = pe.select(F.col("ticker").alias("p_ticker"), F.col("date").alias("p_date"), "pe",
-                  _month_index(F.col("date")).alias("ym"))
-    monthly = p.groupBy("p_ticker", "ym").agg(F.min("pe").alias("mn"), F.max("pe").alias("mx"))
-    same = F.col("ticker") == F.col("p_ticker")
-    full = (k.join(monthly, same & (F.col("ym") > F.col("ym_lo")) & (F.col("ym") < F.col("ym_hi")))
-            .select("ticker", "as_of", "mn", "mx"))
-    lo_edge = (k.join(p, same & (F.col("ym") == F.col("ym_lo")) & (F.col("p_date") > F.col("lo")))
-               .select("ticker", "as_of", F.col("pe").alias("mn"), F.col("pe").alias("mx")))
-    hi_edge = (k.join(p, same & (F.col("ym") == F.col("ym_hi")) & (F.col("p_date") <= F.col("as_of")))
-               .select("ticker", "as_of", F.col("pe").alias("mn"), F.col("pe").alias("mx")))
-    parts = full.unionByName(lo_edge).unionByName(hi_edge)
-    return (parts.groupBy("ticker", "as_of")
+    k = k.select("*", F.explode(F.sequence("ym_lo", "ym_hi")).alias("ym"))
+    monthly = (pe.select("ticker", "date", "pe", _month_index(F.col("date")).alias("ym"))
+               .groupBy("ticker", "ym")
+               .agg(F.min("pe").alias("mn"), F.max("pe").alias("mx"),
+                    F.collect_list(F.struct("date", "pe")).alias("days")))
+    j = k.join(monthly, ["ticker", "ym"])
+    edge_lo = F.filter("days", lambda d: d["date"] > F.col("lo"))
+    edge_hi = F.filter("days", lambda d: d["date"] <= F.col("as_of"))
+    kept = (F.when(F.col("ym") == F.col("ym_lo"), edge_lo)
+            .when(F.col("ym") == F.col("ym_hi"), edge_hi))
+    inner = (F.col("ym") > F.col("ym_lo")) & (F.col("ym") < F.col("ym_hi"))
+    part = j.select("ticker", "as_of",
+                    F.when(inner, F.col("mn")).otherwise(F.array_min(F.transform(kept, lambda d: d["pe"]))).alias("mn"),
+                    F.when(inner, F.col("mx")).otherwise(F.array_max(F.transform(kept, lambda d: d["pe"]))).alias("mx"))
+    return (part.groupBy("ticker", "as_of")
             .agg(F.min("mn").alias("pe_range_low_5y"), F.max("mx").alias("pe_range_high_5y"))
             .withColumnRenamed("as_of", "date"))

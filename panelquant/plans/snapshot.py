@@ -76,10 +76,8 @@ def valuation_snapshot(inp: ValuationInputs, quotes_filter: F.Column | None = No
     pe = daily_pe_from_tables(_bars_for_range(inp.quotes, inp.bars, quotes_filter), inp.statements)
     rng = pe_range_by_date(pe, q.select("ticker", "date"))
     # The filter names only ``date``, a key of the estimates too, so it prunes them as well.
-    est_in, quotes_in = inp.estimates, inp.quotes
-    if quotes_filter is not None:
-        est_in, quotes_in = est_in.where(quotes_filter), quotes_in.where(quotes_filter)
-    est = pivot_estimates(normalize_estimates(scan_estimates(est_in), scan_quotes(quotes_in), inp.fx))
+    est_in = inp.estimates if quotes_filter is None else inp.estimates.where(quotes_filter)
+    est = pivot_estimates(normalize_estimates(scan_estimates(est_in), q, inp.fx))
     quart = forward_pe_quartiles(inp.forward_pe_history).drop("n_values")
     snap = (q.join(rng, ["ticker", "date"], "left")
             .join(est, ["ticker", "date"], "left")
