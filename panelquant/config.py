@@ -19,6 +19,11 @@ from pyspark.sql import SparkSession
 # layout never resumes from tables written by an older one.
 LAYOUT_VERSION = "v2"
 
+# Smallest shuffle partition adaptive execution may merge into.  The per-ticker
+# pandas stages (seeded MACD, user factors) cost CPU per row, not per byte, so
+# the 1 MB default would fold a few thousand tickers into one Python task.
+PYTHON_STAGE_MIN_PARTITION = "64k"
+
 
 def local_session(app: str = "panelquant", cores: str = "*", partitions: int = 8) -> SparkSession:
     """A local session with the settings the jobs expect (UTC, AQE, no UI)."""
@@ -29,6 +34,7 @@ def local_session(app: str = "panelquant", cores: str = "*", partitions: int = 8
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", PYTHON_STAGE_MIN_PARTITION)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
