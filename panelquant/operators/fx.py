@@ -12,16 +12,20 @@ TARGET = "USD"
 
 
 def _pair_close(pairs: DataFrame, fx: DataFrame, base_is_currency: bool, lookback_days: int) -> DataFrame:
-    """Close of (currency, USD) or (USD, currency) on the latest valid day in [d - lookback, d]."""
+    """Close of (currency, USD) or (USD, currency) on the latest valid day in [d - lookback, d].
+
+    Each (currency, d) is expanded to its lookback + 1 calendar days and
+    joined on (currency, day) by equality, so no currency's rows are ever
+    compared with all of that currency's FX history.
+    """
     valid = fx.where(nan_to_null("close").isNotNull())
     if base_is_currency:
-        side = valid.where(F.col("quote") == TARGET).select(F.col("base").alias("fx_cur"), F.col("date").alias("fx_date"), "close")
+        side = valid.where(F.col("quote") == TARGET).select(F.col("base").alias("currency"), F.col("date").alias("fx_date"), "close")
     else:
-        side = valid.where(F.col("base") == TARGET).select(F.col("quote").alias("fx_cur"), F.col("date").alias("fx_date"), "close")
-    cond = ((F.col("currency") == F.col("fx_cur"))
-            & (F.col("fx_date") <= F.col("date"))
-            & (F.col("fx_date") >= F.date_sub(F.col("date"), lookback_days)))
-    return (pairs.join(side, cond).groupBy("currency", "date")
+        side = valid.where(F.col("base") == TARGET).select(F.col("quote").alias("currency"), F.col("date").alias("fx_date"), "close")
+    days = pairs.select("currency", "date", F.explode(
+        F.sequence(F.date_sub(F.col("date"), lookback_days), F.col("date"))).alias("fx_date"))
+    return (days.join(side, ["currency", "fx_date"]).groupBy("currency", "date")
             .agg(F.max(F.struct("fx_date", "close")).getField("close").alias("close")))
 
 
@@ -32,8 +36,8 @@ def resolve_fx_rate(pairs: DataFrame, fx: DataFrame, lookback_days: int = 6) ->
     accepted ('direct'); else 1 over a non-zero (USD, currency) close
     ('inverse'); else 1 ('default').  A close counts on the latest day in the
     lookback window whose close is neither NULL nor NaN.  The joins are
-    equi-joins on the currency code with a date-range condition, and the
-    FX table is one row per pair and weekday.
+    equi-joins on the currency code and calendar day, and the FX table is
+    one row per pair and weekday.
     """
     p = pairs.select("currency", "date").distinct()
     direct = _pair_close(p, fx, True, lookback_days).withColumnRenamed("close", "direct")
