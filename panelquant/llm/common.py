@@ -35,11 +35,13 @@ def materialised(df: DataFrame) -> DataFrame:
 
 def text_batches(batches: Iterable[pa.RecordBatch], column: str = "text",
                  limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``limit`` bytes of ``column``."""
+    """The same rows in slices of about ``limit`` bytes (of a list column: items) of ``column``."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        lengths = pc.fill_null(measure(values), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(lengths, dtype=np.int64) // limit
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         for lo, hi in zip(starts.tolist(), [*starts[1:].tolist(), batch.num_rows]):
