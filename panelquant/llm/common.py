@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from panelquant.config import checkpoint_root, ship_library
 from panelquant.sources.tables import table_path
@@ -21,7 +22,7 @@ def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def in_arrow(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-             schema: str) -> DataFrame:
+             schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` with this package available on the executors."""
     ship_library(df.sparkSession)
     return df.mapInArrow(fn, schema)
