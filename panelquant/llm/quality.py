@@ -171,8 +171,10 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
            .orderBy(F.xxhash64("id"), "bad").limit(sample_rows))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     stats = texts.join(F.broadcast(ids), "id").select("id", "bad", text_statistics(F.col("text")).alias("s"))
-    found = (stats.where(~base_failed(F.col("s"))).select("id", "bad", *[f(F.col("s")).alias(k) for k, f in FEATURES.items()])
-             .collect())
+    # The base checks are left to the driver: as a filter they would count the words of every document, not the sample's.
+    found = stats.select("id", "bad", base_failed(F.col("s")).alias("failed"),
+                         *[f(F.col("s")).alias(k) for k, f in FEATURES.items()]).collect()
+    found = [r for r in found if not r["failed"]]
     found.sort(key=lambda r: (r["id"], r["bad"]))
     rows = {k: np.array([r[k] for r in found], float) for k in FEATURES}
     return learn_decision_list(rows, np.array([r["bad"] for r in found], bool))
