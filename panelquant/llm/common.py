@@ -8,11 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelquant.config import checkpoint_root, ship_library
 from panelquant.sources.tables import table_path
 
+# Join sides are broadcast up to this measured size and shuffled beyond it.
+BROADCAST_BYTES = 16 << 20
 # Text handled at once in a Python task; a single longer text is a batch of its own.
 BATCH_BYTES = 8 << 20
 
@@ -34,6 +37,16 @@ def materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def join_side(df: DataFrame) -> DataFrame:
+    """``df``, which should be materialised, to be broadcast in a join if it is small.
+
+    Otherwise both sides are shuffled, and adaptive execution splits a key that
+    holds many rows.
+    """
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], column: str = "text",
                  limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``limit`` bytes (of a list column: items) of ``column``."""

@@ -247,13 +247,16 @@ def _search(block: Broadcast, last: bool):
 
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                           item_text_col: str = "text", words: int = PHRASE_WORDS) -> DataFrame:
-    """``docs`` with every benchmark passage cut out of ``text_col``; all other text, rows and columns stay."""
+    """``docs`` with every benchmark passage cut out of ``text_col``; all other text and columns stay.
+
+    Documents of which no word is left go.
+    """
     def cut(block: Broadcast):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_batches(batches, text_col, SHARD_BYTES):
                 at = batch.schema.get_field_index(text_col)
                 texts = batch.column(at).to_pylist()
-                waiting = list(range(len(texts)))
+                waiting, cut_out = list(range(len(texts))), set()
                 while waiting:  # what stands on both sides of a cut may be a passage again
                     _, found = find_phrases([texts[i] or "" for i in waiting], block.value)
                     for k, (hit, _) in found.items():
@@ -263,7 +266,9 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str =
                             end = b
                         texts[waiting[k]] = "".join([*kept, text[end:]])
                     waiting = [waiting[k] for k in sorted(found)]
-                yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+                    cut_out.update(waiting)
+                left = pa.array([i not in cut_out or WORD.search(x) is not None for i, x in enumerate(texts)], pa.bool_())
+                yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).filter(left)
 
         return run
 

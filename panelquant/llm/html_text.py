@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelquant.llm.common import in_arrow, materialised, read_text_table, text_batches
+from panelquant.llm.common import in_arrow, join_side, materialised, read_text_table, text_batches
 from panelquant.llm.urls import url_host
 
 # A node is template if its text is on this share of the host's different pages, of which there must be enough.
@@ -28,8 +28,6 @@ TEMPLATE_SHARE = 0.9
 MIN_PAGES = 10
 # Deeper elements share their ancestor's node; their text is kept all the same.
 TREE_DEPTH = 100
-# Rows with one entry per host are broadcast up to this size.
-BROADCAST_BYTES = 16 << 20
 
 BLOCK_TAGS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody
@@ -216,15 +214,6 @@ def _same_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           "pages": pa.array(list(counts.values()), pa.int64())})
 
 
-def join_hosts(rows: DataFrame, hosts: DataFrame, how: str) -> DataFrame:
-    """``rows`` with the columns of ``hosts`` (one row per host), which are broadcast if they are small.
-
-    Otherwise both sides are shuffled, and adaptive execution splits a host that holds many pages.
-    """
-    size = hosts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return rows.join(F.broadcast(hosts) if size <= BROADCAST_BYTES else hosts, "host", how)
-
-
 def induce_templates(pages: DataFrame) -> DataFrame:
     """(host, template) for hosts of ``pages`` (host, html) with constant texts; ``template`` holds their checksums.
 
@@ -234,7 +223,7 @@ def induce_templates(pages: DataFrame) -> DataFrame:
     trees = materialised(in_arrow(pages.select("host", "html"), _trees, "host string, tree string").distinct())
     hosts = materialised(trees.groupBy("host").agg(F.count("*").alias("n"), F.min_by("tree", F.xxhash64("tree")).alias("first"))
                          .where(F.col("n") >= MIN_PAGES))
-    aligned = join_hosts(trees, hosts.select("host", "first"), "inner")
+    aligned = trees.join(join_side(hosts.select("host", "first")), "host")
     same = in_arrow(aligned, _same_texts, "host string, text long, pages long").groupBy("host", "text").agg(
         F.sum("pages").alias("pages"))
     return (same.join(hosts.select("host", "n"), "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("n"))
@@ -262,7 +251,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"),
                         F.col(html_col).cast("string").alias("html"), url_host(F.col(url_col).cast("string")).alias("host"))
     templates = materialised(induce_templates(rows))
-    return in_arrow(join_hosts(rows, templates, "left").select("page_id", "url", "html", "template"), _extract,
+    return in_arrow(rows.join(join_side(templates), "host", "left").select("page_id", "url", "html", "template"), _extract,
                     "page_id long, url string, text string")
 
 

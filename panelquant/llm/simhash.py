@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelquant.llm.common import in_arrow, materialised, read_text_table, text_batches, text_bytes, whole_groups
+from panelquant.llm.common import (in_arrow, join_side, materialised, read_text_table, text_batches, text_bytes,
+                                   whole_groups)
 from panelquant.llm.components import connected_components, merge_links
 
 SEED = 42
@@ -162,6 +163,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return rows.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
+                         max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs`` with the smallest id of each near-duplicate group, columns unchanged.
+
+    Rows that repeat an id and its text stay once.  Rows without an id can't
+    be told apart and all stay.
+    """
+    found = materialised(near_duplicates(docs, id_col, text_col, words, max_bits))
+    ids = materialised(found.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id"))
+                       .agg(F.bool_or(F.col("doc_id") != F.col("component_id")).alias("goes"), (F.count("*") > 1).alias("repeated"))
+                       .where("goes or repeated"))
+    match = lambda which: docs[id_col].cast("long") == which["_id"]
+    listed = join_side(ids)
+    once = docs.join(listed, match(listed), "left_anti")
+    repeated = ids.where("repeated and not goes")
+    if repeated.isEmpty():
+        return once
+    return once.unionByName(docs.join(repeated, match(repeated), "left_semi").dropDuplicates([id_col, text_col]))
+
+
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint (16 hex digits) and near-duplicate component of every document."""
     found = near_duplicates(read_text_table(spark, root, "documents"))

@@ -61,8 +61,9 @@ def test_removed_passages_are_gone_and_clean_text_stays(spark):
     docs, items = made_up()
     frame = spark.createDataFrame([(d[0], "k", d[1]) for d in docs], "doc_id long, items string, text string")
     rows = remove_benchmark_text(frame, spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert len(rows) == len(docs)
     old = dict(docs)
+    left = {i for i, _, _ in rows}
+    assert all(plain_matches(t, items)[1] == plain_matches(t, items)[0] > 0 for i, t in docs[:80] if i not in left)
     for i, _, text in rows:
         assert plain_matches((text or "")[:4000], items)[1] == 0
         if i is not None and i < 81 and not plain_matches(old[i], items)[1]:
