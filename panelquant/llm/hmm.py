@@ -82,7 +82,15 @@ def build_vocabulary(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
     """Counts (word, n) of all words of ``texts`` (text), and what of them is shared."""
     counts = materialised(in_arrow(texts.select("text"), _word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     ends = texts.count()
-    shared = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toArrow()
+    # Words by size of their count, so that the frequent ones are found without sorting all words in one task.
+    size = F.floor(F.log2("n") * 64).cast("int")
+    smallest, found = 0, 0
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        found += row["count"]
+        if found > SHARED_WORDS:
+            break
+        smallest = row["size"]
+    shared = counts.where(size >= (smallest if found else 0)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words, n = (shared.column(c).to_numpy().astype(np.int64) for c in ("word", "n"))
     by_ending = counts.groupBy(F.col("word").bitwiseAND(F.lit(ENDINGS - 1)).alias("c")).agg(F.sum("n"), F.count("*")).collect()
     class_counts, class_words = np.zeros(ENDINGS), np.zeros(ENDINGS)
