@@ -1,14 +1,15 @@
 """Session and storage settings.
 
-Jobs that write tables keep them under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``).  Only when a session has none set (a laptop, a
-test) do we create a fresh folder of our own under the system temp dir.
+Jobs that write tables keep them under ``panelquant.warehouse`` or, if that is
+unset, in the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+Only a local session with neither gets a temporary folder.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import zipfile
 from pathlib import Path
@@ -17,7 +18,7 @@ from pyspark.sql import SparkSession
 
 # Bumped whenever the on-disk layout of the job tables changes, so that a new
 # layout never resumes from tables written by an older one.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 # Smallest shuffle partition adaptive execution may merge into.  The per-ticker
 # pandas stages (seeded MACD, user factors) cost CPU per row, not per byte, so
@@ -44,28 +45,42 @@ def local_session(app: str = "panelquant", cores: str = "*", partitions: int = 8
     )
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share: ``spark.checkpoint.dir``.
+
+    A local session without one uses its checkpoint folder, or a new temporary
+    folder; on a cluster that would lose or split the data, so it is an error.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    sc = spark.sparkContext
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="panelquant-"))
+    return sc.getCheckpointDir().rstrip("/")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, created if it was unset."""
+    """The session's own checkpoint folder, set from ``spark.checkpoint.dir`` if need be."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="panelquant-")
-    sc.setCheckpointDir(configured)
-    # Spark appends a random sub-folder; use that one from now on.
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_folder(spark))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def warehouse(spark: SparkSession, root: str, job: str) -> str:
     """Folder for the tables a job keeps for the input tables under ``root``.
 
-    Keyed by the input location so that jobs over different data sets never
-    share state, and by job so that each job's tables are its own.
+    It is the same in every session, so a job goes on where an earlier session
+    stopped.  Keyed by the input location so that jobs over different data sets
+    never share state, and by job so that each job's tables are its own.
     """
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    base = spark.conf.get("panelquant.warehouse", None) or checkpoint_root(spark) + "/warehouse"
+    checkpoint_root(spark)
+    place = root.rstrip("/") if "://" in root else os.path.abspath(root)
+    key = hashlib.sha1(place.encode()).hexdigest()[:12]
+    base = spark.conf.get("panelquant.warehouse", None) or shared_folder(spark) + "/panelquant"
     return f"{base}/{LAYOUT_VERSION}/{key}/{job}"
 
 

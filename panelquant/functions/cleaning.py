@@ -73,7 +73,7 @@ def month_end(label: Column | str) -> Column:
     parts = F.split(t, "-")
     year = F.get(parts, 0).try_cast("int")
     month = F.get(parts, 1).try_cast("int")
-    valid = ok & (year >= 1) & (month >= 1) & (month <= 12) & (year <= 9999)
+    valid = ok & (year >= 1) & (month >= 1) & (month <= 12)
     return F.when(valid, F.last_day(F.make_date(year, month, F.lit(1))))
 
 

@@ -24,7 +24,7 @@ from panelquant.operators import fundamentals as fund
 from panelquant.operators import fx as fxop
 from panelquant.operators import valuation as val
 from panelquant.config import warehouse
-from panelquant.plans import runs
+from panelquant.plans import reviews, runs
 from panelquant.plans import signals as sig
 from panelquant.plans import storage as st
 from panelquant.plans.report import forward_price_report_from
@@ -34,6 +34,7 @@ from panelquant.sources import bars as barsrc
 from panelquant.sources import quotes as quotesrc
 from panelquant.sources import pages
 from panelquant.sources.portfolio import load_portfolio as _load_portfolio
+from panelquant.sources.portfolio import portfolio_rejects as _portfolio_rejects
 from panelquant.sources.portfolio import typed_accounts, typed_positions
 from panelquant.sources.statements import scan_statement_items as _scan_items
 from panelquant.sources.tables import read_table
@@ -184,8 +185,13 @@ def forward_price_report(spark: SparkSession, root: str, as_of: str = DEFAULT_PR
 # ---------------------------------------------------------------- portfolio and watchlists
 
 def load_portfolio(spark: SparkSession, root: str) -> DataFrame:
-    portfolio, _ = _load_portfolio(_t(spark, root, "accounts"), _t(spark, root, "positions"))
-    return portfolio
+    """Typed positions; values that can't be used are written to the job's rejects table."""
+    st.replace_table(portfolio_rejects(spark, root), f"{warehouse(spark, root, 'load_portfolio')}/rejects")
+    return _load_portfolio(_t(spark, root, "accounts"), _t(spark, root, "positions"))
+
+
+def portfolio_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return _portfolio_rejects(_t(spark, root, "accounts"), _t(spark, root, "positions"))
 
 
 def parse_watchlist(spark: SparkSession, root: str) -> DataFrame:
@@ -274,23 +280,22 @@ def custom_factor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def factor_table(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
-    """A factor set like the daily report's: returns, RSI, dollar volume, z-score and two top-k flags."""
-    g = _grid(spark, root).select("ticker", "idx", "session", "close", "volume")
+    """A factor set like the daily report's: returns, RSI, dollar volume, z-score and two top-k flags.
+
+    Prices and volumes are adjusted for splits and dividends.  A date range
+    reads only its sessions and those that the longest window looks back to.
+    """
+    g = sig.adjusted_grid(*_signal_inputs(spark, root), start, end)
     factors = {
         "return_w2": WindowFactor(lambda c: ind.returns(c["close"], 2), ("close",)),
         "return_w10": WindowFactor(lambda c: ind.returns(c["close"], 10), ("close",)),
         "rsi": WindowFactor(lambda c: ind.rsi(c["close"]), ("close",)),
-        "adv_5": WindowFactor(lambda c: ind.average_dollar_volume(c["close"] * c["volume"]), ("close", "volume")),
+        "adv_5": WindowFactor(lambda c: ind.average_dollar_volume(c["dollar_volume"]), ("dollar_volume",)),
         "z": TableFactor(lambda df, name: ind.with_mean_reversion(df, "return_w10", name), ("return_w10",)),
         "shorts": TopFlag("z", 2),
         "liquid": TopFlag("adv_5", 10),
     }
-    out = _factor_table(g, factors).drop("idx", "close", "volume")
-    if start is not None:
-        out = out.where(F.col("session") >= F.lit(start).cast("date"))
-    if end is not None:
-        out = out.where(F.col("session") <= F.lit(end).cast("date"))
-    return out
+    return _factor_table(g, factors).where("in_range").drop("idx", "close", "dollar_volume", "in_range")
 
 
 # ---------------------------------------------------------------- signal report
@@ -347,7 +352,7 @@ def _flat_signals(spark: SparkSession, root: str, as_of: str) -> DataFrame:
 
 
 def held_signals(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
-    portfolio, _ = _load_portfolio(_t(spark, root, "accounts"), _t(spark, root, "positions"))
+    portfolio = _load_portfolio(_t(spark, root, "accounts"), _t(spark, root, "positions"))
     return ordop.held_signals(portfolio, _flat_signals(spark, root, as_of))
 
 
@@ -422,3 +427,40 @@ def trading_run(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE
 
 def signal_history(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
     return runs.signal_history(spark, root, warehouse(spark, root, "signal_history"), start, end)
+
+
+def build_store(spark: SparkSession, root: str) -> DataFrame:
+    return runs.build_store(spark, root, warehouse(spark, root, "build_store"))
+
+
+# ---------------------------------------------------------------- reviews
+
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.snapshot_changes(valuation_snapshot_view(spark, root))
+
+
+def price_band_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.price_band_alerts(band_position_history(spark, root), _t(spark, root, "account_watchlists"),
+                                     _parse_watchlist(_t(spark, root, "watchlists")))
+
+
+def fetch_plan(spark: SparkSession, root: str, base_url: str = reviews.PAGE_BASE_URL) -> DataFrame:
+    return reviews.fetch_plan(_parse_watchlist(_t(spark, root, "watchlists")), _t(spark, root, "ratio_pages"),
+                              scan_quotes(spark, root), _t(spark, root, "fx_rates"), base_url)
+
+
+def valuation_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.valuation_gaps(_parse_watchlist(_t(spark, root, "watchlists")), latest_valuation(spark, root),
+                                  _t(spark, root, "quotes"), _t(spark, root, "forward_pe_log"))
+
+
+def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.signal_backtest(signal_history_view(spark, root).checkpoint(), *_signal_inputs(spark, root))
+
+
+def factor_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Rank correlation of the report's six factors with the next return, per session."""
+    inputs = _signal_inputs(spark, root)
+    values = sig.signal_values(*inputs, sig.resolve_range(inputs[1], None, None)).withColumnRenamed("z", "mean_reversion")
+    factors = ["dollar_volume_bn", "daily_return_pct", "rsi", "macd_signal", "macd_seeded_signal", "mean_reversion"]
+    return reviews.factor_evaluation(reviews.with_forward_returns(values.select("session", "ticker", *factors), *inputs), factors)

@@ -97,19 +97,6 @@ def macd_signal(close: Column, fast: int = 12, slow: int = 26, signal: int = 9)
     return total
 
 
-def mean_reversion(ret: Column, window_length: int = 120) -> Column:
-    """Z-score of the latest return among the last window_length returns, as one column.
-
-    Uses sliding frames, which Spark re-aggregates row by row; for long
-    windows prefer ``with_mean_reversion``.
-    """
-    w = frame(window_length)
-    m = F.avg(ret).over(w)
-    s = F.stddev_samp(ret).over(w)
-    n = F.count(ret).over(w)
-    return F.when(ret.isNotNull() & (n >= 2) & (s != 0), (ret - m) / s)
-
-
 def _running(c: Column) -> Column:
     return F.sum(c).over(by_ticker().rowsBetween(Window.unboundedPreceding, 0))
 
@@ -120,8 +107,9 @@ def with_mean_reversion(df: DataFrame, ret: str, out: str, window_length: int =
     The window count, sum and sum of squares are differences of running sums
     (``sum`` over an unbounded-preceding frame minus its value
     window_length rows back), so each row costs O(1) instead of re-reading
-    the window.  A deviation below 1e-12 of the window's root mean square is
-    floating-point noise of a constant window and counts as zero.
+    the window.  They carry rounding errors of up to some 1e-7 of the window's
+    root mean square, so a deviation below 1e-6 of it counts as zero: the
+    window is constant.
     """
     r = F.col(ret)
     step1 = df.select(
@@ -142,7 +130,7 @@ def with_mean_reversion(df: DataFrame, ret: str, out: str, window_length: int =
     var = F.greatest((s2 - s1 * mean) / (n - 1), F.lit(0.0))
     sd = F.sqrt(var)
     rms = F.sqrt(F.greatest(s2, F.lit(0.0)) / n)
-    z = F.when(r.isNotNull() & (n >= 2) & (sd > rms * 1e-12), (r - mean) / sd)
+    z = F.when(r.isNotNull() & (n >= 2) & (sd > rms * 1e-6), (r - mean) / sd)
     return step2.withColumn(out, z).drop("_cn", "_c1", "_c2", "_n", "_s1", "_s2")
 
 

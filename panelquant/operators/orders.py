@@ -52,15 +52,15 @@ def sell_orders(slots: DataFrame, positions: DataFrame, signals: DataFrame, rsi_
 
 
 def buy_orders(slots: DataFrame, accounts: DataFrame, signals: DataFrame, rsi_below: float = 20.0,
-               cash_fraction: float = 0.1) -> tuple[DataFrame, DataFrame]:
+               cash_parts: int = 10) -> tuple[DataFrame, DataFrame]:
     """Buy at the lower band when RSI is low: a tenth of the account's cash over the close, truncated.
 
     Cash is not reduced between orders and holdings are ignored.  Every
     account with parsed cash meets every candidate; the candidates are at
     most ``slots`` rows, broadcast on a constant key, so the output grows
     linearly with the accounts.  Returns (orders, rejects):
-    quantities of zero or less and accounts without parsable cash are
-    rejected.
+    quantities of zero or less are rejected per order, accounts without
+    parsable cash once each, whether or not there is a candidate.
     """
     cand = (slots.where(F.col("buy_slot") & (F.col("rsi") < rsi_below))
             .join(signals.select("session", "ticker", "close", F.col("bollinger_lower").alias("limit_price")),
@@ -70,15 +70,15 @@ def buy_orders(slots: DataFrame, accounts: DataFrame, signals: DataFrame, rsi_be
     keyed = accs.withColumn("_k", F.lit(1))
     cand_k = cand.withColumn("_k", F.lit(1))
     pairs = keyed.where(F.col("cash").isNotNull()).join(F.broadcast(cand_k), "_k").drop("_k")
-    qty = F.try_divide(F.col("cash") * cash_fraction, F.col("close")).cast("long")
+    qty = F.try_divide(F.col("cash") / cash_parts, F.col("close")).cast("long")
     sized = pairs.withColumn("qty", qty)
     orders = sized.where(F.col("qty") > 0).select("session", "account_id", "ticker", F.lit("buy").alias("side"),
                                                   "qty", "limit_price")
     bad_qty = sized.where(~(F.col("qty") > 0) | F.col("qty").isNull()).select(
         "session", "account_id", "ticker", F.lit("buy").alias("side"), F.lit("non_positive_qty").alias("reason"))
-    no_cash = (keyed.where(F.col("cash").isNull()).join(F.broadcast(cand_k), "_k")
-               .select("session", "account_id", "ticker", F.lit("buy").alias("side"),
-                       F.lit("unparsable_cash").alias("reason")))
+    no_cash = accs.where(F.col("cash").isNull()).select(
+        F.lit(None).cast("date").alias("session"), "account_id", F.lit(None).cast("string").alias("ticker"),
+        F.lit("buy").alias("side"), F.lit("unparsable_cash").alias("reason"))
     return orders, bad_qty.unionByName(no_cash)
 
 

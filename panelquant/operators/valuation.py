@@ -156,9 +156,3 @@ def band_position_history(snapshots: DataFrame, day_closes: DataFrame) -> DataFr
     low, high = F.col("estimated_forward_price_low"), F.col("estimated_forward_price_high")
     return j.select("ticker", "date", "price", low.alias("band_low"), high.alias("band_high"),
                     position_in_band(F.col("price"), low, high).alias("position"))
-
-
-def keep_latest_by(df: DataFrame, keys: list[str], order: list[F.Column]) -> DataFrame:
-    """Keep one row per key: the first by ``order`` (a total order)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

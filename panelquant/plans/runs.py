@@ -8,7 +8,10 @@ appends skip batches already present and backfills skip recorded dates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,10 +23,18 @@ from panelquant.plans import signals as sig
 from panelquant.plans import storage as st
 from panelquant.plans.report import forward_price_report_from
 from panelquant.plans.snapshot import ValuationInputs, valuation_snapshot
-from panelquant.schemas import BAR_TABLE_COLUMNS, ORDER_COLUMNS, SNAPSHOT_COLUMNS
+from panelquant.schemas import (
+    BAR_TABLE_COLUMNS,
+    BAR_TABLE_SCHEMA,
+    HISTORY_SCHEMA,
+    ORDER_COLUMNS,
+    QUARANTINE_SCHEMA,
+    SNAPSHOT_COLUMNS,
+    SNAPSHOT_SCHEMA,
+)
 from panelquant.sources import pages as pg
 from panelquant.sources.bars import current_bars
-from panelquant.sources.portfolio import load_portfolio, typed_accounts
+from panelquant.sources.portfolio import typed_accounts, typed_positions
 from panelquant.sources.tables import read_table
 
 # ---------------------------------------------------------------- bar ingestion
@@ -34,8 +45,9 @@ def ingest_bars(spark: SparkSession, root: str, wh: str) -> DataFrame:
 
     The feed is read with its declared schema.  A key is quarantined when its
     date is not a session or its current close is missing or not above 0.
-    Both tables are partitioned by date and each date is replaced whole, so
-    a rerun or a restart after a stop rewrites the same content.
+    The feed is aggregated once; both tables are written as one new version,
+    so a key that a correction moves from one to the other is never in both,
+    and readers keep the old version until the new one is complete.
     """
     feed = read_table(spark, root, "daily_bars")
     sessions = read_table(spark, root, "sessions").select("date").distinct().withColumn("_on", F.lit(True))
@@ -43,13 +55,17 @@ def ingest_bars(spark: SparkSession, root: str, wh: str) -> DataFrame:
     reason = (F.when(F.col("_on").isNull(), F.lit("off_calendar"))
               .when(F.col("close").isNull(), F.lit("missing_close"))
               .when(F.col("close") <= 0, F.lit("non_positive_close")))
-    keyed = cur.withColumn("reason", reason).drop("_on")
-    bars_path, quarantine_path = f"{wh}/bars", f"{wh}/quarantine"
-    st.replace_partitions(keyed.where(F.col("reason").isNull()).select(*BAR_TABLE_COLUMNS), bars_path, "date",
-                          ["ticker"])
-    st.replace_partitions(keyed.where(F.col("reason").isNotNull()).select(*BAR_TABLE_COLUMNS, "reason"),
-                          quarantine_path, "date", ["ticker"])
-    return spark.read.parquet(bars_path).select(*BAR_TABLE_COLUMNS)
+    keyed = cur.select(*BAR_TABLE_COLUMNS, reason.alias("reason")).checkpoint()
+    st.write_version({"bars": keyed.where("reason is null").drop("reason"),
+                      "quarantine": keyed.where("reason is not null")}, f"{wh}/bar_tables",
+                     {"bars": "date", "quarantine": "date"})
+    return read_bar_table(spark, wh, "bars")
+
+
+def read_bar_table(spark: SparkSession, wh: str, name: str) -> DataFrame:
+    """The current version of ``bars`` or ``quarantine``, as ``ingest_bars`` left it."""
+    schema = BAR_TABLE_SCHEMA if name == "bars" else QUARANTINE_SCHEMA
+    return st.read_version(spark, f"{wh}/bar_tables", name, schema).select(*schema.names)
 
 
 # ---------------------------------------------------------------- forward P/E history
@@ -83,8 +99,8 @@ def append_history(spark: SparkSession, root: str, wh: str, parsed: DataFrame |
 def compact_history(spark: SparkSession, history: DataFrame, wh: str) -> DataFrame:
     """Write the compacted history as a new version, switch readers to it, return it read back."""
     base = f"{wh}/forward_pe_history"
-    version = st.write_version(st.with_month(history), base)
-    return spark.read.parquet(version).select(*LOG_COLUMNS)
+    st.write_version({"history": history}, base)
+    return st.read_version(spark, base, "history", HISTORY_SCHEMA).select(*LOG_COLUMNS)
 
 
 def compact_forward_pe(spark: SparkSession, root: str, wh: str) -> DataFrame:
@@ -127,9 +143,10 @@ def _snapshot_path(wh: str) -> str:
     return f"{wh}/snapshots"
 
 
-def read_snapshots(spark: SparkSession, wh: str) -> DataFrame | None:
-    df = st.read_if_exists(spark, _snapshot_path(wh))
-    return None if df is None else df.select(*SNAPSHOT_COLUMNS)
+def read_snapshots(spark: SparkSession, wh: str) -> DataFrame:
+    """The snapshot table; empty before its first row."""
+    df = st.read_if_exists(spark, _snapshot_path(wh), SNAPSHOT_SCHEMA)
+    return spark.createDataFrame([], SNAPSHOT_SCHEMA) if df is None else df.select(*SNAPSHOT_COLUMNS)
 
 
 def write_snapshot_dates(batch: DataFrame, wh: str) -> None:
@@ -140,12 +157,11 @@ def write_snapshot_dates(batch: DataFrame, wh: str) -> None:
 def replace_snapshot_date(spark: SparkSession, root: str, wh: str, as_of: str | None = None) -> DataFrame:
     """Store the snapshot batch of one date (default: the latest quote date); return that date read back."""
     if as_of is None:
-        as_of = str(read_table(spark, root, "quotes").agg(F.max("date")).first()[0])
+        as_of = str(read_table(spark, root, "quotes").agg(F.max("date")).first()[0] or "0001-01-01")
     day = F.lit(as_of).cast("date")
     batch = valuation_snapshot(ValuationInputs.from_tables(spark, root), quotes_filter=F.col("date") == day)
     write_snapshot_dates(batch, wh)
-    snaps = read_snapshots(spark, wh)
-    return snaps.where(F.col("date") == day)
+    return read_snapshots(spark, wh).where(F.col("date") == day)
 
 
 def backfill_snapshots(spark: SparkSession, root: str, wh: str, chunk_dates: int = 64,
@@ -153,30 +169,53 @@ def backfill_snapshots(spark: SparkSession, root: str, wh: str, chunk_dates: int
     """Snapshot history for every quote date, oldest first, resumable.
 
     Dates are written in chunks, each date partition replaced whole; a date
-    is recorded as done only after its chunk has been written, so a restart
-    skips finished dates and redoes at most the chunk that was cut off.
+    is recorded as done, with a digest of its inputs, only after its chunk
+    has been written.  A rerun skips the dates whose inputs are unchanged and
+    redoes at most the chunk that was cut off.
     """
     inputs = inputs or ValuationInputs.from_tables(spark, root)
     done_path = f"{wh}/snapshot_dates_done"
-    dates = inputs.quotes.select("date").distinct()
+    dates = input_digests(inputs)
     if until is not None:
         dates = dates.where(F.col("date") <= F.lit(until).cast("date"))
-    done = st.read_if_exists(spark, done_path)
+    done = st.read_if_exists(spark, done_path, "date date, digest string, at long")
     if done is not None:
-        dates = dates.join(done, "date", "left_anti")
-    pending = [r["date"] for r in dates.orderBy("date").collect()]
+        last = done.groupBy("date").agg(F.max_by("digest", "at").alias("digest"))
+        dates = dates.join(last, ["date", "digest"], "left_anti")
+    pending = [tuple(r) for r in dates.select("date", "digest").orderBy("date").collect()]
     for i in range(0, len(pending), chunk_dates):
         chunk = pending[i:i + chunk_dates]
-        lo, hi = chunk[0], chunk[-1]
-        in_chunk = F.col("date").isin(chunk) if len(chunk) < 256 else F.col("date").between(F.lit(lo), F.lit(hi))
+        in_chunk = F.col("date").isin([d for d, _ in chunk])
         write_snapshot_dates(valuation_snapshot(inputs, quotes_filter=in_chunk), wh)
-        st.mark_done(spark, spark.createDataFrame([(d,) for d in chunk], "date date"), done_path)
+        done = spark.createDataFrame([(*c, time.time_ns()) for c in chunk], "date date, digest string, at long")
+        st.append_rows(done.coalesce(1), done_path)
     snaps = read_snapshots(spark, wh)
-    if snaps is None:
-        return valuation_snapshot(inputs).limit(0)
     return snaps if until is None else snaps.where(F.col("date") <= F.lit(until).cast("date"))
 
 
+def input_digests(inputs: ValuationInputs) -> DataFrame:
+    """(date, digest) per quote date: equal digests mean equal inputs of that date's snapshot.
+
+    A snapshot depends on the quotes and estimates of its date, on bars,
+    statements and FX rates up to it, and on the whole forward P/E history.
+    All of it is aggregated per date, so the running step sees one row per day.
+    """
+    def hashed(df: DataFrame, date_col: str, past: bool) -> DataFrame:
+        value = F.xxhash64(*sorted(df.columns))
+        now, before = (F.lit(None).cast("long"), value) if past else (value, F.lit(None).cast("long"))
+        return df.select(F.col(date_col).alias("date"), now.alias("now"), before.alias("past"))
+
+    parts = [hashed(inputs.quotes, "date", False), hashed(inputs.estimates, "date", False),
+             hashed(inputs.bars, "date", True), hashed(inputs.statements, "period_end", True), hashed(inputs.fx, "date", True)]
+    daily = reduce(DataFrame.unionByName, parts).groupBy("date").agg(
+        F.bit_xor("now").alias("now"), F.count("now").alias("n_now"), F.bit_xor("past").alias("past"), F.count("past").alias("n_past"))
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    history = inputs.forward_pe_history
+    shared = "/".join(map(str, history.agg(F.bit_xor(F.xxhash64(*sorted(history.columns))), F.count("*")).first()))
+    digest = F.concat_ws("/", F.lit(shared), "now", "n_now", F.bit_xor("past").over(so_far), F.sum("n_past").over(so_far))
+    return daily.withColumn("digest", digest).join(inputs.quotes.select("date").distinct(), "date").select("date", "digest")
+
+
 def valuation_run(spark: SparkSession, root: str, wh: str, as_of: str = "2024-12-31") -> DataFrame:
     """Ingest pages into the history, store snapshots up to as_of, write and return the report."""
     history = ingest_forward_pe(spark, root, wh)
@@ -210,13 +249,9 @@ def store_signals(spark: SparkSession, root: str, wh: str, as_of: str) -> DataFr
 
 
 def _plan_from_signals(spark: SparkSession, root: str, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    accounts, positions = read_table(spark, root, "accounts"), read_table(spark, root, "positions")
-    portfolio, _ = load_portfolio(accounts, positions)
     slots = rk.rsi_extremes(rk.rank_by_rsi(stored.select("session", "ticker", "rsi")))
-    typed_pos = portfolio.select("account_id", "ticker", "qty", "unrealized_plpc")
-    typed_acc = typed_accounts(accounts).select("account_id", "cash")
-    sells, sell_rej = ordop.sell_orders(slots, typed_pos, stored)
-    buys, buy_rej = ordop.buy_orders(slots, typed_acc, stored)
+    sells, sell_rej = ordop.sell_orders(slots, typed_positions(read_table(spark, root, "positions")), stored)
+    buys, buy_rej = ordop.buy_orders(slots, typed_accounts(read_table(spark, root, "accounts")), stored)
     plan = ordop.order_plan(sells, buys).select(*ORDER_COLUMNS)
     return plan, sell_rej.unionByName(buy_rej)
 
@@ -268,3 +303,35 @@ def signal_history(spark: SparkSession, root: str, wh: str, start: str | None =
     return out.select("session", "ticker", "rank", "dollar_volume_bn", "daily_return_pct", "rsi", "macd_signal",
                       "macd_seeded_signal", "close", "bollinger", "shorts")
 
+
+# ---------------------------------------------------------------- the whole store
+
+
+STORE_DATES = {"bars": "date", "quarantined_bars": "date", "forward_pe_history": "date", "snapshots": "date", "signals": "session"}
+
+
+def build_store(spark: SparkSession, root: str, wh: str) -> DataFrame:
+    """Create all five stored tables, load the whole history into them, and return their sizes read back.
+
+    The empty tables are a first version of the store, so every table can be
+    read before its first row; the loaded ones replace them all at once.  A
+    stopped load leaves the earlier version in place and is simply run again.
+    """
+    bars, sessions = read_table(spark, root, "daily_bars"), read_table(spark, root, "sessions")
+    adjustments = read_table(spark, root, "adjustments")
+    signals = lambda rng: sig.signal_rows(bars, sessions, adjustments, rng)
+    schemas = {"bars": BAR_TABLE_SCHEMA, "quarantined_bars": QUARANTINE_SCHEMA, "forward_pe_history": HISTORY_SCHEMA,
+               "snapshots": SNAPSHOT_SCHEMA, "signals": signals(None).schema}
+    base = f"{wh}/store"
+    if st.current_version(spark, base) is None:
+        st.write_version({name: spark.createDataFrame([], schema) for name, schema in schemas.items()}, base)
+    good = ingest_bars(spark, root, wh)
+    history = ingest_forward_pe(spark, root, wh)
+    st.write_version({
+        "bars": good, "quarantined_bars": read_bar_table(spark, wh, "quarantine"), "forward_pe_history": history,
+        "snapshots": valuation_snapshot(ValuationInputs.from_tables(spark, root, history=history)),
+        "signals": signals(sig.resolve_range(sessions, None, None))}, base)
+    sizes = [st.read_version(spark, base, name, schemas[name]).agg(
+        F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+        for name, day in STORE_DATES.items()]
+    return reduce(DataFrame.unionByName, sizes)

@@ -134,21 +134,21 @@ def indicator_panel(grid: DataFrame, adjustments: DataFrame) -> DataFrame:
     return custom_factor(p.drop("dv"), lambda w: ind.seeded_macd_numpy(w)[:, 1], ["x"], 120, ["macd_seeded_signal"])
 
 
-def label_rows(panel: DataFrame, lo_idx: int, hi_idx: int) -> DataFrame:
-    """Report rows of bar sessions lo_idx..hi_idx, labelled, rescaled as of the label, rounded and ranked."""
+def label_values(panel: DataFrame, lo_idx: int, hi_idx: int) -> DataFrame:
+    """Values of bar sessions lo_idx..hi_idx before rounding, labelled and rescaled as of the label."""
     pf, df = F.col("label_price_factor"), F.col("label_dividend_factor")
     report = F.col("idx").between(lo_idx, hi_idx) & F.col("in_life") & F.col("next_session").isNotNull()
-    rows = panel.where(report).select(
+    return panel.where(report).select(
         F.col("next_session").alias("session"), "ticker", "z",
-        round2(F.col("adv_5") / df / 1e9).alias("dollar_volume_bn"),
-        round2(F.col("return_w2") * 100).alias("daily_return_pct"),
-        round2("rsi").alias("rsi"),
-        round2(F.col("macd_signal") / pf).alias("macd_signal"),
-        round2(F.col("macd_seeded_signal") / pf).alias("macd_seeded_signal"),
-        round2(F.col("x") / pf).alias("close"),
-        F.struct(round2(F.col("lower") / pf).alias("lower"), round2(F.col("middle") / pf).alias("middle"),
-                 round2(F.col("upper") / pf).alias("upper")).alias("bollinger"),
-    )
+        (F.col("adv_5") / df / 1e9).alias("dollar_volume_bn"), (F.col("return_w2") * 100).alias("daily_return_pct"), "rsi",
+        (F.col("macd_signal") / pf).alias("macd_signal"), (F.col("macd_seeded_signal") / pf).alias("macd_seeded_signal"),
+        (F.col("x") / pf).alias("close"), *[(F.col(c) / pf).alias(c) for c in ("lower", "middle", "upper")])
+
+
+def label_rows(values: DataFrame) -> DataFrame:
+    """Report rows from ``label_values``: rounded and ranked."""
+    rows = values.select("session", "ticker", "z", *[round2(c).alias(c) for c in ROUNDED],
+                         F.struct(*[round2(c).alias(c) for c in ("lower", "middle", "upper")]).alias("bollinger"))
     by_session = Window.partitionBy("session")
     rank = F.row_number().over(by_session.orderBy(F.col("rsi").asc_nulls_last(), F.col("ticker")))
     short_rank = F.row_number().over(by_session.orderBy(score_order("z"), F.col("ticker")))
@@ -184,6 +184,11 @@ def report_lives(bars: DataFrame, index: DataFrame, rng: SessionRange, warm_idx:
 
 def signal_rows(bars: DataFrame, sessions: DataFrame, adjustments: DataFrame, rng: SessionRange | None) -> DataFrame:
     """Report rows for the bar sessions of ``rng`` (an empty frame for None)."""
+    return label_rows(signal_values(bars, sessions, adjustments, rng))
+
+
+def signal_values(bars: DataFrame, sessions: DataFrame, adjustments: DataFrame, rng: SessionRange | None) -> DataFrame:
+    """The values behind ``signal_rows``, before rounding and ranking."""
     if rng is None:
         rng = SessionRange(0, -1, "1970-01-01", "1970-01-01", "1970-01-01", "1970-01-01")
     index = session_index(sessions)
@@ -192,7 +197,33 @@ def signal_rows(bars: DataFrame, sessions: DataFrame, adjustments: DataFrame, rn
     scan = bars.where(F.col("date").between(F.lit(rng.lo_date).cast("date"), F.lit(rng.hi_date).cast("date")))
     grid = session_grid(scan, sessions, warm, rng.hi_idx, lives=lives, index=index, pad_after=1)
     panel = indicator_panel(grid, adjustments)
-    return label_rows(panel, rng.lo_idx, rng.hi_idx)
+    return label_values(panel, rng.lo_idx, rng.hi_idx)
+
+
+def adjusted_grid(bars: DataFrame, sessions: DataFrame, adjustments: DataFrame, start: str | None = None,
+                  end: str | None = None) -> DataFrame:
+    """Grid with the ``close`` and ``dollar_volume`` in today's units; ``in_range`` marks sessions in [start, end].
+
+    The sessions before ``start`` that the longest window needs are included;
+    no others are read.
+    """
+    index = session_index(sessions)
+    inside = F.lit(True)
+    if start is not None:
+        inside = inside & (F.col("session") >= F.lit(start).cast("date"))
+    if end is not None:
+        inside = inside & (F.col("session") <= F.lit(end).cast("date"))
+    bounds = index.where(inside).agg(F.min("idx").alias("lo"), F.max("idx").alias("hi")).first()
+    lo, hi = (bounds["lo"], bounds["hi"]) if bounds["lo"] is not None else (0, -1)
+    warm = max(lo - (WARMUP_SESSIONS - 1), 0)
+    days = {r["idx"]: str(r["session"]) for r in index.where(F.col("idx").isin(warm, lo, hi)).collect()}
+    never = "0001-01-01"
+    rng = SessionRange(lo, hi, days.get(warm, never), days.get(hi, never), days.get(lo, never), days.get(hi, never))
+    scan = bars.where(F.col("date").between(F.lit(rng.lo_date).cast("date"), F.lit(rng.hi_date).cast("date")))
+    grid = session_grid(scan, sessions, warm, hi, lives=report_lives(bars, index, rng, warm), index=index)
+    g = adjustment_factors(grid, adjustments, date_col="session")
+    return g.select("ticker", "idx", "session", (F.col("close") * F.col("price_factor")).alias("close"),
+                    (F.col("close") * F.col("volume") * F.col("dividend_factor")).alias("dollar_volume"), inside.alias("in_range"))
 
 
 def flatten_bollinger(df: DataFrame) -> DataFrame:

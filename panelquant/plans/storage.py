@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_version(spark: SparkSession, base: str, name: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """Table ``name`` of the current version under ``base``, or None before the first write."""
+    version = current_version(spark, base)
+    return None if version is None else read_if_exists(spark, f"{version}/{name}", schema)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when it has not been written yet."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -31,10 +37,11 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
 def replace_partitions(df: DataFrame, path: str, partition_col: str, sort_cols: list[str] | None = None) -> None:
     """Replace, as a whole, every partition value present in ``df``; others stay as they are.
 
-    Rows are clustered by the partition column so each partition is written
-    by few tasks, and sorted within files for Parquet statistics.
+    Rows are rebalanced by the partition column: small partitions are each
+    written by one task, large ones are split over several.  Rows are sorted
+    within files for Parquet statistics.
     """
-    w = df.repartition(partition_col)
+    w = df.hint("rebalance", partition_col)
     if sort_cols:
         w = w.sortWithinPartitions(partition_col, *sort_cols)
     (w.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -53,13 +60,20 @@ def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> N
     w.parquet(path)
 
 
-def write_version(df: DataFrame, base: str, pointer_schema_col: str = "path") -> str:
-    """Write ``df`` as a new version folder under ``base`` and point readers at it."""
-    spark = df.sparkSession
+def write_version(tables: dict[str, DataFrame], base: str, partition_cols: dict[str, str] | None = None) -> str:
+    """Write ``tables`` as folders of a new version under ``base``, then point readers at it.
+
+    Readers see all of the old tables or all of the new ones, also when the
+    job stops part way.
+    """
     version = f"{base}/v-{time.time_ns()}"
-    df.write.mode("errorifexists").parquet(version)
-    pointer = spark.createDataFrame([(version,)], f"{pointer_schema_col} string")
-    pointer.coalesce(1).write.mode("overwrite").parquet(f"{base}/_current")
+    for name, df in tables.items():
+        by = (partition_cols or {}).get(name)
+        writer = (df.hint("rebalance", by) if by else df).write.mode("errorifexists")
+        (writer.partitionBy(by) if by else writer).parquet(f"{version}/{name}")
+    pointer = next(iter(tables.values())).sparkSession.createDataFrame([(version, time.time_ns())], "path string, at long")
+    # Appended, never overwritten: there is a version to read at any time.
+    pointer.coalesce(1).write.mode("append").parquet(f"{base}/_current")
     return version
 
 
@@ -68,15 +82,10 @@ def current_version(spark: SparkSession, base: str) -> str | None:
     p = read_if_exists(spark, f"{base}/_current")
     if p is None:
         return None
-    row = p.first()
+    row = p.orderBy(F.desc("at")).first()
     return None if row is None else row["path"]
 
 
-def mark_done(spark: SparkSession, keys: DataFrame, path: str) -> None:
-    """Record finished keys (appended; a key recorded twice is harmless)."""
-    keys.write.mode("append").parquet(path)
-
-
 def with_month(df: DataFrame, date_col: str = "date") -> DataFrame:
     """Add the month partition key (yyyyMM as an int)."""
     return df.withColumn("month", (F.year(date_col) * 100 + F.month(date_col)).cast("int"))

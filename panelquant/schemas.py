@@ -38,6 +38,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "watchlists": _schema(("name", _S), ("tickers", _S), ("updated_at", _TS)),
     "accounts": _schema(("account_id", _L), ("cash", _S), ("currency", _S)),
     "positions": _schema(("account_id", _L), ("ticker", _S), ("qty", _S), ("unrealized_plpc", _S)),
+    "account_watchlists": _schema(("account_id", _L), ("name", _S), ("followed_at", _TS)),
 }
 
 # The four estimate periods the vendor reports, in snapshot order.
@@ -62,11 +63,6 @@ VALUATION_COLUMNS = [
     "trailing_eps", "forward_pe_perc_25", "forward_pe_perc_50", "analyst_eps_range_avg_p1y",
 ]
 
-SIGNAL_COLUMNS = [
-    "session", "ticker", "rank", "dollar_volume_bn", "daily_return_pct", "rsi", "macd_signal",
-    "macd_seeded_signal", "close", "bollinger", "shorts",
-]
-
 ORDER_COLUMNS = [
     "session", "account_id", "ticker", "side", "qty", "limit_price", "type", "time_in_force",
     "extended_hours",
@@ -75,3 +71,10 @@ ORDER_COLUMNS = [
 BAR_TABLE_COLUMNS = [
     "ticker", "date", "open", "high", "low", "close", "volume", "bar_id", "received_at", "n_messages",
 ]
+
+_BAR_TYPES = {f.name: f.dataType for f in INPUT_SCHEMAS["daily_bars"].fields}
+BAR_TABLE_SCHEMA = T.StructType([T.StructField(c, _BAR_TYPES.get(c, T.LongType())) for c in BAR_TABLE_COLUMNS])
+QUARANTINE_SCHEMA = T.StructType([*BAR_TABLE_SCHEMA.fields, T.StructField("reason", T.StringType())])
+HISTORY_SCHEMA = INPUT_SCHEMAS["forward_pe_log"]
+SNAPSHOT_SCHEMA = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("date", T.DateType()),
+                                *(T.StructField(c, T.DoubleType()) for c in SNAPSHOT_COLUMNS[2:])])

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelquant.config import warehouse
 from panelquant.functions import nan_to_null
@@ -19,7 +18,7 @@ from panelquant.plans import runs
 from panelquant.plans import signals as sig
 from panelquant.plans import storage as st
 from panelquant.plans.snapshot import ValuationInputs, valuation_snapshot
-from panelquant.schemas import BAR_TABLE_COLUMNS, INPUT_SCHEMAS, SNAPSHOT_COLUMNS
+from panelquant.schemas import BAR_TABLE_COLUMNS, BAR_TABLE_SCHEMA, INPUT_SCHEMAS
 from panelquant.sources import pages as pg
 from panelquant.sources.tables import read_table
 from panelquant.streaming.upserts import (
@@ -46,40 +45,37 @@ def stream_bars(spark: SparkSession, root: str, files_per_batch: int | None = 1)
     run_available(src, lambda df, _: upsert_messages(spark, df, wh), f"{wh}/_stream")
     out = st.read_if_exists(spark, f"{wh}/bars")
     if out is None:
-        return spark.createDataFrame([], _bar_table_schema())
+        return spark.createDataFrame([], BAR_TABLE_SCHEMA)
     return out.select(*BAR_TABLE_COLUMNS)
 
 
-def _bar_table_schema() -> T.StructType:
-    base = {f.name: f.dataType for f in INPUT_SCHEMAS["daily_bars"].fields}
-    return T.StructType([T.StructField(c, base.get(c, T.LongType()), True) for c in BAR_TABLE_COLUMNS])
-
-
 def stream_latest_close(spark: SparkSession, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Latest bar per ticker, kept current by a stateful streaming aggregation.
 
     The state store holds one struct per ticker (the greatest (date,
     received_at, bar_id) message so far); each micro-batch emits the tickers
-    it changed, which replace their rows in the table.
+    it changed, which replace their rows in a new version of the table.
     """
     wh = warehouse(spark, root, "stream_latest_close")
-    path = f"{wh}/latest_close"
+    base = f"{wh}/latest_close"
+    schema = "ticker string, close_date date, close double, bar_id long, received_at timestamp"
     src = stream_source(spark, landed(root, "daily_bars"), "daily_bars", files_per_batch)
     latest = src.groupBy("ticker").agg(F.max(F.struct("date", "received_at", "bar_id", "close")).alias("m"))
 
     def upsert(batch: DataFrame, _: int) -> None:
         new = batch.select("ticker", F.col("m.date").alias("close_date"), nan_to_null("m.close").alias("close"),
                            F.col("m.bar_id").alias("bar_id"), F.col("m.received_at").alias("received_at"))
-        old = st.read_if_exists(spark, path)
+        new = new.checkpoint()
+        old = st.read_version(spark, base, "closes", schema)
         if old is not None:
             new = new.unionByName(old.join(new.select("ticker"), "ticker", "left_anti"))
-        st.replace_table(new.checkpoint(), path)
+        st.write_version({"closes": new}, base)
 
     q = (latest.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", f"{wh}/_stream").trigger(availableNow=True).start())
     q.awaitTermination()
-    out = st.read_if_exists(spark, path)
-    return out.select("ticker", "close_date", "close", "bar_id", "received_at")
+    out = st.read_version(spark, base, "closes", schema)
+    return spark.createDataFrame([], schema) if out is None else out
 
 
 # ---------------------------------------------------------------- forward P/E pages
@@ -128,6 +124,20 @@ def stream_forward_pe(spark: SparkSession, root: str, files_per_batch: int | Non
 # ---------------------------------------------------------------- signals
 
 
+def touched_dates(batch: DataFrame, panel: DataFrame | None) -> tuple:
+    """First and last date whose signals a batch of messages can change.
+
+    A message beyond a ticker's life so far also gives it rows for the
+    sessions in between.  That life is read from the panel, not the bars, so a
+    batch that is replayed after a stop finds the same dates.
+    """
+    spans = batch.groupBy("ticker").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    if panel is not None:
+        lives = panel.groupBy("ticker").agg(F.min("session").alias("first"), F.max("session").alias("last"))
+        spans = spans.join(lives, "ticker", "left").select(F.least("lo", "last").alias("lo"), F.greatest("hi", "first").alias("hi"))
+    return tuple(spans.agg(F.min("lo"), F.max("hi")).first())
+
+
 def stream_signals(spark: SparkSession, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """The signal panel, recomputed for the sessions whose windows each batch of messages touches."""
     wh = warehouse(spark, root, "stream_signals")
@@ -135,10 +145,9 @@ def stream_signals(spark: SparkSession, root: str, files_per_batch: int | None =
     panel_path = f"{wh}/signal_history"
 
     def upsert(batch: DataFrame, _: int) -> None:
-        dates = upsert_messages(spark, batch, wh)
-        if not dates:
+        if not upsert_messages(spark, batch, wh):
             return
-        rng = sig.range_for_bar_dates(sessions, min(dates), max(dates))
+        rng = sig.range_for_bar_dates(sessions, *touched_dates(batch, st.read_if_exists(spark, panel_path)))
         if rng is None:
             return
         bars = spark.read.parquet(f"{wh}/bars").select(
@@ -148,7 +157,10 @@ def stream_signals(spark: SparkSession, root: str, files_per_batch: int | None =
 
     src = stream_source(spark, landed(root, "daily_bars"), "daily_bars", files_per_batch)
     run_available(src, upsert, f"{wh}/_stream")
-    return spark.read.parquet(panel_path).select(
+    out = st.read_if_exists(spark, panel_path)
+    if out is None:
+        out = sig.signal_rows(read_table(spark, root, "daily_bars").limit(0), sessions, adjustments, None)
+    return out.select(
         "session", "ticker", "rank", "dollar_volume_bn", "daily_return_pct", "rsi", "macd_signal",
         "macd_seeded_signal", "close", "bollinger", "shorts")
 
@@ -207,7 +219,4 @@ def stream_snapshots(spark: SparkSession, root: str, files_per_batch: int | None
         runs.write_snapshot_dates(valuation_snapshot(inp, quotes_filter=F.col("date").isin(dates)), wh)
 
     run_available(fetches, upsert, f"{wh}/_stream")
-    out = runs.read_snapshots(spark, wh)
-    if out is None:
-        return valuation_snapshot(base).limit(0)
-    return out.select(*SNAPSHOT_COLUMNS)
+    return runs.read_snapshots(spark, wh)

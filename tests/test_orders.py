@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from panelquant.operators import orders as ordop
 from panelquant.operators import ranking as rk
-from panelquant.sources.portfolio import load_portfolio, typed_accounts, typed_positions
+from panelquant.sources.portfolio import load_portfolio, portfolio_rejects, typed_accounts, typed_positions
 
 S = dt.date(2024, 12, 31)
 
@@ -57,11 +59,28 @@ def test_load_portfolio_rejects(spark):
     positions = spark.createDataFrame([(1, "A", " 3 ", "0.1"), (1, "B", "3.0", "x"), (2, "C", "0x10", None),
                                        (7, "D", "1", "0.1")],
                                       "account_id long, ticker string, qty string, unrealized_plpc string")
-    portfolio, rejects = load_portfolio(accounts, positions)
+    portfolio, rejects = load_portfolio(accounts, positions), portfolio_rejects(accounts, positions)
     got = {(r["account_id"], r["ticker"]): (r["cash"], r["qty"], r["unrealized_plpc"]) for r in portfolio.collect()}
     assert got == {(1, "A"): (12.5, 3, 0.1), (1, "B"): (12.5, 3, None), (2, "C"): (None, None, None)}
-    rej = {(r["table"], r["key"], r["column"], r["reason"]) for r in rejects.collect()}
-    assert ("accounts", "2", "cash", "unparsable") in rej
-    assert ("positions", "2/C", "qty", "unparsable") in rej
-    assert ("positions", "1/B", "unrealized_plpc", "unparsable") in rej
-    assert ("positions", "7/D", "account_id", "unknown_account") in rej
+    # A position of an unknown account is checked too; its values are all usable here.
+    assert {tuple(r)[:5] for r in rejects.collect()} == {
+        ("accounts", 2, None, "cash", None), ("positions", 2, "C", "qty", "0x10"),
+        ("positions", 2, "C", "unrealized_plpc", None), ("positions", 1, "B", "unrealized_plpc", "x")}
+
+
+def test_quantity_is_a_tenth_of_cash_over_the_close(spark):
+    """93483.0 / 10 / 207.74 is just under 45."""
+    slots = spark.createDataFrame([("2024-01-02", "A", 10.0, True, False)], "session string, ticker string, rsi double, buy_slot boolean, sell_slot boolean")
+    signals = spark.createDataFrame([("2024-01-02", "A", 207.74, 200.0)], "session string, ticker string, close double, bollinger_lower double")
+    accounts = spark.createDataFrame([(1, "93483.0", "USD")], "account_id long, cash string, currency string")
+    orders, _ = ordop.buy_orders(slots.withColumn("session", F.to_date("session")), typed_accounts(accounts),
+                                 signals.withColumn("session", F.to_date("session")))
+    assert [r["qty"] for r in orders.collect()] == [int(93483.0 / 10 / 207.74)] == [44]
+
+
+def test_bad_accounts_are_rejected_once_without_any_candidate(spark):
+    none = "session date, ticker string, rsi double, buy_slot boolean, sell_slot boolean"
+    signals = spark.createDataFrame([], "session date, ticker string, close double, bollinger_lower double")
+    accounts = spark.createDataFrame([(1, "1,000", "USD"), (2, "5", "USD")], "account_id long, cash string, currency string")
+    orders, rejects = ordop.buy_orders(spark.createDataFrame([], none), typed_accounts(accounts), signals)
+    assert orders.count() == 0 and [(r["account_id"], r["reason"]) for r in rejects.collect()] == [(1, "unparsable_cash")]

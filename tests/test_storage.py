@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
+import os
+import subprocess
+import sys
 import tempfile
 
 import pytest
@@ -9,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelquant import jobs
 from panelquant.plans import runs
+from panelquant.schemas import INPUT_SCHEMAS, SNAPSHOT_COLUMNS
 from panelquant.sources import pages as pg
 from panelquant.sources.tables import read_table
 from tests.conftest import norm, same_rows
@@ -94,9 +99,72 @@ def test_ingest_bars_rerun_and_quarantine(spark, odd, wh):
     first = rows(runs.ingest_bars(spark, odd, wh))
     second = rows(runs.ingest_bars(spark, odd, wh))
     assert sorted(first, key=repr) == sorted(second, key=repr)
-    q = spark.read.parquet(f"{wh}/quarantine")
+    q = runs.read_bar_table(spark, wh, "quarantine")
     reasons = {r[0] for r in q.select("reason").distinct().collect()}
     assert reasons <= {"off_calendar", "missing_close", "non_positive_close"}
     keys = read_table(spark, odd, "daily_bars").select("ticker", "date").distinct().count()
     assert len(first) + q.count() == keys
     assert all(r[5] is not None and r[5] > 0 for r in first)
+
+
+def copied(spark, root, changes):
+    """A folder with the tables of ``root``, those in ``changes`` replaced."""
+    out = tempfile.mkdtemp(prefix="run-")
+    for name in INPUT_SCHEMAS:
+        changes.get(name, read_table(spark, root, name)).write.parquet(f"{out}/{name}.parquet")
+    return out
+
+
+def test_corrected_bars_move_between_bar_table_and_quarantine(spark, small, wh):
+    runs.ingest_bars(spark, small, wh)
+    bars = read_table(spark, small, "daily_bars")
+    moved = runs.read_bar_table(spark, wh, "bars").orderBy("date", "ticker").first()
+    mended = runs.read_bar_table(spark, wh, "quarantine").where("reason = 'missing_close'").orderBy("date", "ticker").first()
+    later = lambda row, close: spark.createDataFrame(
+        [(10**15 + row["bar_id"], row["ticker"], row["date"], 1.0, 1.0, 1.0, close, 1, datetime.datetime(2030, 1, 1))], bars.schema)
+    changed = copied(spark, small, {"daily_bars": bars.unionByName(later(moved, None)).unionByName(later(mended, 5.0))})
+    got = {(r["ticker"], r["date"]): r["close"] for r in runs.ingest_bars(spark, changed, wh).collect()}
+    held = {(r["ticker"], r["date"]) for r in runs.read_bar_table(spark, wh, "quarantine").collect()}
+    assert (moved["ticker"], moved["date"]) in held and (moved["ticker"], moved["date"]) not in got
+    assert (mended["ticker"], mended["date"]) not in held and got[mended["ticker"], mended["date"]] == 5.0
+
+
+def test_backfill_redoes_only_dates_with_new_input(spark, small, wh):
+    runs.backfill_snapshots(spark, small, wh)
+    quotes = read_table(spark, small, "quotes")
+    day = quotes.agg(F.min("date")).first()[0]
+    newer = quotes.where(F.col("date") == day).limit(1).withColumn("fetched_at", F.expr("timestamp'2030-01-01 00:00:00'")).withColumn(
+        "forward_eps", F.lit(123.5))
+    changed = copied(spark, small, {"quotes": quotes.unionByName(newer)})
+    out = runs.backfill_snapshots(spark, changed, wh, chunk_dates=500)
+    assert same_rows(rows(out), rows(jobs.valuation_snapshot_view(spark, changed)))[0]
+    assert out.where("forward_eps = 123.5").count() == 1
+    redone = spark.read.parquet(f"{wh}/snapshot_dates_done").groupBy("date").count().where("count > 1").collect()
+    assert [r["date"] for r in redone] == [day]
+
+
+def test_first_batch_may_be_empty(spark, small, wh):
+    assert runs.replace_snapshot_date(spark, small, wh, "1999-01-04").columns == SNAPSHOT_COLUMNS
+
+
+def test_build_store_reads_back_what_the_jobs_give(spark, odd, wh):
+    sizes = {r["table_name"]: r for r in runs.build_store(spark, odd, wh).collect()}
+    assert set(sizes) == {"bars", "quarantined_bars", "forward_pe_history", "snapshots", "signals"}
+    assert sizes["bars"]["n_rows"] == runs.ingest_bars(spark, odd, wh + "/own").count()
+    assert sizes["signals"]["n_rows"] == jobs.signal_history_view(spark, odd).count()
+    assert sizes["snapshots"]["n_rows"] == jobs.valuation_snapshot_view(spark, odd).count()
+    assert sorted(map(tuple, runs.build_store(spark, odd, wh).collect())) == sorted(map(tuple, sizes.values()))
+
+
+def test_state_lies_in_the_configured_folder():
+    """Two sessions with one ``spark.checkpoint.dir`` find the same tables."""
+    code = ("from panelquant.config import local_session, warehouse\n"
+            "s = local_session(cores='1')\n"
+            "print('PLACE', warehouse(s, 's3a://lake/landed/', 'job'))")
+    shared = tempfile.mkdtemp(prefix="run-")
+    env = os.environ | {"PYSPARK_SUBMIT_ARGS": f"--conf spark.checkpoint.dir={shared} pyspark-shell"}
+    place = lambda cwd: subprocess.run(
+        [sys.executable, "-c", code], env=env | {"PYTHONPATH": os.getcwd()}, cwd=cwd, capture_output=True, text=True,
+        check=True).stdout.split("PLACE ")[1].strip()
+    first = place(shared)
+    assert first.startswith(shared) and first == place(os.getcwd())

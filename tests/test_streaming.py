@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -109,3 +110,29 @@ def test_stream_snapshots_equals_batch(spark, small, landing_fetches):
     exp = rows(jobs.valuation_snapshot_view(spark, small))
     ok, why = same_rows(got, exp)
     assert ok, why
+
+
+def test_signals_of_bars_that_land_in_date_order_with_gaps(spark, small):
+    """A ticker that is silent for some sessions gets their rows when its next bar lands."""
+    bars = pq.read_table(os.path.join(small, "daily_bars.parquet")).to_pandas()
+    ticker = bars["ticker"].value_counts().index[0]
+    days = sorted(d for d in set(bars["date"]) if d >= datetime.date(2024, 10, 1))
+    kept = bars[(bars["date"] >= days[0]) & ~((bars["ticker"] == ticker) & bars["date"].isin(days[20:24]))]
+    folder = tempfile.mkdtemp(prefix="run-")
+    copy_all(small, folder, {"daily_bars"})
+    os.mkdir(os.path.join(folder, "daily_bars.parquet"))
+    for i, (lo, hi) in enumerate([(0, 22), (22, 30), (30, len(days))]):
+        part = kept[kept["date"].isin(days[lo:hi])]
+        path = os.path.join(folder, "daily_bars.parquet", f"part-{i}.parquet")
+        pq.write_table(pa.Table.from_pandas(part, schema=pq.read_schema(os.path.join(small, "daily_bars.parquet")), preserve_index=False), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    ok, why = same_rows(rows(streaming.stream_signals(spark, folder)), rows(jobs.signal_history_view(spark, folder)))
+    assert ok, why
+
+
+def test_streams_without_any_file(spark, small):
+    folder = tempfile.mkdtemp(prefix="run-")
+    copy_all(small, folder, {"daily_bars"})
+    os.mkdir(os.path.join(folder, "daily_bars.parquet"))
+    for job in (streaming.stream_bars, streaming.stream_latest_close):
+        assert job(spark, folder).count() == 0
