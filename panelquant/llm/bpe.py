@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from panelquant.llm.common import in_arrow, read_text_table, text_batches
 
 # Words and table entries a task keeps; both are derived again after a reset.
-KEPT_WORDS = 300_000
-KEPT_ARCS = 1_000_000
+KEPT_WORDS = 200_000
+KEPT_ARCS = 200_000
 # Tokens decoded at once in a task.
 DECODED_AT_ONCE = 2_000_000
 # Stands for the end-of-word suffix while a word is read, so a cut suffix never looks like text.
@@ -119,7 +119,6 @@ class Tokenizer(dict):
         parts = json.loads(spec)
         model = parts["model"]
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.labels = {i: t for t, i in (model["vocab"] | self.special).items()}
         self.automaton = TokenAutomaton(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
         self.letters = byte_letters()
         self.split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
@@ -152,8 +151,12 @@ class Tokenizer(dict):
         """The text's ids as packed 32-bit integers."""
         return b"".join(map(self.__getitem__, self.words(text)))
 
-    def label_array(self) -> pa.Array:
-        return pa.array([self.labels.get(i, "") for i in range(max(self.labels) + 1)])
+
+def arc_labels(spec: str) -> pa.Array:
+    """The text of every token id in a tokenizer file."""
+    parts = json.loads(spec)
+    labels = {i: t for t, i in parts["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parts["added_tokens"]}
+    return pa.array([labels.get(i, "") for i in range(max(labels) + 1)])
 
 
 _LOADED: dict[int, Tokenizer] = {}
@@ -161,7 +164,7 @@ _LOADED: dict[int, Tokenizer] = {}
 
 def _tokenizer(spec) -> Tokenizer:
     """The tokenizer of a broadcast file, compiled once per Python worker."""
-    if spec.value and hash(spec.value) not in _LOADED:
+    if hash(spec.value) not in _LOADED:
         _LOADED.clear()
         _LOADED[hash(spec.value)] = Tokenizer(spec.value)
     return _LOADED[hash(spec.value)]
@@ -197,7 +200,7 @@ def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
     spec = _broadcast_file(tokens.sparkSession, tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels = _tokenizer(spec).label_array()
+        labels = arc_labels(spec.value)
         for part in text_batches(batches, "token_ids", DECODED_AT_ONCE):
             ids = part.column("token_ids")
             offsets = pc.subtract(ids.offsets, ids.offsets[0])

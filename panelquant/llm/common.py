@@ -26,9 +26,16 @@ def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def in_arrow(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
              schema: str | StructType) -> DataFrame:
-    """``df.mapInArrow`` with this package available on the executors."""
+    """``df.mapInArrow`` with this package available on the executors.
+
+    Python workers live on between tasks, so each hands back the memory its batches took.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from fn(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_library(df.sparkSession)
-    return df.mapInArrow(fn, schema)
+    return df.mapInArrow(run, schema)
 
 
 def materialised(df: DataFrame) -> DataFrame:
