@@ -77,7 +77,8 @@ def daily_pe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def historical_pe_range(spark: SparkSession, root: str, as_of: str = DEFAULT_PRICE_DATE) -> DataFrame:
-    bars = _t(spark, root, "daily_bars")
+    end = F.lit(as_of).cast("date")
+    bars = _t(spark, root, "daily_bars").where((F.col("date") > F.add_months(end, -60)) & (F.col("date") <= end))
     pe = daily_pe_from_tables(bars, _t(spark, root, "statements"))
     return fund.historical_pe_range(pe, bars, as_of)
 
@@ -149,8 +150,7 @@ def watchlist_snapshot(spark: SparkSession, root: str, list_name: str | None = N
     else:
         wl = wl.where(F.col("name") == list_name)
     members = _parse_watchlist(wl).select("ticker").distinct()
-    snap = valuation_snapshot_view(spark, root)
-    return snap.join(members, "ticker", "left_semi")
+    return build_snapshot(ValuationInputs.from_tables(spark, root).for_tickers(members))
 
 
 def latest_valuation(spark: SparkSession, root: str) -> DataFrame:

@@ -34,13 +34,15 @@ def trailing_windows(values: np.ndarray, window_length: int) -> np.ndarray:
 
 
 def custom_factor(grid: DataFrame, compute: Callable[..., np.ndarray], inputs: Sequence[str], window_length: int,
-                  outputs: Sequence[str], order_col: str = "idx") -> DataFrame:
+                  outputs: Sequence[str], order_col: str = "idx", only: str | None = None) -> DataFrame:
     """Add the columns ``outputs`` computed by ``compute`` over trailing windows of ``inputs``.
 
     ``compute(*windows)`` receives one (n, window_length) float array per
     input and returns an (n,) or (n, len(outputs)) array.  NaN results
     become NULL.  The grid must have one row per ticker and session
-    (contiguous ``order_col``); every other column passes through.
+    (contiguous ``order_col``); every other column passes through.  With
+    ``only``, a boolean column, just the rows where it is true are computed
+    and returned; the others serve as their history.
     """
     schema = T.StructType(list(grid.schema.fields) + [T.StructField(o, T.DoubleType(), True) for o in outputs])
     names = list(outputs)
@@ -49,6 +51,9 @@ def custom_factor(grid: DataFrame, compute: Callable[..., np.ndarray], inputs: S
         pdf = pdf.sort_values(order_col, kind="stable").reset_index(drop=True)
         wins = [trailing_windows(pd.to_numeric(pdf[c], errors="coerce").to_numpy(dtype=float, na_value=np.nan),
                                  window_length) for c in inputs]
+        if only is not None:
+            kept = pdf[only].to_numpy(dtype=bool)
+            pdf, wins = pdf[kept].reset_index(drop=True), [w[kept] for w in wins]
         res = np.asarray(compute(*wins), dtype=float)
         if res.ndim == 1:
             res = res[:, None]

@@ -72,31 +72,23 @@ def pe_range_by_date(pe: DataFrame, keys: DataFrame, months: int = 60) -> DataFr
     """Low and high daily P/E over (date - months, date] for every (ticker, date) of ``keys``.
 
     A sliding frame of five years per row would rescan about 1,260 rows for
-    every output, so the window is split into calendar months.  The P/E rows
-    are read once into one row per (ticker, month): the month's minimum and
-    maximum and its daily (date, pe) values (at most 31).  Each key is
-    expanded to the months its window touches and joined on (ticker, month)
-    by equality: whole months inside the window use the monthly extremes,
-    and the two edge months filter their daily values.
+    every output.  Instead the P/E rows become one row per (ticker, month): its
+    daily (date, pe) values, at most 31, and the range of the whole months that
+    a window ending in it contains.  Each key then joins just the two months at
+    the edges of its window.
     """
-    k = (keys.select("ticker", F.col("date").alias("as_of")).distinct()
-         .withColumn("lo", F.add_months("as_of", -months))
-         .withColumn("ym_lo", _month_index(F.col("lo")))
-         .withColumn("ym_hi", _month_index(F.col("as_of"))))
-    k = k.select("*", F.explode(F.sequence("ym_lo", "ym_hi")).alias("ym"))
-    monthly = (pe.select("ticker", "date", "pe", _month_index(F.col("date")).alias("ym"))
-               .groupBy("ticker", "ym")
-               .agg(F.min("pe").alias("mn"), F.max("pe").alias("mx"),
-                    F.collect_list(F.struct("date", "pe")).alias("days")))
-    j = k.join(monthly, ["ticker", "ym"])
-    edge_lo = F.filter("days", lambda d: d["date"] > F.col("lo"))
-    edge_hi = F.filter("days", lambda d: d["date"] <= F.col("as_of"))
-    kept = (F.when(F.col("ym") == F.col("ym_lo"), edge_lo)
-            .when(F.col("ym") == F.col("ym_hi"), edge_hi))
-    inner = (F.col("ym") > F.col("ym_lo")) & (F.col("ym") < F.col("ym_hi"))
-    part = j.select("ticker", "as_of",
-                    F.when(inner, F.col("mn")).otherwise(F.array_min(F.transform(kept, lambda d: d["pe"]))).alias("mn"),
-                    F.when(inner, F.col("mx")).otherwise(F.array_max(F.transform(kept, lambda d: d["pe"]))).alias("mx"))
-    return (part.groupBy("ticker", "as_of")
-            .agg(F.min("mn").alias("pe_range_low_5y"), F.max("mx").alias("pe_range_high_5y"))
-            .withColumnRenamed("as_of", "date"))
+    k = (keys.select("ticker", "date").distinct().withColumn("lo", F.add_months("date", -months))
+         .withColumn("first_month", _month_index(F.col("lo"))).withColumn("last_month", _month_index(F.col("date"))))
+    ends = k.select("ticker", F.col("last_month").alias("ym")).distinct()
+    monthly = (pe.select("ticker", "date", "pe", _month_index(F.col("date")).alias("ym")).groupBy("ticker", "ym")
+               .agg(F.min("pe").alias("mn"), F.max("pe").alias("mx"), F.collect_list(F.struct("date", "pe")).alias("days")))
+    inside = Window.partitionBy("ticker").orderBy("ym").rangeBetween(1 - months, -1)
+    by_month = monthly.join(ends, ["ticker", "ym"], "full").select(
+        "ticker", "ym", "days", F.min("mn").over(inside).alias("mn"), F.max("mx").over(inside).alias("mx"))
+    last = by_month.select("ticker", F.col("ym").alias("last_month"), F.col("days").alias("last_days"), "mn", "mx")
+    first = by_month.select("ticker", F.col("ym").alias("first_month"), F.col("days").alias("first_days"))
+    j = k.join(last, ["ticker", "last_month"]).join(first, ["ticker", "first_month"], "left")
+    values = lambda days, kept: F.transform(F.filter(days, kept), lambda d: d["pe"])
+    late, early = values("last_days", lambda d: d["date"] <= F.col("date")), values("first_days", lambda d: d["date"] > F.col("lo"))
+    return j.select("ticker", "date", F.least("mn", F.array_min(late), F.array_min(early)).alias("pe_range_low_5y"),
+                    F.greatest("mx", F.array_max(late), F.array_max(early)).alias("pe_range_high_5y"))

@@ -104,8 +104,8 @@ def range_for_bar_dates(sessions: DataFrame, first_date, last_date) -> SessionRa
     return resolve_range(sessions, str(rows[lo]["next_session"]), str(rows[hi]["next_session"]))
 
 
-def indicator_panel(grid: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """Unrounded indicators at every grid row, on fully adjusted closes.
+def indicator_panel(grid: DataFrame, adjustments: DataFrame, lo_idx: int, hi_idx: int) -> DataFrame:
+    """Unrounded indicators of the report rows of bar sessions lo_idx..hi_idx, on fully adjusted closes.
 
     ``grid`` carries one padding row after each ticker's last report row, so
     the factor still to come after the label session is the next row's
@@ -131,14 +131,15 @@ def indicator_panel(grid: DataFrame, adjustments: DataFrame) -> DataFrame:
         lower.alias("lower"), middle.alias("middle"), upper.alias("upper"),
     )
     p = ind.with_mean_reversion(p, "return_w10", "z")
-    return custom_factor(p.drop("dv"), lambda w: ind.seeded_macd_numpy(w)[:, 1], ["x"], 120, ["macd_seeded_signal"])
+    report = F.col("idx").between(lo_idx, hi_idx) & F.col("in_life") & F.col("next_session").isNotNull()
+    return custom_factor(p.withColumn("reported", report).drop("dv"), lambda w: ind.seeded_macd_numpy(w)[:, 1], ["x"], 120,
+                         ["macd_seeded_signal"], only="reported")
 
 
-def label_values(panel: DataFrame, lo_idx: int, hi_idx: int) -> DataFrame:
-    """Values of bar sessions lo_idx..hi_idx before rounding, labelled and rescaled as of the label."""
+def label_values(panel: DataFrame) -> DataFrame:
+    """The panel's values before rounding, labelled and rescaled as of the label."""
     pf, df = F.col("label_price_factor"), F.col("label_dividend_factor")
-    report = F.col("idx").between(lo_idx, hi_idx) & F.col("in_life") & F.col("next_session").isNotNull()
-    return panel.where(report).select(
+    return panel.select(
         F.col("next_session").alias("session"), "ticker", "z",
         (F.col("adv_5") / df / 1e9).alias("dollar_volume_bn"), (F.col("return_w2") * 100).alias("daily_return_pct"), "rsi",
         (F.col("macd_signal") / pf).alias("macd_signal"), (F.col("macd_seeded_signal") / pf).alias("macd_seeded_signal"),
@@ -196,8 +197,7 @@ def signal_values(bars: DataFrame, sessions: DataFrame, adjustments: DataFrame,
     lives = report_lives(bars, index, rng, warm)
     scan = bars.where(F.col("date").between(F.lit(rng.lo_date).cast("date"), F.lit(rng.hi_date).cast("date")))
     grid = session_grid(scan, sessions, warm, rng.hi_idx, lives=lives, index=index, pad_after=1)
-    panel = indicator_panel(grid, adjustments)
-    return label_values(panel, rng.lo_idx, rng.hi_idx)
+    return label_values(indicator_panel(grid, adjustments, rng.lo_idx, rng.hi_idx))
 
 
 def adjusted_grid(bars: DataFrame, sessions: DataFrame, adjustments: DataFrame, start: str | None = None,

@@ -8,7 +8,7 @@ keyed (ticker, date), so Spark joins them on one hash partitioning.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,12 @@ class ValuationInputs:
             forward_pe_history=history if history is not None else compact_forward_pe(log),
         )
 
+    def for_tickers(self, tickers: DataFrame) -> "ValuationInputs":
+        """The inputs of the given tickers only, so nothing is computed for others."""
+        own = lambda df: df.join(tickers, "ticker", "left_semi")
+        return replace(self, quotes=own(self.quotes), estimates=own(self.estimates), statements=own(self.statements),
+                       bars=own(self.bars), forward_pe_history=own(self.forward_pe_history))
+
 
 def daily_pe_from_tables(bars: DataFrame, statements: DataFrame) -> DataFrame:
     closes = current_bars(bars, columns=("close",)).select("ticker", "date", "close")
