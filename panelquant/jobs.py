@@ -23,10 +23,12 @@ from panelquant.operators.factors import factor_table as _factor_table
 from panelquant.operators import fundamentals as fund
 from panelquant.operators import fx as fxop
 from panelquant.operators import valuation as val
-from panelquant.config import warehouse
+from panelquant.config import checkpoint_root, warehouse
 from panelquant.plans import reviews, runs
 from panelquant.plans import signals as sig
 from panelquant.plans import storage as st
+from panelquant.plans.simulation import build_market
+from panelquant.plans.simulation import strategy_backtest as _strategy_backtest
 from panelquant.plans.report import forward_price_report_from
 from panelquant.plans.snapshot import ValuationInputs, daily_pe_from_tables
 from panelquant.plans.snapshot import valuation_snapshot as build_snapshot
@@ -455,6 +457,7 @@ def valuation_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
     return reviews.signal_backtest(signal_history_view(spark, root).checkpoint(), *_signal_inputs(spark, root))
 
 
@@ -464,3 +467,10 @@ def factor_evaluation(spark: SparkSession, root: str) -> DataFrame:
     values = sig.signal_values(*inputs, sig.resolve_range(inputs[1], None, None)).withColumnRenamed("z", "mean_reversion")
     factors = ["dollar_volume_bn", "daily_return_pct", "rsi", "macd_signal", "macd_seeded_signal", "mean_reversion"]
     return reviews.factor_evaluation(reviews.with_forward_returns(values.select("session", "ticker", *factors), *inputs), factors)
+
+
+def strategy_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The order rules applied session by session to every account's cash and holdings."""
+    checkpoint_root(spark)
+    market = build_market(signal_history_view(spark, root).checkpoint(), _t(spark, root, "daily_bars"), _t(spark, root, "adjustments"))
+    return _strategy_backtest(_t(spark, root, "accounts"), market)
