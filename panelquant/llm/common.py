@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +75,12 @@ def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1 << 17) -> Iterator[pa.Table]:
-    """Tables of ``rows`` rows or more in which no value of the sorted column ``key`` is cut."""
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1 << 17,
+                 crowded: str | None = None) -> Iterator[pa.Table]:
+    """Tables of ``rows`` rows or more in which no value of the sorted column ``key`` is cut.
+
+    Groups for which the boolean column ``crowded`` holds may be cut, so they are never held whole.
+    """
     held: list[pa.RecordBatch] = []
     count = 0
     for batch in batches:
@@ -86,10 +91,22 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1 << 1
         if count < rows:
             continue
         keys = batch.column(key).to_numpy(zero_copy_only=False)
-        cut = int(np.searchsorted(keys, keys[-1], side="left"))
+        free = crowded is not None and batch.column(crowded)[-1].as_py()
+        cut = len(keys) if free else int(np.searchsorted(keys, keys[-1], side="left"))
         if cut:
             yield pa.Table.from_batches([*held[:-1], batch.slice(0, cut)])
             held = [batch.slice(cut)]
             count = batch.num_rows - cut
     if held:
         yield pa.Table.from_batches(held)
+
+
+def shared_block_masks(bits: int) -> list[int]:
+    """Masks of every choice of two blocks out of ``bits`` + 2 that 64 bits are cut into.
+
+    Two numbers that differ in up to ``bits`` bits agree under at least one mask.
+    """
+    edges = np.linspace(0, 64, bits + 3).astype(int).tolist()
+    blocks = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
+    signed = lambda m: m - (1 << 64) if m >> 63 else m
+    return [signed(a | b) for a, b in combinations(blocks, 2)]

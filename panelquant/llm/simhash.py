@@ -11,7 +11,6 @@ their shard through the shuffle, as their total size grows with the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelquant.llm.common import (in_arrow, join_side, materialised, read_text_table, text_batches, text_bytes,
-                                   whole_groups)
+from panelquant.llm.common import (in_arrow, join_side, materialised, read_text_table, shared_block_masks, text_batches,
+                                   text_bytes, whole_groups)
 from panelquant.llm.components import connected_components, merge_links
 
 SEED = 42
@@ -106,14 +105,6 @@ class BKForest:
                 stack.append((np.repeat(query, count), self.children[np.repeat(lo, count) + step]))
 
 
-def _shard_keys(bits: int) -> list[int]:
-    """Masks of every choice of two blocks out of ``bits`` + 2; a pair within ``bits`` agrees on one of them."""
-    edges = np.linspace(0, 64, bits + 3).astype(int).tolist()
-    blocks = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
-    signed = lambda m: m - (1 << 64) if m >> 63 else m
-    return [signed(a | b) for a, b in combinations(blocks, 2)]
-
-
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that connect all distinct ``fingerprint`` values within ``max_bits`` of each other.
 
@@ -135,7 +126,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             pairs = [pa.array(prints[i].view(np.int64)) for i in (linked, label[linked])]
             yield pa.RecordBatch.from_arrays(pairs, ["a", "b"])
 
-    masks = _shard_keys(max_bits)
+    masks = shared_block_masks(max_bits)
     shards = F.explode(F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m)))
                                  for i, m in enumerate(masks)]))
     dealt = (prints.select("fingerprint").distinct().select(shards.alias("shard"), "fingerprint")
