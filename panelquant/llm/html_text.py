@@ -1,6 +1,6 @@
 """Main text of HTML pages, with a wrapper induced from the pages of each host.
 
-The DOM trees of a host's pages are aligned with that of one of them by simple
+The DOM trees of a host's pages are aligned with those of a few of them by simple
 tree matching.  A node whose text stays the same on nearly all pages is part
 of the host's template; nodes whose text varies are slots that hold content.
 Extraction drops template nodes and whatever an element's name, role or class
@@ -25,7 +25,11 @@ from panelquant.llm.urls import url_host
 
 # A node is template if its text is on this share of the host's different pages, of which there must be enough.
 TEMPLATE_SHARE = 0.9
-MIN_PAGES = 10
+MIN_PAGES = 3
+# On fewer pages than this, only pages that share at most half of their texts count, as the others may be versions of one article.
+MANY_PAGES = 10
+# Each hash picks two pages of a host to align the others with, so a text that one of them lacks is still found.
+PICKS = 2
 # Deeper elements share their ancestor's node; their text is kept all the same.
 TREE_DEPTH = 100
 
@@ -62,6 +66,9 @@ class Node:
     def packed(self) -> list:
         return [self.label, self.texts, [c.packed() for c in self.children]]
 
+    def all_texts(self) -> set[int]:
+        return set(self.texts).union(*(c.all_texts() for c in self.children))
+
     @staticmethod
     def unpacked(parts: list) -> Node:
         return Node(parts[0], parts[1], [Node.unpacked(c) for c in parts[2]])
@@ -199,15 +206,22 @@ def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _same_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, text, pages): on how many pages of the batch a text of the host's first tree stands in the aligned node."""
+    """(host, text, pages): on how many pages of the batch a text stands in the node aligned with one of the host's picked trees."""
     for batch in batches:
         counts: dict[tuple[str, int], int] = {}
-        firsts: dict[str, Node] = {}
-        for host, tree, first in zip(*(batch.column(c).to_pylist() for c in ("host", "tree", "first"))):
-            if host not in firsts:
-                firsts[host] = Node.unpacked(json.loads(first))
-            _, pairs = match_trees(firsts[host], Node.unpacked(json.loads(tree)))
-            for text in {t for a, b in _pairs(pairs) for t in set(a.texts).intersection(b.texts)}:
+        picked: dict[str, list[Node]] = {}
+        for host, tree, n, picks in zip(*(batch.column(c).to_pylist() for c in ("host", "tree", "n", "picks"))):
+            if host not in picked:
+                picked[host] = [Node.unpacked(json.loads(x)) for x in picks]
+            page, found = Node.unpacked(json.loads(tree)), set()
+            for pick, packed in zip(picked[host], picks):
+                if n < MANY_PAGES and packed == tree:
+                    continue
+                pairs = list(_pairs(match_trees(pick, page)[1]))
+                same = {t for a, b in pairs for t in set(a.texts).intersection(b.texts)}
+                if n >= MANY_PAGES or 2 * len(same) <= len(page.all_texts()):
+                    found |= same
+            for text in found:
                 counts[host, text] = counts.get((host, text), 0) + 1
         yield pa.RecordBatch.from_pydict({"host": pa.array([k[0] for k in counts], pa.string()),
                                           "text": pa.array([k[1] for k in counts], pa.int64()),
@@ -221,9 +235,10 @@ def induce_templates(pages: DataFrame) -> DataFrame:
     don't turn it into a template.
     """
     trees = materialised(in_arrow(pages.select("host", "html"), _trees, "host string, tree string").distinct())
-    hosts = materialised(trees.groupBy("host").agg(F.count("*").alias("n"), F.min_by("tree", F.xxhash64("tree")).alias("first"))
+    picks = [pick("tree", F.xxhash64(F.lit(i), "tree")) for i in range(PICKS) for pick in (F.min_by, F.max_by)]
+    hosts = materialised(trees.groupBy("host").agg(F.count("*").alias("n"), F.array_distinct(F.array(*picks)).alias("picks"))
                          .where(F.col("n") >= MIN_PAGES))
-    aligned = trees.join(join_side(hosts.select("host", "first")), "host")
+    aligned = trees.join(join_side(hosts), "host")
     same = in_arrow(aligned, _same_texts, "host string, text long, pages long").groupBy("host", "text").agg(
         F.sum("pages").alias("pages"))
     return (same.join(hosts.select("host", "n"), "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("n"))

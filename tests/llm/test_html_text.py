@@ -44,6 +44,18 @@ def test_constant_nodes_of_a_host_are_dropped(spark):
     assert text[200, None] == wanted(1, notice=True) and text[201, "http://a.com/"] == ""
 
 
+def test_constant_texts_that_some_pages_lack_and_small_hosts(spark):
+    page = lambda n, notice: f"<div>Story {n}</div><p>More {n}</p><div><p>End {n}</p></div>" + "<p>All rights reserved</p>" * notice
+    rows = [(h * 100 + i, f"http://h{h}.com/{i}", page(f"{h} {i}", i > 1)) for h in range(40) for i in range(20)]
+    rows += [(9000 + i, f"http://few.com/{i}", page(i, True)) for i in range(3)]
+    versions = "<div>One story</div><p>told again</p><div><p>with another end</p></div><p>{}</p>"
+    rows += [(9100 + i, f"http://versions.com/{i}", versions.format(i)) for i in range(3)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert not any("All rights reserved" in text for text in got.values())
+    assert all(f"Story {h} {i}" in got[h * 100 + i] for h in range(40) for i in range(20))
+    assert all(got[9100 + i] == f"One story\n\ntold again\n\nwith another end\n\n{i}" for i in range(3))
+
+
 def test_tree_match_keeps_order():
     leaf = lambda *labels: Node("body", [], [Node(x) for x in labels])
     size, _ = match_trees(leaf("nav", "div", "p", "footer"), leaf("div", "nav", "p", "p", "footer"))
