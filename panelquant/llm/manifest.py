@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import sha256
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelquant.config import ship_library
-from panelquant.llm.common import materialised
+from panelquant.llm.common import in_arrow, join_side, materialised
 
 FANOUT = 3
 # Levels that one builder completes at once: stretches of 3^8 = 6,561 leaves.
@@ -29,7 +30,6 @@ LEVELS = 8
 DIGEST = 32
 
 STRETCH = "tree long, stretch long, size long, log binary, root string"
-PATHS = "tree long, at long, size long, path binary"
 
 
 def digest(parts: Sequence[str]) -> str:
@@ -138,77 +138,151 @@ def numbered(rows: DataFrame, tree: str, order: Sequence[str]) -> DataFrame:
     return joined.select(*rows.columns, (place + F.col("_shift")).alias("at"), "size")
 
 
-def _in_stretches(size: int) -> tuple[int, int]:
-    """Levels that a builder completes in a tree of ``size`` leaves, and the leaves of a stretch."""
-    return (LEVELS if size > FANOUT ** LEVELS else height(size)), FANOUT ** LEVELS
-
-
-def _build(tree: pa.Table) -> pa.Table:
+def _build(leaves: pa.Table, levels: int) -> pa.Table:
     """The log of one stretch of leaves (tree, stretch, at, size, digest)."""
-    tree = tree.sort_by("at")
-    size = tree.column("size")[0].as_py()
-    log = build_log(tree.column("digest").to_pylist(), _in_stretches(size)[0])
-    return pa.table({"tree": tree.column("tree")[:1], "stretch": tree.column("stretch")[:1], "size": tree.column("size")[:1],
+    log = build_log(leaves.sort_by("at").column("digest").to_pylist(), min(levels, height(leaves.column("size")[0].as_py())))
+    return pa.table({**{c: leaves.column(c)[:1] for c in ("tree", "stretch", "size")},
                      "log": [bytes.fromhex("".join(log))], "root": [log[-1]]})
 
 
-def _stretched(leaves: DataFrame) -> DataFrame:
-    return leaves.withColumn("stretch", F.floor(F.col("at") / FANOUT ** LEVELS))
-
-
 @dataclass
 class Forest:
-    """Trees over numbered leaves: the stretches of each round's log, and (tree, root)."""
+    """Trees over numbered leaves: each round's stretches of their logs (STRETCH), and (tree, root).
+
+    A stretch has FANOUT^``levels`` leaves, the last one of a tree fewer.
+    """
+    levels: int
     rounds: list[DataFrame]
     roots: DataFrame
 
 
-def build_trees(leaves: DataFrame) -> Forest:
-    """The trees over ``leaves`` (tree, at, size, digest); each round is FANOUT^LEVELS times smaller than the last."""
+def build_trees(leaves: DataFrame, levels: int) -> Forest:
+    """The trees over ``leaves`` (tree, at, size, digest); a round has up to FANOUT^levels times fewer leaves than the last."""
     ship_library(leaves.sparkSession)
-    rounds, roots = [], []
-    while True:
-        parts = _stretched(leaves.select("tree", "at", "size", "digest")).groupBy("tree", "stretch").applyInArrow(_build, STRETCH)
-        rounds.append(materialised(parts))
-        whole = F.col("size") <= FANOUT ** LEVELS
-        roots.append(rounds[-1].where(whole).select("tree", "root"))
-        rest = rounds[-1].where(~whole)
-        if rest.isEmpty():
-            break
-        leaves = rest.select("tree", F.col("stretch").alias("at"), F.ceil(F.col("size") / FANOUT ** LEVELS).alias("size"),
-                             F.col("root").alias("digest"))
-    every = roots[0]
-    for more in roots[1:]:
-        every = every.unionAll(more)
-    return Forest(rounds, every)
-
-
-def _paths(above: str | None, log: bytes, size: int, stretch: int) -> list[str]:
-    """The paths of a stretch's leaves."""
-    levels, most = _in_stretches(size)
-    leaves = min(most, size - stretch * most)
-    text = log.hex()
-    return sibling_paths([text[i:i + 2 * DIGEST] for i in range(0, len(text), 2 * DIGEST)], leaves, levels, above or "")
-
-
-def _upper_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(tree, at, above) for the leaves of stretches (tree, stretch, size, log, above) of an upper round."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            found = _paths(row["above"], row["log"], row["size"], row["stretch"])
-            start = row["stretch"] * FANOUT ** LEVELS
-            yield pa.RecordBatch.from_pydict({"tree": pa.array([row["tree"]] * len(found), pa.int64()),
-                                              "at": pa.array(range(start, start + len(found)), pa.int64()), "above": found})
-
-
-def lowest_stretches(forest: Forest, above: DataFrame) -> DataFrame:
-    """The first round's stretches with ``above``, the path from their roots on; ``above`` has that of each tree's root."""
-    spark, stretches = above.sparkSession, None
-    for level in range(len(forest.rounds) - 1, -1, -1):
-        parts = forest.rounds[level].select("tree", "stretch", "size", "log")
-        ends = parts.where(F.col("size") <= FANOUT ** LEVELS).join(above, "tree")
-        if stretches is not None:
-            inner = stretches.mapInArrow(_upper_paths, "tree long, at long, above string").withColumnRenamed("at", "stretch")
-            ends = ends.unionByName(parts.where(F.col("size") > FANOUT ** LEVELS).join(inner, ["tree", "stretch"]))
-        stretches = ends
-    return stretches
+    most, rounds, roots, more = FANOUT ** levels, [], [], True
+    while more:
+        parts = leaves.select("tree", F.floor(F.col("at") / most).alias("stretch"), "at", "size", "digest")
+        stretches = materialised(parts.groupBy("tree", "stretch").applyInArrow(lambda part: _build(part, levels), STRETCH))
+        rounds.append(stretches)
+        roots.append(stretches.where(F.col("size") <= most).select("tree", "root"))
+        leaves = stretches.where(F.col("size") > most).select(
+            "tree", F.col("stretch").alias("at"), F.ceil(F.col("size") / most).alias("size"), F.col("root").alias("digest"))
+        more = not leaves.isEmpty()
+    return Forest(levels, rounds, reduce(DataFrame.unionAll, roots))
+
+
+def stretch_paths(stretch: dict, levels: int) -> tuple[int, list[str]]:
+    """The number of a stretch's first leaf, and the paths of its leaves (STRETCH with ``above``)."""
+    first = stretch["stretch"] * FANOUT ** levels
+    text = stretch["log"].hex()
+    log = [text[i:i + 2 * DIGEST] for i in range(0, len(text), 2 * DIGEST)]
+    leaves = min(FANOUT ** levels, stretch["size"] - first)
+    return first, sibling_paths(log, leaves, min(levels, height(stretch["size"])), stretch["above"])
+
+
+def leaf_paths(stretches: DataFrame, levels: int) -> DataFrame:
+    """(tree, at, above) for every leaf of the stretches."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                stretch = batch.slice(i, 1).to_pylist()[0]
+                first, paths = stretch_paths(stretch, levels)
+                yield pa.RecordBatch.from_pydict({"tree": pa.array([stretch["tree"]] * len(paths), pa.int64()),
+                                                  "at": pa.array(range(first, first + len(paths)), pa.int64()), "above": paths})
+
+    return in_arrow(stretches, run, "tree long, at long, above string")
+
+
+def with_paths_above(forest: Forest, above: DataFrame) -> DataFrame:
+    """The first round's stretches with ``above``, the path onwards from their root.
+
+    ``above`` (tree, above) has that of each tree's root.  It is handed down from the last round to the first.
+    """
+    found = None
+    in_parts = F.col("size") > FANOUT ** forest.levels
+    for stretches in reversed(forest.rounds):
+        ends = stretches.where(~in_parts).join(above, "tree")
+        if found is not None:
+            inner = leaf_paths(found, forest.levels).withColumnRenamed("at", "stretch")
+            ends = ends.unionByName(stretches.where(in_parts).join(inner, ["tree", "stretch"]))
+        found = ends
+    return found
+
+
+@dataclass
+class Manifest:
+    """``leaves`` (id, nth, tree, at, size, digest), the trees of all groups, and the tree over their roots.
+
+    ``nth`` numbers documents with the same id; ``tree`` is the group's place among the sorted groups.
+    """
+    leaves: DataFrame
+    groups: Forest
+    top: Forest
+
+
+def _identified(docs: DataFrame, columns: Sequence[str], id_col: str, group_col: str) -> DataFrame:
+    """(id, nth, group, digest) of every document."""
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(group_col).cast("string").alias("group"),
+                       leaf_digest(columns).alias("digest"))
+    return rows.withColumn("nth", F.row_number().over(Window.partitionBy("id").orderBy("group", "digest")))
+
+
+def build_manifest(docs: DataFrame, columns: Sequence[str], id_col: str = "doc_id", group_col: str = "source",
+                   levels: int = LEVELS) -> Manifest:
+    """The manifest of ``docs``: a leaf per row, the digest of ``columns``.
+
+    Leaves are ordered by id within their group, groups by name, nulls first;
+    documents with the same id by their digest.  ``levels`` steers how many
+    leaves a builder gets, not the result.
+    """
+    rows = materialised(_identified(docs, columns, id_col, group_col))
+    names = numbered(rows.select("group").distinct().withColumn("all", F.lit(0)), "all", ["group"])
+    names = materialised(names.select(F.col("group").alias("name"), F.col("at").alias("tree"), F.col("size").alias("trees")))
+    placed = rows.join(join_side(names), F.col("group").eqNullSafe(F.col("name"))).select("id", "nth", "tree", "digest")
+    leaves = materialised(numbered(materialised(placed), "tree", ["id", "digest"]))
+    groups = build_trees(leaves, levels)
+    roots = groups.roots.join(names, "tree").select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("at"),
+                                                    F.col("trees").alias("size"), F.col("root").alias("digest"))
+    return Manifest(leaves, groups, build_trees(roots, levels))
+
+
+CHECKED = "doc_id long, leaf string, subroot string, root string, siblings string, folded_root string, verified boolean"
+
+
+def verify_documents(manifest: Manifest, received: DataFrame, columns: Sequence[str], id_col: str = "doc_id",
+                     group_col: str = "source") -> DataFrame:
+    """Checks a copy of the documents: CHECKED rows, one for each document of the manifest.
+
+    ``leaf``, ``subroot`` (of its group), ``root`` and ``siblings`` (the proof:
+    digests from the leaf's level up, left to right) are the manifest's.
+    ``folded_root`` is what the received document gives with these siblings,
+    and ``verified`` whether that is the root; null and false for a document
+    that wasn't received.  Received documents with the same id are taken in the
+    order of group and digest; those that the manifest lacks give no row.
+    An empty manifest gives no rows.
+    """
+    if manifest.top.roots.isEmpty():
+        return received.sparkSession.createDataFrame([], CHECKED)
+    root = manifest.top.roots.first()["root"]
+    top = with_paths_above(manifest.top, manifest.top.roots.select("tree", F.lit("").alias("above")))
+    levels = manifest.groups.levels
+    trees = materialised(leaf_paths(top, levels)).select(F.col("at").alias("tree"), "above")
+    count = trees.count()
+    stretches = with_paths_above(manifest.groups, trees).join(manifest.groups.roots.withColumnRenamed("root", "subroot"), "tree")
+
+    def check(leaves: pa.Table, stretch: pa.Table) -> pa.Table:
+        stretch = stretch.to_pylist()[0]
+        first, paths = stretch_paths(stretch, levels)
+        siblings = [paths[at - first] for at in leaves.column("at").to_pylist()]
+        folded = [new and fold(new, path, [(at, stretch["size"]), (stretch["tree"], count)])
+                  for new, path, at in zip(leaves.column("received").to_pylist(), siblings, leaves.column("at").to_pylist())]
+        same = lambda value: pa.array([value] * len(siblings), pa.string())
+        return pa.table({"doc_id": leaves.column("id"), "leaf": leaves.column("digest"), "subroot": same(stretch["subroot"]),
+                         "root": same(root), "siblings": siblings, "folded_root": pa.array(folded, pa.string()),
+                         "verified": [x == root for x in folded]})
+
+    new = _identified(received, columns, id_col, group_col).select(F.col("id").alias("new_id"), F.col("nth").alias("new_nth"),
+                                                                   F.col("digest").alias("received"))
+    both = manifest.leaves.join(new, F.col("id").eqNullSafe(F.col("new_id")) & (F.col("nth") == F.col("new_nth")), "left")
+    leaves = both.select("id", "tree", F.floor(F.col("at") / FANOUT ** levels).alias("stretch"), "at", "digest", "received")
+    return leaves.groupBy("tree", "stretch").cogroup(stretches.groupBy("tree", "stretch")).applyInArrow(check, CHECKED)
