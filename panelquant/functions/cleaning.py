@@ -19,6 +19,9 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # match the Unicode White_Space property.
 EDGE_SPACE = r"(?U)^\s+|\s+$"
 
+# The last year of which every day is a date in Spark.
+LAST_YEAR = 5_881_579
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -67,13 +70,13 @@ def period_label(c: Column | str) -> Column:
 
 
 def month_end(label: Column | str) -> Column:
-    """'YYYY-MM' (integers joined by one dash) to the month's last day, else NULL."""
+    """'YYYY-MM' (integers joined by one dash) to the month's last day; NULL for any other text."""
     t = _col(label)
     ok = t.rlike(r"^[0-9]+-[0-9]+$")
     parts = F.split(t, "-")
     year = F.get(parts, 0).try_cast("int")
     month = F.get(parts, 1).try_cast("int")
-    valid = ok & (year >= 1) & (month >= 1) & (month <= 12)
+    valid = ok & year.between(1, LAST_YEAR) & (month >= 1) & (month <= 12)
     return F.when(valid, F.last_day(F.make_date(year, month, F.lit(1))))
 
 

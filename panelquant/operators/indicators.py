@@ -47,7 +47,7 @@ def rsi(close: Column, window_length: int = 14) -> Column:
     up = F.sum(F.greatest(ch, F.lit(0.0))).over(w)
     down = F.sum(F.greatest(-ch, F.lit(0.0))).over(w)
     n = F.count(ch).over(w)
-    return F.when((n > 0) & ((up + down) > 0), 100 * up / (up + down))
+    return F.when((n > 0) & ((up + down) > 0), 100 * (up / (up + down)))
 
 
 def bollinger(close: Column, window_length: int = 14, k: float = 1.8) -> tuple[Column, Column, Column]:
@@ -97,41 +97,39 @@ def macd_signal(close: Column, fast: int = 12, slow: int = 26, signal: int = 9)
     return total
 
 
-def _running(c: Column) -> Column:
-    return F.sum(c).over(by_ticker().rowsBetween(Window.unboundedPreceding, 0))
-
-
 def with_mean_reversion(df: DataFrame, ret: str, out: str, window_length: int = 120) -> DataFrame:
     """Add ``out``: z-score of ``ret`` among its last window_length values (sample deviation).
 
-    The window count, sum and sum of squares are differences of running sums
-    (``sum`` over an unbounded-preceding frame minus its value
-    window_length rows back), so each row costs O(1) instead of re-reading
-    the window.  They carry rounding errors of up to some 1e-7 of the window's
-    root mean square, so a deviation below 1e-6 of it counts as zero: the
-    window is constant.
+    The series is cut into blocks of window_length sessions.  A window is the
+    end of one block and the start of the next, so its count, mean and squared
+    deviation come from merging two running ones: backwards through the first
+    block and forwards through the second.  Each row costs O(1), and values
+    outside the window leave no rounding errors in it.  A deviation of up to
+    1e-12 of (1 + the window's root mean square) is zero: the window is constant.
     """
     r = F.col(ret)
-    step1 = df.select(
-        "*",
-        _running(F.when(r.isNotNull(), F.lit(1)).otherwise(F.lit(0))).alias("_cn"),
-        _running(F.coalesce(r, F.lit(0.0))).alias("_c1"),
-        _running(F.coalesce(r * r, F.lit(0.0))).alias("_c2"),
-    )
-    back = lambda c: F.coalesce(F.lag(F.col(c), window_length).over(by_ticker()), F.lit(0))
-    step2 = step1.select(
-        "*",
-        (F.col("_cn") - back("_cn")).alias("_n"),
-        (F.col("_c1") - back("_c1")).alias("_s1"),
-        (F.col("_c2") - back("_c2")).alias("_s2"),
-    )
-    n, s1, s2 = F.col("_n"), F.col("_s1"), F.col("_s2")
-    mean = s1 / n
-    var = F.greatest((s2 - s1 * mean) / (n - 1), F.lit(0.0))
-    sd = F.sqrt(var)
-    rms = F.sqrt(F.greatest(s2, F.lit(0.0)) / n)
-    z = F.when(r.isNotNull() & (n >= 2) & (sd > rms * 1e-6), (r - mean) / sd)
-    return step2.withColumn(out, z).drop("_cn", "_c1", "_c2", "_n", "_s1", "_s2")
+
+    def moments(*order: Column) -> Column:
+        run = Window.partitionBy("ticker", "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        n = F.count(r).over(run)
+        return F.struct("_block", n.alias("n"), F.coalesce(F.avg(r).over(run), F.lit(0.0)).alias("mean"),
+                        F.coalesce(F.var_pop(r).over(run) * n, F.lit(0.0)).alias("squares"))
+
+    blocks = df.withColumn("_block", F.floor(F.col("idx") / window_length))
+    runs = blocks.withColumn("_back", moments(F.desc("idx"))).withColumn("_on", moments(F.asc("idx")))
+    # The window's first row, or the ticker's first one if that is later.
+    start = F.coalesce(F.lag("_back", window_length - 1).over(by_ticker()),
+                       F.first("_back").over(by_ticker().rowsBetween(Window.unboundedPreceding, 0)))
+    both = runs.withColumn("_back", start)
+    earlier = F.col("_back._block") < F.col("_block")
+    part = lambda name: F.when(earlier, F.col(f"_back.{name}")).otherwise(F.lit(0))
+    n1, n2, apart = part("n"), F.col("_on.n"), part("mean") - F.col("_on.mean")
+    n = n1 + n2
+    mean = F.col("_on.mean") + apart * n1 / n
+    squares = part("squares") + F.col("_on.squares") + apart * apart * n1 * n2 / n
+    sd, rms = F.sqrt(squares / (n - 1)), F.sqrt(squares / n + mean * mean)
+    z = F.when(r.isNotNull() & (n >= 2), F.when(sd > 1e-12 * (1 + rms), (r - mean) / sd))
+    return both.withColumn(out, z).drop("_block", "_back", "_on")
 
 
 def seeded_macd_numpy(windows: np.ndarray, fast: int = 12, slow: int = 26, signal: int = 9) -> np.ndarray:

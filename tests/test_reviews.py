@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from panelquant import jobs
 from panelquant.functions.cleaning import month_end
-from panelquant.operators import indicators as ind
 from panelquant.plans import reviews
 from panelquant.plans import signals as sig
 from panelquant.schemas import INPUT_SCHEMAS, SNAPSHOT_SCHEMA, VALUATION_COLUMNS
@@ -101,15 +100,7 @@ def test_factor_prices_are_continuous_over_a_split(spark):
     assert sig.adjusted_grid(feed, sessions(spark), split, "2030-01-01").count() == 0
 
 
-def test_constant_returns_have_no_score(spark):
-    closes = [(1, i, 100 * 1.01 ** i) for i in range(220)] + [(2, i, 100.0 + i % 7) for i in range(220)]
-    grid = spark.createDataFrame(closes, "ticker long, idx long, close double").withColumn("session", F.col("idx"))
-    grid = grid.select("*", ind.returns(F.col("close"), 10).alias("r"))
-    got = {r["ticker"]: r["n"] for r in ind.with_mean_reversion(grid, "r", "z").groupBy("ticker").agg(F.count("z").alias("n")).collect()}
-    assert got[1] == 0 and got[2] > 200
-
-
 def test_month_labels_of_any_year(spark):
-    row = spark.createDataFrame([("10000-02", "0-01", "2024-13")], "a string, b string, c string").select(
-        *[month_end(c).cast("string").alias(c) for c in "abc"]).first()
-    assert row["a"].lstrip("+") == "10000-02-29" and row["b"] is None and row["c"] is None
+    row = spark.createDataFrame([("10000-02", "0-01", "2024-13", "2000000000-01")], "a string, b string, c string, d string").select(
+        *[month_end(c).cast("string").alias(c) for c in "abcd"]).first()
+    assert row["a"].lstrip("+") == "10000-02-29" and row["b"] is None and row["c"] is None and row["d"] is None

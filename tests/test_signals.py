@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelquant import jobs
 from panelquant.operators import indicators as ind
@@ -100,3 +102,41 @@ def test_report_lives_looks_back_only_when_needed(spark):
     assert lives["X"] == (150 - 128, 200)
     assert lives["Z"] == (100, 180)
     assert lives["Y"] == (160, 200)
+
+
+def test_mean_reversion_of_constant_and_nearly_constant_returns(spark):
+    """Scores against exact arithmetic, also after jumps that dwarf the later returns."""
+    rng = np.random.default_rng(5)
+    noise = lambda size: rng.choice([-1.0, 1.0], 420) * size
+    series = {
+        "constant": np.full(420, 0.01),
+        "jump": np.r_[np.full(150, 10.0), np.full(270, 0.1)],
+        "faint": 0.01 + noise(1e-9),
+        "fainter": 0.01 + noise(1e-13),
+        "gaps": np.where(rng.random(420) < 0.3, np.nan, rng.normal(size=420)),
+        "late": np.r_[np.full(130, 1e6), rng.normal(size=290) * 1e-3],
+    }
+    first = {"constant": 0, "jump": 7, "faint": 130, "fainter": 3, "gaps": 200, "late": 119}
+    rows = [(t, first[t] + i, None if np.isnan(x) else float(x)) for t, xs in series.items() for i, x in enumerate(xs)]
+    grid = spark.createDataFrame(rows, "ticker string, idx long, r double")
+    got = {(r["ticker"], r["idx"]): r["z"] for r in ind.with_mean_reversion(grid, "r", "z").collect()}
+    for t, xs in series.items():
+        for i, x in enumerate(xs):
+            w = [Fraction(float(v)) for v in xs[max(0, i - 119):i + 1] if not np.isnan(v)]
+            z = got[t, first[t] + i]
+            if np.isnan(x) or len(w) < 2:
+                assert z is None
+                continue
+            mean = sum(w) / len(w)
+            sd = math.sqrt(sum((v - mean) ** 2 for v in w) / (len(w) - 1))
+            if sd <= 1e-12 * (1 + math.sqrt(sum(v * v for v in w) / len(w))):
+                assert z is None, (t, i, z)
+            else:
+                assert z == pytest.approx(float(Fraction(float(x)) - mean) / sd, rel=1e-5, abs=1e-6), (t, i)
+
+
+def test_rsi_never_exceeds_its_bounds(spark):
+    rng = np.random.default_rng(6)
+    rows = [(t, i, float(x)) for t in range(40) for i, x in enumerate(np.cumsum(rng.random(60)) * rng.random())]
+    out = spark.createDataFrame(rows, "ticker long, idx long, x double").select(ind.rsi(F.col("x")).alias("rsi"))
+    assert out.where("rsi < 0 or rsi > 100").count() == 0
