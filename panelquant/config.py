@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 # Bumped whenever the on-disk layout of the job tables changes, so that a new
 # layout never resumes from tables written by an older one.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 
 # Smallest shuffle partition adaptive execution may merge into.  The per-ticker
 # pandas stages (seeded MACD, user factors) cost CPU per row, not per byte, so

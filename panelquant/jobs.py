@@ -24,9 +24,10 @@ from panelquant.operators import fundamentals as fund
 from panelquant.operators import fx as fxop
 from panelquant.operators import valuation as val
 from panelquant.config import checkpoint_root, warehouse
-from panelquant.plans import reviews, runs
+from panelquant.plans import loads, reviews, runs
 from panelquant.plans import signals as sig
 from panelquant.plans import storage as st
+from panelquant.plans.store import Store
 from panelquant.plans.simulation import build_market
 from panelquant.plans.simulation import strategy_backtest as _strategy_backtest
 from panelquant.plans.report import forward_price_report_from
@@ -383,6 +384,11 @@ def buy_orders(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE)
 
 # ---------------------------------------------------------------- jobs that keep tables
 
+def shared_store(spark: SparkSession, root: str) -> Store:
+    """The tables that jobs over ``root`` hand to each other."""
+    return Store(spark, warehouse(spark, root, "store"))
+
+
 def ingest_bars(spark: SparkSession, root: str) -> DataFrame:
     return runs.ingest_bars(spark, root, warehouse(spark, root, "ingest_bars"))
 
@@ -412,19 +418,19 @@ def valuation_run(spark: SparkSession, root: str, as_of: str = DEFAULT_PRICE_DAT
 
 
 def store_signals(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
-    return runs.store_signals(spark, root, warehouse(spark, root, "store_signals"), as_of)
+    return runs.store_signals(shared_store(spark, root), root, as_of)
 
 
 def order_plan(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
-    return runs.order_plan(spark, root, warehouse(spark, root, "order_plan"), as_of)
+    return runs.order_plan(spark, root, warehouse(spark, root, "orders"), as_of, shared_store(spark, root))
 
 
 def replace_orders(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
-    return runs.replace_orders(spark, root, warehouse(spark, root, "replace_orders"), as_of)
+    return runs.replace_orders(spark, root, warehouse(spark, root, "orders"), as_of, shared_store(spark, root))
 
 
 def trading_run(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
-    return runs.trading_run(spark, root, warehouse(spark, root, "trading_run"), as_of)
+    return runs.trading_run(spark, root, warehouse(spark, root, "orders"), as_of, shared_store(spark, root))
 
 
 def signal_history(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -432,7 +438,12 @@ def signal_history(spark: SparkSession, root: str, start: str | None = None, end
 
 
 def build_store(spark: SparkSession, root: str) -> DataFrame:
-    return runs.build_store(spark, root, warehouse(spark, root, "build_store"))
+    return loads.build_store(shared_store(spark, root), root)
+
+
+def daily_load(spark: SparkSession, root: str, cuts: tuple[str, ...] = loads.CUTS) -> DataFrame:
+    """The whole history in several loads, in a store of its own."""
+    return loads.daily_load(Store(spark, warehouse(spark, root, "daily_load")), root, cuts)
 
 
 # ---------------------------------------------------------------- reviews

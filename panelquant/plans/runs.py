@@ -21,8 +21,10 @@ from panelquant.operators.valuation import compact_forward_pe as compact_log
 from panelquant.operators.valuation import complete_valuations, latest_close, latest_valuation
 from panelquant.plans import signals as sig
 from panelquant.plans import storage as st
+from panelquant.plans.loads import stored_session
 from panelquant.plans.report import forward_price_report_from
 from panelquant.plans.snapshot import ValuationInputs, valuation_snapshot
+from panelquant.plans.store import Store
 from panelquant.schemas import (
     BAR_TABLE_COLUMNS,
     BAR_TABLE_SCHEMA,
@@ -73,27 +75,27 @@ def read_bar_table(spark: SparkSession, wh: str, name: str) -> DataFrame:
 LOG_COLUMNS = ["ticker", "date", "forward_pe", "batch_id"]
 
 
-def _log_table(spark: SparkSession, root: str, wh: str) -> str:
-    """The job's copy of the history log, created from the landed log on first use."""
-    path = f"{wh}/forward_pe_log"
-    if st.read_if_exists(spark, path) is None:
-        landed = read_table(spark, root, "forward_pe_log")
-        st.with_month(landed).write.mode("overwrite").partitionBy("month").parquet(path)
-    return path
-
-
 def append_history(spark: SparkSession, root: str, wh: str, parsed: DataFrame | None = None) -> DataFrame:
-    """Append parsed page rows of batches not yet in the log; return the whole log read back."""
-    path = _log_table(spark, root, wh)
+    """Append the rows of pages that the log lacks; return the whole log read back.
+
+    The log is the landed one, read anew each time, and the rows appended here,
+    partitioned by month.  Batches that the landed log has are not appended,
+    and a batch that lands there later is taken from there.
+    """
+    path = f"{wh}/appended_forward_pe"
+    landed = read_table(spark, root, "forward_pe_log").select(*LOG_COLUMNS)
     if parsed is None:
         parsed = pg.parsed_pages(read_table(spark, root, "ratio_pages"))
-    rows = pg.extract_ratio_table(parsed).select(*LOG_COLUMNS)
-    present = spark.read.parquet(path).select("batch_id").distinct()
-    new = rows.join(present, "batch_id", "left_anti").select(*LOG_COLUMNS)
+    batches = landed.select("batch_id").distinct()
+    new = pg.extract_ratio_table(parsed).select(*LOG_COLUMNS, "page_id").join(batches, "batch_id", "left_anti")
+    schema = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("page_id", T.LongType())])
+    old = st.read_if_exists(spark, path, schema)
+    if old is not None:
+        new = new.join(old.select("page_id").distinct(), "page_id", "left_anti")
     # Materialise the new rows before writing into the table they were checked against.
-    new = new.checkpoint()
-    st.append_rows(st.with_month(new), path, "month")
-    return spark.read.parquet(path).select(*LOG_COLUMNS)
+    st.append_rows(st.with_month(new.select(*schema.names).checkpoint()), path, "month")
+    appended = st.read_if_exists(spark, path, schema)
+    return landed if appended is None else landed.unionByName(appended.join(batches, "batch_id", "left_anti").select(*LOG_COLUMNS))
 
 
 def compact_history(spark: SparkSession, history: DataFrame, wh: str) -> DataFrame:
@@ -229,23 +231,9 @@ def valuation_run(spark: SparkSession, root: str, wh: str, as_of: str = "2024-12
 
 # ---------------------------------------------------------------- signals and orders
 
-STORED_SIGNAL_COLUMNS = [
-    "session", "ticker", "rank", "dollar_volume_bn", "daily_return_pct", "rsi", "macd_signal",
-    "macd_seeded_signal", "close", "bollinger_lower", "bollinger_middle", "bollinger_upper", "shorts",
-]
-
-
-def store_signals(spark: SparkSession, root: str, wh: str, as_of: str) -> DataFrame:
+def store_signals(store: Store, root: str, as_of: str) -> DataFrame:
     """Write the day's signals under their session (replacing only it); return that session read back."""
-    bars, sessions = read_table(spark, root, "daily_bars"), read_table(spark, root, "sessions")
-    rng = sig.range_for_as_of(sessions, as_of)
-    rows = sig.signal_rows(bars, sessions, read_table(spark, root, "adjustments"), rng)
-    path = f"{wh}/signals"
-    st.replace_partitions(sig.flatten_bollinger(rows), path, "session", ["rank"])
-    if rng is None:
-        return sig.flatten_bollinger(rows)
-    label = F.lit(rng.hi_label).cast("date")
-    return spark.read.parquet(path).where(F.col("session") == label).select(*STORED_SIGNAL_COLUMNS)
+    return sig.flatten_bollinger(stored_session(store, root, as_of, again=True).drop("z"))
 
 
 def _plan_from_signals(spark: SparkSession, root: str, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -256,25 +244,26 @@ def _plan_from_signals(spark: SparkSession, root: str, stored: DataFrame) -> tup
     return plan, sell_rej.unionByName(buy_rej)
 
 
-def order_plan(spark: SparkSession, root: str, wh: str, as_of: str) -> DataFrame:
-    """The session's plan from the stored signals; rejects written with a reason."""
-    stored = store_signals(spark, root, wh, as_of)
+def order_plan(spark: SparkSession, root: str, wh: str, as_of: str, store: Store) -> DataFrame:
+    """The session's plan from the signals in the store; rejects written with a reason."""
+    stored = sig.flatten_bollinger(stored_session(store, root, as_of).drop("z"))
     plan, rejects = _plan_from_signals(spark, root, stored)
     st.replace_table(rejects, f"{wh}/order_rejects")
     return plan
 
 
-def replace_orders(spark: SparkSession, root: str, wh: str, as_of: str) -> DataFrame:
+def replace_orders(spark: SparkSession, root: str, wh: str, as_of: str, store: Store) -> DataFrame:
     """Supersede the whole current-orders table with the plan (empty included); return it read back."""
-    plan = order_plan(spark, root, wh, as_of)
+    plan = order_plan(spark, root, wh, as_of, store)
     path = f"{wh}/current_orders"
     st.replace_table(plan, path)
     return spark.read.schema(_orders_schema()).parquet(path).select(*ORDER_COLUMNS)
 
 
-def trading_run(spark: SparkSession, root: str, wh: str, as_of: str) -> DataFrame:
+def trading_run(spark: SparkSession, root: str, wh: str, as_of: str, store: Store) -> DataFrame:
     """Store the session's signals, then replace open orders with the new plan."""
-    return replace_orders(spark, root, wh, as_of)
+    stored_session(store, root, as_of, again=True)
+    return replace_orders(spark, root, wh, as_of, store)
 
 
 def _orders_schema() -> T.StructType:
@@ -302,36 +291,3 @@ def signal_history(spark: SparkSession, root: str, wh: str, start: str | None =
         out = out.where(F.col("session") <= F.lit(end).cast("date"))
     return out.select("session", "ticker", "rank", "dollar_volume_bn", "daily_return_pct", "rsi", "macd_signal",
                       "macd_seeded_signal", "close", "bollinger", "shorts")
-
-
-# ---------------------------------------------------------------- the whole store
-
-
-STORE_DATES = {"bars": "date", "quarantined_bars": "date", "forward_pe_history": "date", "snapshots": "date", "signals": "session"}
-
-
-def build_store(spark: SparkSession, root: str, wh: str) -> DataFrame:
-    """Create all five stored tables, load the whole history into them, and return their sizes read back.
-
-    The empty tables are a first version of the store, so every table can be
-    read before its first row; the loaded ones replace them all at once.  A
-    stopped load leaves the earlier version in place and is simply run again.
-    """
-    bars, sessions = read_table(spark, root, "daily_bars"), read_table(spark, root, "sessions")
-    adjustments = read_table(spark, root, "adjustments")
-    signals = lambda rng: sig.signal_rows(bars, sessions, adjustments, rng)
-    schemas = {"bars": BAR_TABLE_SCHEMA, "quarantined_bars": QUARANTINE_SCHEMA, "forward_pe_history": HISTORY_SCHEMA,
-               "snapshots": SNAPSHOT_SCHEMA, "signals": signals(None).schema}
-    base = f"{wh}/store"
-    if st.current_version(spark, base) is None:
-        st.write_version({name: spark.createDataFrame([], schema) for name, schema in schemas.items()}, base)
-    good = ingest_bars(spark, root, wh)
-    history = ingest_forward_pe(spark, root, wh)
-    st.write_version({
-        "bars": good, "quarantined_bars": read_bar_table(spark, wh, "quarantine"), "forward_pe_history": history,
-        "snapshots": valuation_snapshot(ValuationInputs.from_tables(spark, root, history=history)),
-        "signals": signals(sig.resolve_range(sessions, None, None))}, base)
-    sizes = [st.read_version(spark, base, name, schemas[name]).agg(
-        F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
-        for name, day in STORE_DATES.items()]
-    return reduce(DataFrame.unionByName, sizes)

@@ -146,8 +146,8 @@ def label_values(panel: DataFrame) -> DataFrame:
         (F.col("x") / pf).alias("close"), *[(F.col(c) / pf).alias(c) for c in ("lower", "middle", "upper")])
 
 
-def label_rows(values: DataFrame) -> DataFrame:
-    """Report rows from ``label_values``: rounded and ranked."""
+def label_rows(values: DataFrame, keep_score: bool = False) -> DataFrame:
+    """Report rows from ``label_values``: rounded and ranked, with the score ``z`` behind ``shorts`` if asked."""
     rows = values.select("session", "ticker", "z", *[round2(c).alias(c) for c in ROUNDED],
                          F.struct(*[round2(c).alias(c) for c in ("lower", "middle", "upper")]).alias("bollinger"))
     by_session = Window.partitionBy("session")
@@ -155,7 +155,7 @@ def label_rows(values: DataFrame) -> DataFrame:
     short_rank = F.row_number().over(by_session.orderBy(score_order("z"), F.col("ticker")))
     return rows.select(
         "session", "ticker", rank.cast("int").alias("rank"), *ROUNDED[:5], "close", "bollinger",
-        (F.col("z").isNotNull() & (short_rank <= 2)).alias("shorts"),
+        (F.col("z").isNotNull() & (short_rank <= 2)).alias("shorts"), *(["z"] if keep_score else []),
     )
 
 

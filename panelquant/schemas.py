@@ -78,3 +78,14 @@ QUARANTINE_SCHEMA = T.StructType([*BAR_TABLE_SCHEMA.fields, T.StructField("reaso
 HISTORY_SCHEMA = INPUT_SCHEMAS["forward_pe_log"]
 SNAPSHOT_SCHEMA = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("date", T.DateType()),
                                 *(T.StructField(c, T.DoubleType()) for c in SNAPSHOT_COLUMNS[2:])])
+
+_I = T.IntegerType()
+# The history with the place of each row's source, which decides between rows of one batch.
+CANDIDATE_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, *_schema(
+    ("is_page", _I), ("fetched_at", _TS), ("page_id", _L), ("position", _I)).fields])
+# The signal report with the score behind ``shorts``, so that a session can be ranked again without its bars.
+SIGNALS_SCHEMA = _schema(
+    ("session", _D), ("ticker", _S), ("rank", _I), ("dollar_volume_bn", _F), ("daily_return_pct", _F), ("rsi", _F), ("macd_signal", _F),
+    ("macd_seeded_signal", _F), ("close", _F), ("bollinger", _schema(("lower", _F), ("middle", _F), ("upper", _F))),
+    ("shorts", T.BooleanType()), ("z", _F))
+LOADS_SCHEMA = _schema(("load", _I), ("table_name", _S), ("n_rows", _L), ("n_added", _L), ("n_changed", _L), ("n_removed", _L))

@@ -80,15 +80,8 @@ def stream_latest_close(spark: SparkSession, root: str, files_per_batch: int | N
 
 # ---------------------------------------------------------------- forward P/E pages
 
-
-def _candidate(df: DataFrame, is_page: bool) -> DataFrame:
-    far = F.lit("0001-01-01 00:00:00").cast("timestamp")
-    if is_page:
-        c = F.struct("batch_id", F.lit(1).alias("is_page"), "fetched_at", "page_id", "position", "forward_pe")
-    else:
-        c = F.struct("batch_id", F.lit(0).alias("is_page"), far.alias("fetched_at"),
-                     F.lit(-1).cast("long").alias("page_id"), F.lit(-1).alias("position"), "forward_pe")
-    return st.with_month(df.select("ticker", "date", c.alias("c")))
+# What decides between the page rows of one (ticker, date), most important first.
+PLACE = ["batch_id", "fetched_at", "page_id", "position", "forward_pe"]
 
 
 def stream_forward_pe(spark: SparkSession, root: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -97,13 +90,11 @@ def stream_forward_pe(spark: SparkSession, root: str, files_per_batch: int | Non
     The history table keeps each (ticker, date)'s winning candidate as a
     struct ordered by (batch_id, page over log, fetched_at, page_id,
     position); merging is a maximum, so page order and batching do not
-    matter and a page of an older batch never overrides a newer one.
+    matter and a page of an older batch never overrides a newer one.  The
+    landed log is merged in when the history is read, so it is always current.
     """
     wh = warehouse(spark, root, "stream_forward_pe")
     hist = f"{wh}/history"
-    if st.read_if_exists(spark, hist) is None:
-        upsert_greatest(spark, _candidate(read_table(spark, root, "forward_pe_log"), False), hist,
-                        ["ticker", "date"], "c", "month")
 
     def upsert(batch: DataFrame, _: int) -> None:
         parsed = pg.parsed_pages(batch).checkpoint()
@@ -112,13 +103,16 @@ def stream_forward_pe(spark: SparkSession, root: str, files_per_batch: int | Non
         if old is not None:
             rej = rej.unionByName(old.join(rej.select("page_id"), "page_id", "left_anti").select(*rej.columns))
         st.replace_table(rej.checkpoint(), f"{wh}/page_rejects")
-        upsert_greatest(spark, _candidate(pg.extract_ratio_table(parsed), True), hist, ["ticker", "date"], "c",
-                        "month")
+        found = pg.extract_ratio_table(parsed).select("ticker", "date", F.struct(*PLACE).alias("c"))
+        upsert_greatest(spark, st.with_month(found), hist, ["ticker", "date"], "c", "month")
 
     src = stream_source(spark, landed(root, "ratio_pages"), "ratio_pages", files_per_batch)
     run_available(src, upsert, f"{wh}/_stream")
-    return spark.read.parquet(hist).select("ticker", "date", F.col("c.forward_pe").alias("forward_pe"),
-                                           F.col("c.batch_id").alias("batch_id"))
+    pages = st.read_if_exists(spark, hist)
+    log = read_table(spark, root, "forward_pe_log")
+    if pages is None:
+        return compact_forward_pe(log)
+    return runs.history_candidates(log, pages.select("ticker", "date", "c.*"))
 
 
 # ---------------------------------------------------------------- signals

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from panelquant import jobs
 from panelquant.plans import runs
+from panelquant.plans.loads import build_store
+from panelquant.plans.store import Store
 from panelquant.schemas import INPUT_SCHEMAS, SNAPSHOT_COLUMNS
 from panelquant.sources import pages as pg
 from panelquant.sources.tables import read_table
@@ -38,6 +40,26 @@ def test_append_history_rerun_adds_nothing(spark, small, wh):
     assert sorted(first, key=repr) == sorted(second, key=repr)
 
 
+def test_history_follows_rows_that_land_later(spark, small, wh):
+    """New rows of the landed log, and new pages, show after a rerun."""
+    before = {(r["ticker"], r["date"]) for r in runs.ingest_forward_pe(spark, small, wh).collect()}
+    log, pages = read_table(spark, small, "forward_pe_log"), read_table(spark, small, "ratio_pages")
+    day = datetime.date(2024, 9, 30)
+    row = spark.createDataFrame([("NEWCO", day, 7.5, 202412310000)], log.schema)
+    changed = copied(spark, small, {"forward_pe_log": log.unionByName(row)})
+    assert ("NEWCO", day, 7.5, 202412310000) in rows(runs.append_history(spark, changed, wh))
+    after = {(r["ticker"], r["date"]) for r in runs.ingest_forward_pe(spark, changed, wh).collect()}
+    assert after == before | {("NEWCO", day)}
+
+
+def test_orders_use_stored_signals_after_the_bars_are_gone(spark, small, wh):
+    store = Store(spark, wh)
+    runs.store_signals(store, small, "2024-12-30")
+    plan = rows(runs.order_plan(spark, small, wh, "2024-12-30", store))
+    gone = copied(spark, small, {}, without="daily_bars")
+    assert plan and rows(runs.order_plan(spark, gone, wh, "2024-12-30", store)) == plan
+
+
 def test_ingest_forward_pe_winner_rule(spark, small, wh):
     got = {(r["ticker"], r["date"]): (r["forward_pe"], r["batch_id"]) for r in runs.ingest_forward_pe(spark, small, wh).collect()}
     cands = {}
@@ -78,20 +100,22 @@ def test_backfill_resumes_without_redoing(spark, small, wh):
 
 
 def test_store_signals_replaces_only_its_session(spark, small, wh):
-    a = rows(runs.store_signals(spark, small, wh, "2024-06-03"))
-    b = rows(runs.store_signals(spark, small, wh, "2024-06-04"))
-    again = rows(runs.store_signals(spark, small, wh, "2024-06-03"))
+    store = Store(spark, wh)
+    a = rows(runs.store_signals(store, small, "2024-06-03"))
+    b = rows(runs.store_signals(store, small, "2024-06-04"))
+    again = rows(runs.store_signals(store, small, "2024-06-03"))
     assert sorted(a, key=repr) == sorted(again, key=repr)
-    table = spark.read.parquet(f"{wh}/signals")
+    table = store.read("signals")
     assert table.select("session").distinct().count() == 2
     assert table.count() == len(a) + len(b)
 
 
 def test_replace_orders_clears_on_empty_plan(spark, small, wh):
-    plan = rows(runs.replace_orders(spark, small, wh, "2024-12-30"))
-    assert plan == rows(runs.replace_orders(spark, small, wh, "2024-12-30"))
+    store = Store(spark, wh)
+    plan = rows(runs.replace_orders(spark, small, wh, "2024-12-30", store))
+    assert plan == rows(runs.replace_orders(spark, small, wh, "2024-12-30", store))
     # The last session has no next session, so its plan is empty and the table is cleared.
-    assert runs.replace_orders(spark, small, wh, "2024-12-31").count() == 0
+    assert runs.replace_orders(spark, small, wh, "2024-12-31", store).count() == 0
     assert spark.read.parquet(f"{wh}/current_orders").count() == 0
 
 
@@ -107,10 +131,10 @@ def test_ingest_bars_rerun_and_quarantine(spark, odd, wh):
     assert all(r[5] is not None and r[5] > 0 for r in first)
 
 
-def copied(spark, root, changes):
+def copied(spark, root, changes, without=None):
     """A folder with the tables of ``root``, those in ``changes`` replaced."""
     out = tempfile.mkdtemp(prefix="run-")
-    for name in INPUT_SCHEMAS:
+    for name in set(INPUT_SCHEMAS) - {without}:
         changes.get(name, read_table(spark, root, name)).write.parquet(f"{out}/{name}.parquet")
     return out
 
@@ -148,12 +172,13 @@ def test_first_batch_may_be_empty(spark, small, wh):
 
 
 def test_build_store_reads_back_what_the_jobs_give(spark, odd, wh):
-    sizes = {r["table_name"]: r for r in runs.build_store(spark, odd, wh).collect()}
+    store = Store(spark, wh)
+    sizes = {r["table_name"]: r for r in build_store(store, odd).collect()}
     assert set(sizes) == {"bars", "quarantined_bars", "forward_pe_history", "snapshots", "signals"}
     assert sizes["bars"]["n_rows"] == runs.ingest_bars(spark, odd, wh + "/own").count()
     assert sizes["signals"]["n_rows"] == jobs.signal_history_view(spark, odd).count()
     assert sizes["snapshots"]["n_rows"] == jobs.valuation_snapshot_view(spark, odd).count()
-    assert sorted(map(tuple, runs.build_store(spark, odd, wh).collect())) == sorted(map(tuple, sizes.values()))
+    assert sorted(map(tuple, build_store(store, odd).collect())) == sorted(map(tuple, sizes.values()))
 
 
 def test_state_lies_in_the_configured_folder():
