@@ -27,6 +27,7 @@ from panelquant.config import checkpoint_root, warehouse
 from panelquant.plans import loads, reviews, runs
 from panelquant.plans import signals as sig
 from panelquant.plans import storage as st
+from panelquant.plans.cleanup import stale_versions as _stale_versions
 from panelquant.plans.store import Store
 from panelquant.plans.simulation import build_market
 from panelquant.plans.simulation import strategy_backtest as _strategy_backtest
@@ -446,6 +447,10 @@ def daily_load(spark: SparkSession, root: str, cuts: tuple[str, ...] = loads.CUT
     return loads.daily_load(Store(spark, warehouse(spark, root, "daily_load")), root, cuts)
 
 
+def stale_versions(spark: SparkSession, root: str) -> DataFrame:
+    return _stale_versions(_t(spark, root, "table_files"), _t(spark, root, "table_readers"))
+
+
 # ---------------------------------------------------------------- reviews
 
 def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -39,6 +39,8 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "accounts": _schema(("account_id", _L), ("cash", _S), ("currency", _S)),
     "positions": _schema(("account_id", _L), ("ticker", _S), ("qty", _S), ("unrealized_plpc", _S)),
     "account_watchlists": _schema(("account_id", _L), ("name", _S), ("followed_at", _TS)),
+    "table_files": _schema(("table_name", _S), ("version", _L), ("path", _S), ("bytes", _L)),
+    "table_readers": _schema(("reader", _S), ("table_name", _S), ("version", _L), ("moved_at", _TS)),
 }
 
 # The four estimate periods the vendor reports, in snapshot order.
