@@ -19,6 +19,8 @@ from panelquant.sources.tables import table_path
 BROADCAST_BYTES = 16 << 20
 # Text handled at once in a Python task; a single longer text is a batch of its own.
 BATCH_BYTES = 8 << 20
+# Whether Spark deletes shuffle files at the end of a query instead of at some later garbage collection.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -40,9 +42,15 @@ def in_arrow(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
 
 def materialised(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, its lineage cut."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """``df`` written to the shared checkpoint folder, its lineage cut and the files of its shuffles freed."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
 
 
 def join_side(df: DataFrame) -> DataFrame:
