@@ -8,8 +8,11 @@ stream checkpoint: files already consumed are not read twice.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelquant.config import warehouse
 from panelquant.functions import nan_to_null
@@ -18,14 +21,14 @@ from panelquant.plans import runs
 from panelquant.plans import signals as sig
 from panelquant.plans import storage as st
 from panelquant.plans.snapshot import ValuationInputs, valuation_snapshot
-from panelquant.schemas import BAR_TABLE_COLUMNS, BAR_TABLE_SCHEMA, INPUT_SCHEMAS
+from panelquant.schemas import BAR_TABLE_COLUMNS, BAR_TABLE_SCHEMA, CANDIDATE_SCHEMA, INPUT_SCHEMAS
 from panelquant.sources import pages as pg
 from panelquant.sources.tables import read_table
 from panelquant.streaming.upserts import (
+    keep_batch,
     run_available,
     stream_source,
     touched_values,
-    upsert_greatest,
     upsert_messages,
 )
 
@@ -42,7 +45,7 @@ def stream_bars(spark: SparkSession, root: str, files_per_batch: int | None = 1)
     """Current bar per (ticker, date), upserted as feed messages stream in."""
     wh = warehouse(spark, root, "stream_bars")
     src = stream_source(spark, landed(root, "daily_bars"), "daily_bars", files_per_batch)
-    run_available(src, lambda df, _: upsert_messages(spark, df, wh), f"{wh}/_stream")
+    run_available(src, lambda df, number: upsert_messages(spark, df, number, wh), f"{wh}/_stream")
     out = st.read_if_exists(spark, f"{wh}/bars")
     if out is None:
         return spark.createDataFrame([], BAR_TABLE_SCHEMA)
@@ -80,39 +83,29 @@ def stream_latest_close(spark: SparkSession, root: str, files_per_batch: int | N
 
 # ---------------------------------------------------------------- forward P/E pages
 
-# What decides between the page rows of one (ticker, date), most important first.
-PLACE = ["batch_id", "fetched_at", "page_id", "position", "forward_pe"]
+PAGE_ROWS = T.StructType([f for f in CANDIDATE_SCHEMA if f.name != "is_page"])
 
 
 def stream_forward_pe(spark: SparkSession, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Deduplicated forward P/E history, kept current as scraped pages land.
 
-    The history table keeps each (ticker, date)'s winning candidate as a
-    struct ordered by (batch_id, page over log, fetched_at, page_id,
-    position); merging is a maximum, so page order and batching do not
-    matter and a page of an older batch never overrides a newer one.  The
+    The rows of each batch of pages are kept as they are, and the winner of
+    every (ticker, date) is picked when the history is read, so page order and
+    batching do not matter and a page of an older batch never overrides a newer one.  The
     landed log is merged in when the history is read, so it is always current.
     """
     wh = warehouse(spark, root, "stream_forward_pe")
-    hist = f"{wh}/history"
 
-    def upsert(batch: DataFrame, _: int) -> None:
+    def keep(batch: DataFrame, number: int) -> None:
         parsed = pg.parsed_pages(batch).checkpoint()
-        rej = pg.page_rejects(parsed)
-        old = st.read_if_exists(spark, f"{wh}/page_rejects")
-        if old is not None:
-            rej = rej.unionByName(old.join(rej.select("page_id"), "page_id", "left_anti").select(*rej.columns))
-        st.replace_table(rej.checkpoint(), f"{wh}/page_rejects")
-        found = pg.extract_ratio_table(parsed).select("ticker", "date", F.struct(*PLACE).alias("c"))
-        upsert_greatest(spark, st.with_month(found), hist, ["ticker", "date"], "c", "month")
+        page_rows = pg.extract_ratio_table(parsed).select(*PAGE_ROWS.names)
+        for name, rows in (("page_rejects", pg.page_rejects(parsed)), ("page_rows", page_rows)):
+            keep_batch(spark, rows, f"{wh}/{name}", number, "batch_id", rows.schema)
 
     src = stream_source(spark, landed(root, "ratio_pages"), "ratio_pages", files_per_batch)
-    run_available(src, upsert, f"{wh}/_stream")
-    pages = st.read_if_exists(spark, hist)
-    log = read_table(spark, root, "forward_pe_log")
-    if pages is None:
-        return compact_forward_pe(log)
-    return runs.history_candidates(log, pages.select("ticker", "date", "c.*"))
+    run_available(src, keep, f"{wh}/_stream")
+    log, rows = read_table(spark, root, "forward_pe_log"), st.read_if_exists(spark, f"{wh}/page_rows", PAGE_ROWS)
+    return compact_forward_pe(log) if rows is None else runs.history_candidates(log, rows)
 
 
 # ---------------------------------------------------------------- signals
@@ -138,8 +131,8 @@ def stream_signals(spark: SparkSession, root: str, files_per_batch: int | None =
     sessions, adjustments = read_table(spark, root, "sessions"), read_table(spark, root, "adjustments")
     panel_path = f"{wh}/signal_history"
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        if not upsert_messages(spark, batch, wh):
+    def upsert(batch: DataFrame, number: int) -> None:
+        if not upsert_messages(spark, batch, number, wh):
             return
         rng = sig.range_for_bar_dates(sessions, *touched_dates(batch, st.read_if_exists(spark, panel_path)))
         if rng is None:
@@ -161,16 +154,6 @@ def stream_signals(spark: SparkSession, root: str, files_per_batch: int | None =
 
 # ---------------------------------------------------------------- snapshots
 
-_QUOTE_COLS = [f.name for f in INPUT_SCHEMAS["quotes"].fields]
-_EST_COLS = [f.name for f in INPUT_SCHEMAS["analyst_estimates"].fields]
-
-
-def _land(spark: SparkSession, rows: DataFrame, path: str, dates: list) -> None:
-    old = st.read_if_exists(spark, path)
-    merged = rows if old is None else rows.unionByName(old.where(F.col("date").isin(dates)).select(*rows.columns))
-    st.replace_partitions(merged.distinct().checkpoint(), path, "date", ["ticker"])
-
-
 def stream_snapshots(spark: SparkSession, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Snapshot rows upserted by (ticker, date) as quote and estimate fetches stream in.
 
@@ -192,25 +175,15 @@ def stream_snapshots(spark: SparkSession, root: str, files_per_batch: int | None
                            statements=read_table(spark, root, "statements"), bars=read_table(spark, root, "daily_bars"),
                            forward_pe_history=compact_forward_pe(read_table(spark, root, "forward_pe_log")))
 
-    def upsert(batch: DataFrame, _: int) -> None:
+    def upsert(batch: DataFrame, number: int) -> None:
         batch = batch.checkpoint()
         dates = touched_values(batch, "date")
         if not dates:
             return
-        qs = batch.where(F.col("_kind") == "q").select(*_QUOTE_COLS)
-        es = batch.where(F.col("_kind") == "e").select(*_EST_COLS)
-        _land(spark, qs, f"{wh}/quotes", dates)
-        _land(spark, es, f"{wh}/estimates", dates)
-        lq = st.read_if_exists(spark, f"{wh}/quotes", INPUT_SCHEMAS["quotes"])
-        if lq is None:
-            return
-        le = st.read_if_exists(spark, f"{wh}/estimates", INPUT_SCHEMAS["analyst_estimates"])
-        if le is None:
-            le = no_estimates
-        inp = ValuationInputs(quotes=lq.select(*_QUOTE_COLS), estimates=le.select(*_EST_COLS), fx=base.fx,
-                              statements=base.statements, bars=base.bars,
-                              forward_pe_history=base.forward_pe_history)
-        runs.write_snapshot_dates(valuation_snapshot(inp, quotes_filter=F.col("date").isin(dates)), wh)
+        kept = {t: keep_batch(spark, batch.where(F.col("_kind") == kind), f"{wh}/{t}", number, "date", INPUT_SCHEMAS[t])
+                for t, kind in (("quotes", "q"), ("analyst_estimates", "e"))}
+        inputs = replace(base, quotes=kept["quotes"], estimates=kept["analyst_estimates"])
+        runs.write_snapshot_dates(valuation_snapshot(inputs, quotes_filter=F.col("date").isin(dates)), wh)
 
     run_available(fetches, upsert, f"{wh}/_stream")
     return runs.read_snapshots(spark, wh)

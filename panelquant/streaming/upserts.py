@@ -1,9 +1,9 @@
 """Structured Streaming upserts into partitioned tables.
 
-Each micro-batch is merged into the tables it maintains with
-``foreachBatch``: the partitions the batch touches are read, merged with the
-batch by an idempotent rule (distinct messages, greatest struct), cut from
-their lineage with a reliable checkpoint, and replaced as a whole.  Because
+What arrives is kept batch by batch, in folders that no later batch writes to.
+The tables made from it are renewed with ``foreachBatch``: the partitions that
+a batch touches are computed anew by an idempotent rule (the current
+message of a key) and replaced as a whole.  Because
 the merge is idempotent and order-free, a replayed batch after a failure,
 another split of the stream into batches, or messages arriving days late all
 give the same tables.  The stream's own checkpoint records which files were
@@ -45,48 +45,32 @@ def touched_values(batch: DataFrame, col: str) -> list:
     return [r[0] for r in batch.select(col).distinct().collect()]
 
 
-def _existing(spark: SparkSession, path: str, col: str, values: list, schema: T.StructType | None = None):
-    df = st.read_if_exists(spark, path, schema)
-    if df is None:
-        return None
-    return df.where(F.col(col).isin(values))
+def keep_batch(spark: SparkSession, rows: DataFrame, path: str, batch: int, by: str, schema: T.StructType) -> DataFrame:
+    """Keep the ``rows`` of a batch beside those of earlier ones; return all rows kept at ``path``.
+
+    Each batch has a folder of its own, cut by column ``by``.  A batch that is
+    replayed after a stop writes its own folder again, and no write ever
+    touches another one, so nothing that arrived earlier can be lost.
+    """
+    rows.select(*schema.names).write.mode("overwrite").partitionBy(by).parquet(f"{path}/batch={batch}")
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def upsert_messages(spark: SparkSession, batch: DataFrame, wh: str) -> list:
-    """Merge a batch of bar messages into the message and bar tables; return the touched dates.
+def upsert_messages(spark: SparkSession, batch: DataFrame, number: int, wh: str) -> list:
+    """Keep batch ``number`` of bar messages and renew the bar table; return the touched dates.
 
-    The message table keeps every distinct message (by bar_id); the bar
-    table holds the current bar of each key with its message count.  Both
-    are partitioned by month, so a batch rewrites only the months it
-    touches, and a late correction is merged into its month like any other
-    message.
+    The bar table holds the current bar of each key with its message count,
+    partitioned by month.  The months that the batch touches are made anew from
+    all their messages, so one that was cut off while it was replaced is
+    complete again after the replay.
     """
     msgs = st.with_month(batch.select(*MESSAGE_COLUMNS))
     months = touched_values(msgs, "month")
     if not months:
         return []
     dates = touched_values(msgs, "date")
-    msg_path, bar_path = f"{wh}/messages", f"{wh}/bars"
-    old = _existing(spark, msg_path, "month", months, None)
-    merged = msgs if old is None else msgs.unionByName(old.select(*MESSAGE_COLUMNS, "month"))
-    merged = merged.dropDuplicates(["bar_id"]).checkpoint()
-    st.replace_partitions(merged, msg_path, "month", ["ticker", "date"])
-    bars = st.with_month(current_bars(merged.drop("month"), with_message_count=True).select(*BAR_TABLE_COLUMNS))
-    st.replace_partitions(bars, bar_path, "month", ["ticker", "date"])
+    schema = T.StructType([*INPUT_SCHEMAS["daily_bars"].fields, T.StructField("month", T.IntegerType())])
+    kept = keep_batch(spark, msgs, f"{wh}/messages", number, "month", schema).where(F.col("month").isin(months))
+    bars = st.with_month(current_bars(kept.drop("month"), with_message_count=True).select(*BAR_TABLE_COLUMNS))
+    st.replace_partitions(bars, f"{wh}/bars", "month", ["ticker", "date"])
     return dates
-
-
-def upsert_greatest(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], value: str,
-                    partition_col: str) -> None:
-    """Keep, per key, the greatest ``value`` struct among the table's rows and ``rows``.
-
-    ``partition_col`` must be determined by the keys (such as the month of a
-    date key), so each touched partition is rebuilt from its own rows.
-    """
-    parts = touched_values(rows, partition_col)
-    if not parts:
-        return
-    old = _existing(spark, path, partition_col, parts)
-    merged = rows if old is None else rows.unionByName(old.select(*rows.columns))
-    best = merged.groupBy(*keys, partition_col).agg(F.max(value).alias(value)).checkpoint()
-    st.replace_partitions(best, path, partition_col)

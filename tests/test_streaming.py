@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import shutil
 import tempfile
 
 import pyarrow as pa
@@ -11,9 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelquant import jobs
+from panelquant.schemas import BAR_TABLE_COLUMNS
 from panelquant.sources.bars import current_bars
 from panelquant.sources.tables import read_table
 from panelquant.streaming import jobs as streaming
+from panelquant.streaming.upserts import upsert_messages
 from tests.conftest import norm, same_rows
 
 
@@ -72,6 +75,20 @@ def test_stream_bars_with_restart_and_late_messages(spark, small, landing):
     assert {r["ticker"]: r["close_date"] for r in lc} == {t: v[0] for t, v in got.items()}
 
 
+def test_a_stop_while_a_month_is_replaced_loses_no_message(spark, small):
+    """The replay of the batch restores a month that was deleted and not yet written again."""
+    wh = tempfile.mkdtemp(prefix="run-")
+    bars = read_table(spark, small, "daily_bars").where("date >= date'2024-11-01'")
+    early, late = bars.where("bar_id % 3 <> 0"), bars.where("bar_id % 3 = 0")
+    upsert_messages(spark, early, 0, wh)
+    upsert_messages(spark, late, 1, wh)
+    shutil.rmtree(f"{wh}/bars/month=202412")
+    upsert_messages(spark, late, 1, wh)
+    exp = current_bars(bars, with_message_count=True).select(*BAR_TABLE_COLUMNS)
+    ok, why = same_rows(rows(spark.read.parquet(f"{wh}/bars").select(*BAR_TABLE_COLUMNS)), rows(exp))
+    assert ok, why
+
+
 def test_stream_forward_pe_equals_batch_ingest(spark, small, landing):
     folder, _ = landing
     got = rows(streaming.stream_forward_pe(spark, folder))
