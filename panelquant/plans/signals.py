@@ -81,29 +81,6 @@ def range_for_as_of(sessions: DataFrame, as_of: str) -> SessionRange | None:
     return resolve_range(sessions, s, s)
 
 
-def range_for_bar_dates(sessions: DataFrame, first_date, last_date) -> SessionRange | None:
-    """Report sessions whose windows include a bar dated in [first_date, last_date].
-
-    A bar on day d enters every window ending at a session D >= d within
-    the longest look-back, so the labels run from the session after the
-    first such D to the session after the last.
-    """
-    idx = session_index(sessions)
-    b = idx.agg(
-        F.min(F.when(F.col("session") >= F.lit(first_date), F.col("idx"))).alias("lo"),
-        F.max(F.when(F.col("session") <= F.lit(last_date), F.col("idx"))).alias("hi"),
-        F.max(F.when(F.col("next_session").isNotNull(), F.col("idx"))).alias("top"),
-    ).first()
-    if b is None or b["lo"] is None or b["top"] is None:
-        return None
-    lo = int(b["lo"])
-    hi = min(int(b["hi"] if b["hi"] is not None else lo) + WARMUP_SESSIONS - 1, int(b["top"]))
-    if lo > hi:
-        return None
-    rows = {r["idx"]: r for r in idx.where(F.col("idx").isin(lo, hi)).collect()}
-    return resolve_range(sessions, str(rows[lo]["next_session"]), str(rows[hi]["next_session"]))
-
-
 def indicator_panel(grid: DataFrame, adjustments: DataFrame, lo_idx: int, hi_idx: int) -> DataFrame:
     """Unrounded indicators of the report rows of bar sessions lo_idx..hi_idx, on fully adjusted closes.
 

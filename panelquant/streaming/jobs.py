@@ -16,10 +16,12 @@ from pyspark.sql import types as T
 
 from panelquant.config import warehouse
 from panelquant.functions import nan_to_null
+from panelquant.operators.calendar import session_index
 from panelquant.operators.valuation import compact_forward_pe
 from panelquant.plans import runs
 from panelquant.plans import signals as sig
 from panelquant.plans import storage as st
+from panelquant.plans.loads import segment_range, touched_segments
 from panelquant.plans.snapshot import ValuationInputs, valuation_snapshot
 from panelquant.schemas import BAR_TABLE_COLUMNS, BAR_TABLE_SCHEMA, CANDIDATE_SCHEMA, INPUT_SCHEMAS
 from panelquant.sources import pages as pg
@@ -111,36 +113,26 @@ def stream_forward_pe(spark: SparkSession, root: str, files_per_batch: int | Non
 # ---------------------------------------------------------------- signals
 
 
-def touched_dates(batch: DataFrame, panel: DataFrame | None) -> tuple:
-    """First and last date whose signals a batch of messages can change.
-
-    A message beyond a ticker's life so far also gives it rows for the
-    sessions in between.  That life is read from the panel, not the bars, so a
-    batch that is replayed after a stop finds the same dates.
-    """
-    spans = batch.groupBy("ticker").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    if panel is not None:
-        lives = panel.groupBy("ticker").agg(F.min("session").alias("first"), F.max("session").alias("last"))
-        spans = spans.join(lives, "ticker", "left").select(F.least("lo", "last").alias("lo"), F.greatest("hi", "first").alias("hi"))
-    return tuple(spans.agg(F.min("lo"), F.max("hi")).first())
-
-
 def stream_signals(spark: SparkSession, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """The signal panel, recomputed for the sessions whose windows each batch of messages touches."""
     wh = warehouse(spark, root, "stream_signals")
     sessions, adjustments = read_table(spark, root, "sessions"), read_table(spark, root, "adjustments")
+    index = session_index(sessions)
+    days = [r[0] for r in index.select("session").orderBy("session").collect()]
     panel_path = f"{wh}/signal_history"
 
     def upsert(batch: DataFrame, number: int) -> None:
         if not upsert_messages(spark, batch, number, wh):
             return
-        rng = sig.range_for_bar_dates(sessions, *touched_dates(batch, st.read_if_exists(spark, panel_path)))
-        if rng is None:
-            return
+        # Lives so far come from the panel, not the bars, so a batch that is replayed after a stop touches the same sessions.
+        panel = st.read_if_exists(spark, panel_path)
+        labels = index.select(F.col("next_session").alias("session"), F.col("session").alias("date"))
+        known = batch.limit(0) if panel is None else panel.select("ticker", "session").join(F.broadcast(labels), "session")
         bars = spark.read.parquet(f"{wh}/bars").select(
             "bar_id", "ticker", "date", "open", "high", "low", "close", "volume", "received_at")
-        rows = sig.signal_rows(bars, sessions, adjustments, rng)
-        st.replace_partitions(rows, panel_path, "session", ["rank"])
+        for s in touched_segments(batch, known, index):
+            rows = sig.signal_rows(bars, sessions, adjustments, segment_range(days, s.lo, s.hi))
+            st.replace_partitions(rows, panel_path, "session", ["rank"])
 
     src = stream_source(spark, landed(root, "daily_bars"), "daily_bars", files_per_batch)
     run_available(src, upsert, f"{wh}/_stream")
