@@ -25,9 +25,13 @@ from panelquant.operators import fx as fxop
 from panelquant.operators import valuation as val
 from panelquant.config import checkpoint_root, warehouse
 from panelquant.plans import loads, reviews, runs
+from panelquant.plans import risk
 from panelquant.plans import signals as sig
 from panelquant.plans import storage as st
+from panelquant.plans.bands import band_backtest as _band_backtest
 from panelquant.plans.cleanup import stale_versions as _stale_versions
+from panelquant.plans.forecast import return_forecast as _return_forecast
+from panelquant.plans.revisions import signal_revisions as _signal_revisions
 from panelquant.plans.store import Store
 from panelquant.plans.simulation import build_market
 from panelquant.plans.simulation import strategy_backtest as _strategy_backtest
@@ -477,12 +481,48 @@ def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
     return reviews.signal_backtest(signal_history_view(spark, root).checkpoint(), *_signal_inputs(spark, root))
 
 
-def factor_evaluation(spark: SparkSession, root: str) -> DataFrame:
-    """Rank correlation of the report's six factors with the next return, per session."""
+REPORT_FACTORS = ["dollar_volume_bn", "daily_return_pct", "rsi", "macd_signal", "macd_seeded_signal", "mean_reversion"]
+
+
+def _factor_values(spark: SparkSession, root: str) -> DataFrame:
+    """The report's factors before rounding and the next return, for all sessions."""
     inputs = _signal_inputs(spark, root)
     values = sig.signal_values(*inputs, sig.resolve_range(inputs[1], None, None)).withColumnRenamed("z", "mean_reversion")
-    factors = ["dollar_volume_bn", "daily_return_pct", "rsi", "macd_signal", "macd_seeded_signal", "mean_reversion"]
-    return reviews.factor_evaluation(reviews.with_forward_returns(values.select("session", "ticker", *factors), *inputs), factors)
+    return reviews.with_forward_returns(values.select("session", "ticker", *REPORT_FACTORS), *inputs)
+
+
+def factor_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Rank correlation of the report's six factors with the next return, per session."""
+    return reviews.factor_evaluation(_factor_values(spark, root), REPORT_FACTORS)
+
+
+def return_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's next return, forecast from the report's factors by a model of earlier sessions."""
+    checkpoint_root(spark)
+    return _return_forecast(_factor_values(spark, root), _t(spark, root, "sessions"), REPORT_FACTORS)
+
+
+def signal_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Signals and order sides that bar corrections changed after the report."""
+    return _signal_revisions(*_signal_inputs(spark, root))
+
+
+def band_backtest(spark: SparkSession, root: str, horizon: int = 20) -> DataFrame:
+    """Position in the forward price band known that day, and the return that followed."""
+    page_rows = pages.extract_ratio_table(_parsed_pages(spark, root))
+    return _band_backtest(scan_quotes(spark, root), _t(spark, root, "forward_pe_log"), page_rows, *_signal_inputs(spark, root), horizon)
+
+
+def portfolio_risk(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
+    """Value and one-session risk of every account's holdings."""
+    portfolio = _load_portfolio(_t(spark, root, "accounts"), _t(spark, root, "positions"))
+    return risk.portfolio_risk(portfolio, *_signal_inputs(spark, root), as_of)
+
+
+def peer_valuation(spark: SparkSession, root: str, as_of: str = DEFAULT_SIGNAL_DATE) -> DataFrame:
+    """Every ticker's forward P/E against that of the tickers that move most like it."""
+    checkpoint_root(spark)
+    return risk.peer_valuation(scan_quotes(spark, root), *_signal_inputs(spark, root), as_of)
 
 
 def strategy_backtest(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,8 @@ ordinary Spark aggregate with a map-side partial step.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,21 +27,21 @@ def compact_forward_pe(log: DataFrame) -> DataFrame:
                        F.col("m.batch_id").alias("batch_id"))
 
 
-def forward_pe_quartiles(history: DataFrame, min_values: int = 4) -> DataFrame:
-    """Exact linearly interpolated quartiles of each ticker's forward P/E values.
+def forward_pe_quartiles(history: DataFrame, min_values: int = 4, by: Sequence[str] = ("ticker",)) -> DataFrame:
+    """Exact linearly interpolated quartiles of each ticker's forward P/E values (or of each group in ``by``).
 
     ``history`` is the compacted history.  NaN values are ignored; all three
     outputs are NULL with fewer than ``min_values`` values.  ``percentile``
     buffers a ticker's values, which number one per quarter end.
     """
     v = nan_to_null("forward_pe")
-    q = history.groupBy("ticker").agg(
+    q = history.groupBy(*by).agg(
         F.count(v).alias("n_values"),
         F.percentile(v, [0.25, 0.5, 0.75]).alias("q"),
     )
     enough = F.col("n_values") >= min_values
     return q.select(
-        "ticker", "n_values",
+        *by, "n_values",
         *[F.when(enough, F.col("q")[i]).alias(name) for i, name in
           enumerate(["forward_pe_perc_25", "forward_pe_perc_50", "forward_pe_perc_75"])],
     )

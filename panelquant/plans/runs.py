@@ -110,12 +110,12 @@ def compact_forward_pe(spark: SparkSession, root: str, wh: str) -> DataFrame:
     return compact_history(spark, compact_log(read_table(spark, root, "forward_pe_log")), wh)
 
 
-def history_candidates(log: DataFrame, page_rows: DataFrame) -> DataFrame:
-    """Winner per (ticker, date) among log rows and parsed page rows.
+def candidate_rows(log: DataFrame, page_rows: DataFrame) -> DataFrame:
+    """(ticker, date, c) of all log rows and parsed page rows; of a key's rows the one with the greatest ``c`` counts.
 
-    Greatest batch_id; within a batch page rows beat log rows; among page
-    rows the latest fetched_at, then the larger page_id, then the larger
-    position.  One struct maximum, combined map-side.
+    That is the greatest batch_id; within a batch page rows beat log rows;
+    among page rows the latest fetched_at, then the larger page_id, then the
+    larger position.
     """
     far = F.lit("0001-01-01 00:00:00").cast("timestamp")
     lg = log.select("ticker", "date", F.struct(
@@ -123,7 +123,12 @@ def history_candidates(log: DataFrame, page_rows: DataFrame) -> DataFrame:
         F.lit(-1).alias("position"), "forward_pe").alias("c"))
     pr = page_rows.select("ticker", "date", F.struct(
         "batch_id", F.lit(1).alias("is_page"), "fetched_at", "page_id", "position", "forward_pe").alias("c"))
-    best = lg.unionByName(pr).groupBy("ticker", "date").agg(F.max("c").alias("c"))
+    return lg.unionByName(pr)
+
+
+def history_candidates(log: DataFrame, page_rows: DataFrame) -> DataFrame:
+    """Winner per (ticker, date) of ``candidate_rows``: one struct maximum, combined map-side."""
+    best = candidate_rows(log, page_rows).groupBy("ticker", "date").agg(F.max("c").alias("c"))
     return best.select("ticker", "date", F.col("c.forward_pe").alias("forward_pe"),
                        F.col("c.batch_id").alias("batch_id"))
 
