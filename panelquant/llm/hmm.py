@@ -1,7 +1,8 @@
 """Language-model scores from a hidden Markov model over word classes.
 
-Each frequent word is a class of its own; all others fall into classes by their
-ending, within which a word has its smoothed share of the corpus counts.
+Each of the most frequent words, up to SHARED_WORDS, is a class of its own; all
+others fall into classes by their ending, within which a word has its smoothed
+share of the corpus counts.
 Baum-Welch trains the latent states on the class sequences of all training
 documents, with counts summed across partitions.  The scaled forward recursion
 then gives the exact likelihood of each text.
@@ -23,11 +24,14 @@ from panelquant.llm.common import in_arrow, materialised, read_text_table, text_
 
 STATES = 6
 ROUNDS = 5
-# Classes: one for each word ending, then the most frequent words, then the end of a text.
-ENDINGS, CLASSES = 64, 256
-END = CLASSES - 1
+# Classes: one for each word ending, then the end of a text, then one for each frequent word.
+ENDINGS = 64
+END = ENDINGS
+CLASS = np.dtype(np.int32)
 SMOOTHING = 0.1
-# Frequent words whose counts every task gets; counts of others are joined.
+# Each state's emissions start from so many tokens that are spread like the whole corpus.
+PRIOR_TOKENS = 100
+# Frequent words that are classes of their own and whose counts every task gets; counts of others are joined.
 SHARED_WORDS = 200_000
 # Words a task remembers, and counts before it hands them on.
 KEPT_WORDS = 500_000
@@ -83,22 +87,19 @@ def build_vocabulary(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
     counts = materialised(in_arrow(texts.select("text"), _word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     ends = texts.count()
     # Words by size of their count, so that the frequent ones are found without sorting all words in one task.
+    # Words of one size are shared all or not at all.
     size = F.floor(F.log2("n") * 64).cast("int")
-    smallest, found = 0, 0
-    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
-        found += row["count"]
-        if found > SHARED_WORDS:
-            break
-        smallest = row["size"]
-    shared = counts.where(size >= (smallest if found else 0)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    sizes = sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True)
+    upto = np.cumsum([row["count"] for row in sizes])
+    chosen = [row["size"] for row, n in zip(sizes, upto) if n <= SHARED_WORDS]
+    shared = counts.where(size >= chosen[-1] if chosen else F.lit(False)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words, n = (shared.column(c).to_numpy().astype(np.int64) for c in ("word", "n"))
     by_ending = counts.groupBy(F.col("word").bitwiseAND(F.lit(ENDINGS - 1)).alias("c")).agg(F.sum("n"), F.count("*")).collect()
     class_counts, class_words = np.zeros(ENDINGS), np.zeros(ENDINGS)
     for c, total, distinct in by_ending:
         class_counts[c], class_words[c] = total, distinct
-    alone = slice(0, CLASSES - ENDINGS - 1)
-    np.subtract.at(class_counts, words[alone] & ENDINGS - 1, n[alone])
-    np.subtract.at(class_words, words[alone] & ENDINGS - 1, 1)
+    np.subtract.at(class_counts, words & ENDINGS - 1, n)
+    np.subtract.at(class_words, words & ENDINGS - 1, 1)
     tokens, distinct = ends + sum(r[1] for r in by_ending), (ends > 0) + sum(r[2] for r in by_ending)
     return counts, Vocabulary(words, n, ends, tokens, distinct, class_counts, class_words)
 
@@ -125,8 +126,6 @@ def _sequences(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     """Class sequence, known part of the scores and rare words of each text."""
     v: Vocabulary = shared.value
     log_counts = np.log10(v.counts + SMOOTHING)
-    alone = CLASSES - ENDINGS - 1
-    classes = np.where(np.arange(len(v.words)) < alone, np.arange(len(v.words)) + ENDINGS, v.words & ENDINGS - 1)
     encoder = _Encoder(v)
     for batch in text_batches(batches):
         if len(encoder) > KEPT_WORDS:
@@ -140,13 +139,12 @@ def _sequences(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for codes in rows:
             common = codes >= 0
             ids = rare[-codes[~common] - 1]
-            sequence = np.full(len(codes) + 1, END, np.uint8)
-            sequence[:-1][common] = classes[codes[common]]
-            sequence[:-1][~common] = ids & ENDINGS - 1
-            inner = np.bincount(sequence, minlength=CLASSES)[:ENDINGS]
-            logs = log_counts[codes[common]]
-            found.append((sequence.tobytes(), int(common.sum()), float(logs.sum()),
-                          float(logs[codes[common] >= alone].sum() - inner @ np.log10(v.class_totals)), ids))
+            endings = ids & ENDINGS - 1
+            sequence = np.full(len(codes) + 1, END, CLASS)
+            sequence[:-1] = codes + END + 1
+            sequence[:-1][~common] = endings
+            found.append((sequence.tobytes(), int(common.sum()), float(log_counts[codes[common]].sum()),
+                          -float(np.log10(v.class_totals)[endings].sum()), ids))
         sequences, known, base, within, ids = zip(*found)
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -161,6 +159,7 @@ class HiddenMarkovModel:
     start: np.ndarray
     move: np.ndarray
     emit: np.ndarray
+    prior: np.ndarray | float = 0.01
 
     @staticmethod
     def initial(shares: np.ndarray, states: int = STATES) -> HiddenMarkovModel:
@@ -168,7 +167,8 @@ class HiddenMarkovModel:
         rng = np.random.default_rng(7)
         emit = shares * rng.uniform(0.5, 1.5, (states, len(shares)))
         move = rng.uniform(0.5, 1.5, (states, states)) + 4 * np.eye(states)
-        return HiddenMarkovModel(np.full(states, 1 / states), *(x / x.sum(axis=1, keepdims=True) for x in (move, emit)))
+        return HiddenMarkovModel(np.full(states, 1 / states), *(x / x.sum(axis=1, keepdims=True) for x in (move, emit)),
+                                 PRIOR_TOKENS * shares)
 
     def log10_likelihoods(self, sequences: list[np.ndarray]) -> np.ndarray:
         """Scaled forward recursion over all sequences in step; none may be empty."""
@@ -215,38 +215,46 @@ class HiddenMarkovModel:
 
     def updated(self, counts: np.ndarray) -> HiddenMarkovModel:
         k = len(self.start)
-        start, move, emit = counts[:k] + 0.01, counts[k:k + k * k].reshape(k, k) + 0.01, counts[k + k * k:].reshape(k, -1) + 0.01
-        return HiddenMarkovModel(start / start.sum(), *(x / x.sum(axis=1, keepdims=True) for x in (move, emit)))
+        start, move, emit = counts[:k] + 0.01, counts[k:k + k * k].reshape(k, k) + 0.01, counts[k + k * k:].reshape(k, -1) + self.prior
+        return HiddenMarkovModel(start / start.sum(), *(x / x.sum(axis=1, keepdims=True) for x in (move, emit)), self.prior)
 
 
 def _stretches(sequences: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The sequences cut into rows of up to STRETCH classes, by falling length, in blocks of about TOKENS_AT_ONCE."""
-    parts = sorted(((s[i:i + STRETCH], i == 0) for s in sequences for i in range(0, len(s), STRETCH)), key=lambda p: -len(p[0]))
+    step = STRETCH * CLASS.itemsize
+    parts = sorted(((s[i:i + step], i == 0) for s in sequences for i in range(0, len(s), step)), key=lambda p: -len(p[0]))
     at = 0
     while at < len(parts):
         width = len(parts[at][0])
-        block = parts[at:at + TOKENS_AT_ONCE // width]
-        rows = np.frombuffer(b"".join(p.ljust(width, b"\0") for p, _ in block), np.uint8).reshape(-1, width)
-        yield rows, np.array([len(p) for p, _ in block]), np.array([first for _, first in block])
+        block = parts[at:at + TOKENS_AT_ONCE * CLASS.itemsize // width]
+        rows = np.frombuffer(b"".join(p.ljust(width, b"\0") for p, _ in block), CLASS).reshape(len(block), -1)
+        yield rows, np.array([len(p) // CLASS.itemsize for p, _ in block]), np.array([first for _, first in block])
         at += len(block)
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.Table]:
     """Tables of about ``tokens`` classes; small batches are put together."""
-    held, size = [], 0
-    for batch in text_batches(batches, "classes", tokens):
+    held, size, limit = [], 0, tokens * CLASS.itemsize
+    for batch in text_batches(batches, "classes", limit):
         held.append(batch)
         size += batch.column("classes").nbytes
-        if size >= tokens:
+        if size >= limit:
             yield pa.Table.from_batches(held)
             held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
 
 
+def _by_place(counts: np.ndarray, states: int) -> np.ndarray:
+    """Flattened counts as rows of a number per state: the starts, each state's moves, each class's emissions."""
+    head = states * (1 + states)
+    return np.concatenate([counts[:head].reshape(-1, states), counts[head:].reshape(states, -1).T])
+
+
 def train_hmm(sequences: DataFrame, shares: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> HiddenMarkovModel:
     """Baum-Welch over all ``sequences`` (classes); each round's counts are summed in Spark."""
     model = HiddenMarkovModel.initial(shares, states)
+    columns = [f"state{i}" for i in range(states)]
     for _ in range(rounds):
         current = sequences.sparkSession.sparkContext.broadcast(model)
 
@@ -256,12 +264,17 @@ def train_hmm(sequences: DataFrame, shares: np.ndarray, states: int = STATES, ro
                 for block in _stretches(table.column("classes").to_pylist()):
                     total = total + current.value.expected_counts(*block)
             if not isinstance(total, int):
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "n"])
+                table = _by_place(total, states)
+                used = np.flatnonzero(table.any(axis=1))
+                yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, table[used].T)], ["place", *columns])
 
-        found = in_arrow(sequences.select("classes"), count, "place long, n double").groupBy("place").agg(F.sum("n")).collect()
-        if not found:
+        found = (in_arrow(sequences.select("classes"), count, "place long, " + ", ".join(f"{c} double" for c in columns))
+                 .groupBy("place").agg(*[F.sum(c) for c in columns]).toArrow())
+        if not found.num_rows:
             break
-        model = model.updated(np.array([n for _, n in sorted(found)]))
+        table = np.zeros((1 + states + len(shares), states))
+        table[found.column(0).to_numpy()] = np.column_stack([c.to_numpy() for c in found.columns[1:]])
+        model = model.updated(np.concatenate([table[:1 + states].ravel(), table[1 + states:].T.ravel()]))
     return model
 
 
@@ -279,14 +292,12 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     sequences = materialised(in_arrow(
         rows, lambda batches: _sequences(shared, batches), "doc_id long, training boolean, classes binary, known long, base double, "
         "within double, rare array<long>").withColumn("row", F.monotonically_increasing_id()))
-    alone = CLASSES - ENDINGS - 1
-    shares = np.concatenate([vocabulary.class_totals, vocabulary.counts[:alone], np.zeros(max(0, alone - len(vocabulary.counts))),
-                             [vocabulary.ends]]) + SMOOTHING
+    shares = np.concatenate([vocabulary.class_totals, [vocabulary.ends], vocabulary.counts]) + SMOOTHING
     model = docs.sparkSession.sparkContext.broadcast(train_hmm(sequences.where("training"), shares / shares.sum()))
 
     def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _in_blocks(batches, SCORED_AT_ONCE):
-            sequences = [np.frombuffer(s, np.uint8) for s in table.column("classes").to_pylist()]
+            sequences = [np.frombuffer(s, CLASS) for s in table.column("classes").to_pylist()]
             scored = table.drop_columns(["classes"]).append_column("n_tokens", pa.array(list(map(len, sequences)), pa.int64()))
             yield from (scored.append_column("likelihood", pa.array(model.value.log10_likelihoods(sequences)))
                         .combine_chunks().to_batches())

@@ -39,8 +39,8 @@ def test_training_raises_the_likelihood():
         for _ in range(rng.integers(1, 400)):
             kind = kind ^ (rng.random() < 0.05)
             row.append(kind * 3 + rng.integers(3))
-        sequences.append(np.array(row, np.uint8))
-    model = HiddenMarkovModel.initial(np.full(hmm.CLASSES, 1 / hmm.CLASSES), 2)
+        sequences.append(np.array(row, hmm.CLASS))
+    model = HiddenMarkovModel.initial(np.full(256, 1 / 256), 2)
     scores = [model.log10_likelihoods(sequences).sum()]
     for _ in range(8):
         counts = sum(model.expected_counts(*b) for b in hmm._stretches([s.tobytes() for s in sequences]))
@@ -82,3 +82,22 @@ def test_every_document_once_and_no_documents(spark, small):
     assert document_scores(spark, small).count() == read_text_table(spark, small, "documents").count()
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_texts(docs, F.lit(True)).count() == 0
+
+
+def test_equally_frequent_words_beyond_the_limit_stay_distributed(spark, monkeypatch):
+    monkeypatch.setattr(hmm, "SHARED_WORDS", 100)
+    texts = spark.createDataFrame([(" ".join(f"w{i}" for i in range(500)) + " often" * n,) for n in (3, 4)], "text string")
+    _, vocabulary = hmm.build_vocabulary(texts)
+    assert vocabulary.words.tolist() == [hmm.word_id(b"often")] and vocabulary.distinct == 502
+    _, vocabulary = hmm.build_vocabulary(texts.selectExpr("replace(text, ' often') as text"))
+    assert len(vocabulary.words) == 0 and vocabulary.distinct == 501
+
+
+def test_every_frequent_word_has_its_own_emission(spark):
+    """Made-up texts whose words follow their own topic, with 400 words of equal frequency a topic."""
+    rng = random.Random(6)
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{rng.randrange(400)}x" for _ in range(200))) for i in range(300)]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 0)
+    row = found.where("not training").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    # Knowing the topic halves the words to choose from: log10(2) a token at best, of which five rounds learn most.
+    assert (row[0] - row[1]) / row[2] > 0.15
