@@ -1,6 +1,6 @@
 """Language-model scores from a hidden Markov model over word classes.
 
-Each of the most frequent words, up to SHARED_WORDS, is a class of its own; all
+Each word that is frequent enough to learn its emissions is a class of its own; all
 others fall into classes by their ending, within which a word has its smoothed
 share of the corpus counts.
 Baum-Welch trains the latent states on the class sequences of all training
@@ -31,8 +31,10 @@ CLASS = np.dtype(np.int32)
 SMOOTHING = 0.1
 # Each state's emissions start from so many tokens that are spread like the whole corpus.
 PRIOR_TOKENS = 100
-# Frequent words that are classes of their own and whose counts every task gets; counts of others are joined.
+# Frequent words whose counts every task gets; counts of others are joined.
 SHARED_WORDS = 200_000
+# A shared word is a class of its own from so many occurrences on; fewer say little about six states.
+OWN_CLASS_COUNT = 50
 # Words a task remembers, and counts before it hands them on.
 KEPT_WORDS = 500_000
 # Training looks at stretches of so many tokens, and at so many tokens at once.
@@ -78,6 +80,8 @@ class Vocabulary:
 
     def __post_init__(self):
         self.places = {w: i for i, w in enumerate(self.words.tolist())}
+        # Words come by falling count, so the first ``alone`` are classes of their own.
+        self.alone = int((self.counts >= OWN_CLASS_COUNT).sum())
         self.total = self.tokens + SMOOTHING * (self.distinct + 1)
         self.class_totals = self.class_counts + SMOOTHING * (self.class_words + 1)
 
@@ -98,8 +102,9 @@ def build_vocabulary(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
     class_counts, class_words = np.zeros(ENDINGS), np.zeros(ENDINGS)
     for c, total, distinct in by_ending:
         class_counts[c], class_words[c] = total, distinct
-    np.subtract.at(class_counts, words & ENDINGS - 1, n)
-    np.subtract.at(class_words, words & ENDINGS - 1, 1)
+    alone = n >= OWN_CLASS_COUNT
+    np.subtract.at(class_counts, words[alone] & ENDINGS - 1, n[alone])
+    np.subtract.at(class_words, words[alone] & ENDINGS - 1, 1)
     tokens, distinct = ends + sum(r[1] for r in by_ending), (ends > 0) + sum(r[2] for r in by_ending)
     return counts, Vocabulary(words, n, ends, tokens, distinct, class_counts, class_words)
 
@@ -125,7 +130,9 @@ class _Encoder(dict):
 def _sequences(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Class sequence, known part of the scores and rare words of each text."""
     v: Vocabulary = shared.value
-    log_counts = np.log10(v.counts + SMOOTHING)
+    log_counts, log_totals = np.log10(v.counts + SMOOTHING), np.log10(v.class_totals)
+    places = np.arange(len(v.words))
+    classes = np.where(places < v.alone, places + END + 1, v.words & ENDINGS - 1)
     encoder = _Encoder(v)
     for batch in text_batches(batches):
         if len(encoder) > KEPT_WORDS:
@@ -139,12 +146,12 @@ def _sequences(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for codes in rows:
             common = codes >= 0
             ids = rare[-codes[~common] - 1]
-            endings = ids & ENDINGS - 1
             sequence = np.full(len(codes) + 1, END, CLASS)
-            sequence[:-1] = codes + END + 1
-            sequence[:-1][~common] = endings
-            found.append((sequence.tobytes(), int(common.sum()), float(log_counts[codes[common]].sum()),
-                          -float(np.log10(v.class_totals)[endings].sum()), ids))
+            sequence[:-1][common] = classes[codes[common]]
+            sequence[:-1][~common] = ids & ENDINGS - 1
+            logs = log_counts[codes[common]]
+            found.append((sequence.tobytes(), int(common.sum()), float(logs.sum()),
+                          float(logs[codes[common] >= v.alone].sum() - log_totals[sequence[sequence < ENDINGS]].sum()), ids))
         sequences, known, base, within, ids = zip(*found)
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -266,9 +273,9 @@ def train_hmm(sequences: DataFrame, shares: np.ndarray, states: int = STATES, ro
             if not isinstance(total, int):
                 table = _by_place(total, states)
                 used = np.flatnonzero(table.any(axis=1))
-                yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, table[used].T)], ["place", *columns])
+                yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, table[used].T.astype(np.float32))], ["place", *columns])
 
-        found = (in_arrow(sequences.select("classes"), count, "place long, " + ", ".join(f"{c} double" for c in columns))
+        found = (in_arrow(sequences.select("classes"), count, "place long, " + ", ".join(f"{c} float" for c in columns))
                  .groupBy("place").agg(*[F.sum(c) for c in columns]).toArrow())
         if not found.num_rows:
             break
@@ -292,7 +299,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     sequences = materialised(in_arrow(
         rows, lambda batches: _sequences(shared, batches), "doc_id long, training boolean, classes binary, known long, base double, "
         "within double, rare array<long>").withColumn("row", F.monotonically_increasing_id()))
-    shares = np.concatenate([vocabulary.class_totals, [vocabulary.ends], vocabulary.counts]) + SMOOTHING
+    shares = np.concatenate([vocabulary.class_totals, [vocabulary.ends], vocabulary.counts[:vocabulary.alone]]) + SMOOTHING
     model = docs.sparkSession.sparkContext.broadcast(train_hmm(sequences.where("training"), shares / shares.sum()))
 
     def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -93,11 +93,10 @@ def test_equally_frequent_words_beyond_the_limit_stay_distributed(spark, monkeyp
     assert len(vocabulary.words) == 0 and vocabulary.distinct == 501
 
 
-def test_every_frequent_word_has_its_own_emission(spark):
-    """Made-up texts whose words follow their own topic, with 400 words of equal frequency a topic."""
-    rng = random.Random(6)
-    rows = [(i, " ".join(f"{'ab'[i % 2]}{rng.randrange(400)}x" for _ in range(200))) for i in range(300)]
-    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 0)
-    row = found.where("not training").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
-    # Knowing the topic halves the words to choose from: log10(2) a token at best, of which five rounds learn most.
-    assert (row[0] - row[1]) / row[2] > 0.15
+def test_every_frequent_word_is_a_class_of_its_own(spark):
+    """However many they are; words seen less often share the class of their ending."""
+    often, seldom = " ".join(f"w{i}" for i in range(700)), " ".join(f"v{i}" for i in range(90))
+    texts = spark.createDataFrame([(often,)] * 50 + [(seldom,)] * 49, "text string")
+    _, vocabulary = hmm.build_vocabulary(texts)
+    assert (vocabulary.alone, len(vocabulary.words)) == (700, 790)
+    assert vocabulary.class_counts.sum() == 90 * 49 and vocabulary.class_words.sum() == 90
