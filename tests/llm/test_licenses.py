@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 
-from panelquant.llm.licenses import (COVERED, PHRASES, SuffixAutomaton, document_licenses, read_templates, scan_licenses)
+import numpy as np
+
+from panelquant.llm.licenses import (COVERED, PHRASES, LicenseMatcher, SuffixAutomaton, document_licenses, read_templates,
+                                     scan_licenses, split_words)
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 lower = lambda t: "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in t or "")
@@ -43,6 +46,16 @@ def test_phrases_match_brute_force(spark):
     assert got == sorted((str(i), *plain_phrases(t)) for i, t in docs)
 
 
+def test_phrases_within_longer_runs_of_licence_texts_count():
+    """Words before a phrase that a template also has there don't hide it."""
+    texts = [text for _, text in read_templates()] + ["the gnu general public license", "x copyright all rights reserved", "license cc by"]
+    matcher = LicenseMatcher([*read_templates(), ("a", texts[-3]), ("b", texts[-2]), ("c", texts[-1])], PHRASES)
+    for text in texts:
+        words = split_words(text.encode())
+        found, _ = matcher.find(np.array([matcher.codes.get(w, 0) for w in words], np.int32))
+        assert (len(words), sorted(((s[0], s[1]) for s in found), key=lambda p: (p[1], p[0]))) == plain_phrases(text)
+
+
 def test_changed_license_texts_are_found_and_other_texts_are_not(spark):
     rng = random.Random(6)
     templates = read_templates()
