@@ -1,9 +1,14 @@
 """Streaming jobs: ``job(spark, root) -> DataFrame`` over file streams of landed tables.
 
-Each job consumes what has landed under ``root`` in micro-batches
+Each job consumes what has landed under ``root`` since its last run
 (``availableNow``), keeps its tables under the session's checkpoint folder,
 and returns the final table read back.  Running a job again resumes from its
 stream checkpoint: files already consumed are not read twice.
+
+What has landed is taken in as one batch, as every batch renews all parts of a
+table that it touches: were each file a batch of its own, a long backlog would
+write the same months or dates once per file.  ``files_per_batch`` cuts it into
+smaller batches; the tables come out the same.
 """
 
 from __future__ import annotations
@@ -88,7 +93,7 @@ def stream_latest_close(spark: SparkSession, root: str, files_per_batch: int | N
 PAGE_ROWS = T.StructType([f for f in CANDIDATE_SCHEMA if f.name != "is_page"])
 
 
-def stream_forward_pe(spark: SparkSession, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_forward_pe(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Deduplicated forward P/E history, kept current as scraped pages land.
 
     The rows of each batch of pages are kept as they are, and the winner of
@@ -146,7 +151,7 @@ def stream_signals(spark: SparkSession, root: str, files_per_batch: int | None =
 
 # ---------------------------------------------------------------- snapshots
 
-def stream_snapshots(spark: SparkSession, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_snapshots(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Snapshot rows upserted by (ticker, date) as quote and estimate fetches stream in.
 
     Both streams are one query (a tagged union), so a single writer owns the

@@ -61,15 +61,15 @@ def landing(small):
 
 def test_stream_bars_with_restart_and_late_messages(spark, small, landing):
     folder, late = landing
-    first = rows(streaming.stream_bars(spark, folder))
-    again = rows(streaming.stream_bars(spark, folder))
+    first = rows(streaming.stream_bars(spark, folder, files_per_batch=1))
+    again = rows(streaming.stream_bars(spark, folder, files_per_batch=1))
     assert sorted(first, key=repr) == sorted(again, key=repr)
     pq.write_table(late, os.path.join(folder, "daily_bars.parquet.900"))
-    final = streaming.stream_bars(spark, folder)
+    final = streaming.stream_bars(spark, folder, files_per_batch=1)
     exp = current_bars(read_table(spark, small, "daily_bars"), with_message_count=True).select(*final.columns)
     ok, why = same_rows(rows(final), rows(exp))
     assert ok, why
-    latest = streaming.stream_latest_close(spark, folder)
+    latest = streaming.stream_latest_close(spark, folder, files_per_batch=1)
     got = {r["ticker"]: (r["close_date"], r["bar_id"]) for r in latest.collect()}
     lc = jobs.latest_close(spark, small, "2100-01-01").collect()
     assert {r["ticker"]: r["close_date"] for r in lc} == {t: v[0] for t, v in got.items()}
@@ -91,7 +91,7 @@ def test_a_stop_while_a_month_is_replaced_loses_no_message(spark, small):
 
 def test_stream_forward_pe_equals_batch_ingest(spark, small, landing):
     folder, _ = landing
-    got = rows(streaming.stream_forward_pe(spark, folder))
+    got = rows(streaming.stream_forward_pe(spark, folder, files_per_batch=1))
     exp = rows(jobs.ingest_forward_pe(spark, small))
     ok, why = same_rows(got, exp)
     assert ok, why
@@ -116,14 +116,14 @@ def landing_fetches(small):
 
 
 def test_stream_signals_equals_signal_history(spark, small, landing_bars):
-    got = rows(streaming.stream_signals(spark, landing_bars))
+    got = rows(streaming.stream_signals(spark, landing_bars, files_per_batch=1))
     exp = rows(jobs.signal_history(spark, small))
     ok, why = same_rows(got, exp)
     assert ok, why
 
 
 def test_stream_snapshots_equals_batch(spark, small, landing_fetches):
-    got = rows(streaming.stream_snapshots(spark, landing_fetches))
+    got = rows(streaming.stream_snapshots(spark, landing_fetches, files_per_batch=1))
     exp = rows(jobs.valuation_snapshot_view(spark, small))
     ok, why = same_rows(got, exp)
     assert ok, why
@@ -143,7 +143,7 @@ def test_signals_of_bars_that_land_in_date_order_with_gaps(spark, small):
         path = os.path.join(folder, "daily_bars.parquet", f"part-{i}.parquet")
         pq.write_table(pa.Table.from_pandas(part, schema=pq.read_schema(os.path.join(small, "daily_bars.parquet")), preserve_index=False), path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-    ok, why = same_rows(rows(streaming.stream_signals(spark, folder)), rows(jobs.signal_history_view(spark, folder)))
+    ok, why = same_rows(rows(streaming.stream_signals(spark, folder, files_per_batch=1)), rows(jobs.signal_history_view(spark, folder)))
     assert ok, why
 
 
