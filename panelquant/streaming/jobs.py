@@ -118,7 +118,7 @@ def stream_forward_pe(spark: SparkSession, root: str, files_per_batch: int | Non
 # ---------------------------------------------------------------- signals
 
 
-def stream_signals(spark: SparkSession, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_signals(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The signal panel, recomputed for the sessions whose windows each batch of messages touches."""
     wh = warehouse(spark, root, "stream_signals")
     sessions, adjustments = read_table(spark, root, "sessions"), read_table(spark, root, "adjustments")
