@@ -48,7 +48,7 @@ def landed(root: str, table: str) -> str:
 # ---------------------------------------------------------------- bars
 
 
-def stream_bars(spark: SparkSession, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_bars(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Current bar per (ticker, date), upserted as feed messages stream in."""
     wh = warehouse(spark, root, "stream_bars")
     src = stream_source(spark, landed(root, "daily_bars"), "daily_bars", files_per_batch)

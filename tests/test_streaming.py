@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelquant import jobs
+from panelquant.config import warehouse
 from panelquant.schemas import BAR_TABLE_COLUMNS
 from panelquant.sources.bars import current_bars
 from panelquant.sources.tables import read_table
@@ -147,6 +148,18 @@ def test_signals_of_bars_that_land_in_date_order_with_gaps(spark, small):
     assert ok, why
 
 
+def test_a_backlog_of_files_is_written_once(spark, small, tmp_path):
+    """However many files wait, a run keeps them as one batch and gives the same bars."""
+    copy_all(small, str(tmp_path), {"daily_bars"})
+    land(str(tmp_path), "daily_bars", pq.read_table(os.path.join(small, "daily_bars.parquet")), 5, seed=6)
+    got = streaming.stream_bars(spark, str(tmp_path))
+    exp = current_bars(read_table(spark, small, "daily_bars"), with_message_count=True).select(*got.columns)
+    ok, why = same_rows(rows(got), rows(exp))
+    assert ok, why
+    kept = f"{warehouse(spark, str(tmp_path), 'stream_bars')}/messages"
+    assert [f for f in os.listdir(kept.removeprefix("file:")) if f.startswith("batch=")] == ["batch=0"]
+
+
 def test_streams_without_any_file(spark, small):
     folder = tempfile.mkdtemp(prefix="run-")
     copy_all(small, folder, {"daily_bars"})
