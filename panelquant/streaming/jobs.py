@@ -59,7 +59,7 @@ def stream_bars(spark: SparkSession, root: str, files_per_batch: int | None = No
     return out.select(*BAR_TABLE_COLUMNS)
 
 
-def stream_latest_close(spark: SparkSession, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_latest_close(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Latest bar per ticker, kept current by a stateful streaming aggregation.
 
     The state store holds one struct per ticker (the greatest (date,
