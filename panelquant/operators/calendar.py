@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from panelquant.sources.bars import current_bars
 
+# Rows of the session grid that a task holds: some 160 tickers with six years each.
+GRID_ROWS = 250_000
+
 
 def session_index(sessions: DataFrame) -> DataFrame:
     """Sessions numbered 0, 1, 2, ... in date order: columns idx, session, next_session."""
@@ -44,6 +47,18 @@ def ticker_lives(bars: DataFrame, index: DataFrame) -> DataFrame:
     return on.groupBy("ticker").agg(F.min("idx").alias("first_idx"), F.max("idx").alias("last_idx"))
 
 
+def grid_partitions(lives: DataFrame, lo_idx: int | None = None, hi_idx: int | None = None) -> int | None:
+    """Partitions that hold about GRID_ROWS rows each of the grid of ``lives``; None if that is no more than run at once.
+
+    Each window over the grid sorts a partition in memory, so its size must not grow with the feed.
+    """
+    first = F.col("first_idx") if lo_idx is None else F.greatest("first_idx", F.lit(lo_idx))
+    last = F.col("last_idx") if hi_idx is None else F.least("last_idx", F.lit(hi_idx))
+    rows = lives.agg(F.sum(F.greatest(last - first + 1, F.lit(0)))).first()[0] or 0
+    partitions = -(-rows // GRID_ROWS)
+    return partitions if partitions > lives.sparkSession.sparkContext.defaultParallelism else None
+
+
 def session_grid(bars: DataFrame, sessions: DataFrame, lo_idx: int | None = None, hi_idx: int | None = None,
                  lives: DataFrame | None = None, index: DataFrame | None = None, pad_after: int = 0) -> DataFrame:
     """One row per ticker and session of its life, with the current close and volume.
