@@ -21,12 +21,13 @@ def distinct_adjustments(adjustments: DataFrame) -> DataFrame:
 
 
 def adjustment_factors(rows: DataFrame, adjustments: DataFrame, date_col: str = "date",
-                       prefix: str = "") -> DataFrame:
+                       prefix: str = "", partitions: int | None = None) -> DataFrame:
     """Add ``price_factor``, ``split_factor`` and ``dividend_factor`` for the date in ``date_col``.
 
     price_factor multiplies all ratios effective after the date,
     split_factor only the splits, dividend_factor the others.  All three
-    are 1 when no adjustment follows.
+    are 1 when no adjustment follows.  With ``partitions``, the tickers are
+    dealt into so many, and stay there for later windows by ticker.
     """
     adj = distinct_adjustments(adjustments)
     split = F.col("kind") == "split"
@@ -43,7 +44,8 @@ def adjustment_factors(rows: DataFrame, adjustments: DataFrame, date_col: str =
     a = a.withColumn("_row", F.lit(None).cast(r.schema["_row"].dataType))
     w = (Window.partitionBy("ticker").orderBy(F.col("_d").desc(), F.col("_k").desc())
          .rowsBetween(Window.unboundedPreceding, 0))
-    u = (r.unionByName(a)
+    both = r.unionByName(a)
+    u = ((both if partitions is None else both.repartition(partitions, "ticker"))
          .withColumn(prefix + "price_factor", F.product("_r").over(w))
          .withColumn(prefix + "split_factor", F.product("_rs").over(w))
          .withColumn(prefix + "dividend_factor", F.product("_rd").over(w))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from panelquant import jobs
 from panelquant.operators import calendar
+from tests.conftest import norm, same_rows
 
 
 def test_partitions_follow_the_rows_of_the_grid(spark, monkeypatch):
@@ -14,3 +16,11 @@ def test_partitions_follow_the_rows_of_the_grid(spark, monkeypatch):
     assert calendar.grid_partitions(lives) == cores * 4
     assert calendar.grid_partitions(lives, 10, 12) == -(-cores * 10 * 3 // 25)
     assert calendar.grid_partitions(lives, 20) is None and calendar.grid_partitions(lives.limit(0)) is None
+
+
+def test_many_partitions_give_the_same_signals(spark, small, monkeypatch):
+    rows = lambda: [tuple(norm(x) for x in r) for job in (jobs.signal_history_view,) for r in job(spark, small).collect()]
+    before = rows()
+    monkeypatch.setattr(calendar, "GRID_ROWS", 1000)
+    ok, why = same_rows(rows(), before)
+    assert ok, why
