@@ -199,7 +199,7 @@ def adjusted_grid(bars: DataFrame, sessions: DataFrame, adjustments: DataFrame,
     scan = bars.where(F.col("date").between(F.lit(rng.lo_date).cast("date"), F.lit(rng.hi_date).cast("date")))
     lives = report_lives(bars, index, rng, warm)
     grid = session_grid(scan, sessions, warm, hi, lives=lives, index=index)
-    g = adjustment_factors(grid, adjustments, date_col="session")
+    g = adjustment_factors(grid, adjustments, date_col="session", partitions=grid_partitions(lives, warm, hi))
     return g.select("ticker", "idx", "session", (F.col("close") * F.col("price_factor")).alias("close"),
                     (F.col("close") * F.col("volume") * F.col("dividend_factor")).alias("dollar_volume"), inside.alias("in_range"))
 
