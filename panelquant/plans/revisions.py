@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelquant.functions import nan_to_null, round2
 from panelquant.operators import indicators as ind
 from panelquant.operators.adjust import adjustment_factors
-from panelquant.operators.calendar import session_grid, session_index
+from panelquant.operators.calendar import grid_partitions, session_grid, session_index, ticker_lives
 
 RSI_CLOSES = 14
 
@@ -45,8 +45,10 @@ def _rsi_of(closes: list[Column]) -> Column:
 
 def report_versions(bars: DataFrame, sessions: DataFrame, adjustments: DataFrame) -> DataFrame:
     """(session, ticker, rsi, close, reported_rsi, reported_close) of every signal report row."""
-    grid = session_grid(bars, sessions, pad_after=1).join(closes_as_known(bars, sessions), ["ticker", "session"], "left")
-    g = adjustment_factors(grid, adjustments, date_col="session")
+    index = session_index(sessions)
+    lives = ticker_lives(bars, index)
+    grid = session_grid(bars, sessions, lives=lives, index=index, pad_after=1).join(closes_as_known(bars, sessions), ["ticker", "session"], "left")
+    g = adjustment_factors(grid, adjustments, date_col="session", partitions=grid_partitions(lives))
     rows = ind.by_ticker()
     at = lambda column, k: F.lag(column, k).over(rows) if k else column
     close, factor = F.col("close"), F.col("price_factor")

@@ -19,7 +19,7 @@ def test_partitions_follow_the_rows_of_the_grid(spark, monkeypatch):
 
 
 def test_many_partitions_give_the_same_signals(spark, small, monkeypatch):
-    rows = lambda: [tuple(norm(x) for x in r) for job in (jobs.signal_history_view,) for r in job(spark, small).collect()]
+    rows = lambda: [tuple(norm(x) for x in r) for job in (jobs.signal_history_view, jobs.signal_revisions) for r in job(spark, small).collect()]
     before = rows()
     monkeypatch.setattr(calendar, "GRID_ROWS", 1000)
     ok, why = same_rows(rows(), before)
