@@ -52,6 +52,28 @@ def filled_orders(signals: DataFrame, bars: DataFrame, rsi_below: float, rsi_abo
             .select("session", "ticker", "sell", "close", "limit"))
 
 
+def session_prices(closes: DataFrame, days: np.ndarray, splits: dict[str, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """(ticker, prices): the latest close by each of ``days`` in that day's units, as packed doubles; 0 before the first one.
+
+    ``splits`` holds the effective dates and ratios of a ticker's splits, by date.
+    """
+    ship_library(closes.sparkSession)
+    shared = closes.sparkSession.sparkContext.broadcast((days, splits))
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        days, splits = shared.value
+        ticker, group = group["ticker"].iloc[0], group.sort_values("date")
+        dates, values = group["date"].to_numpy("datetime64[D]"), group["close"].to_numpy()
+        effective, ratio = splits.get(ticker, (days[:0], np.ones(0)))
+        product = np.concatenate([[1.0], np.cumprod(ratio)])
+        factor_at = lambda when: product[np.searchsorted(effective, when, side="right")]
+        last = np.searchsorted(dates, days, side="right") - 1
+        prices = np.where(last >= 0, values[last] * factor_at(days) / factor_at(dates)[last], 0.0)
+        return pd.DataFrame({"ticker": [ticker], "prices": [prices.tobytes()]})
+
+    return closes.groupBy("ticker").applyInPandas(run, "ticker string, prices binary")
+
+
 def build_market(signals: DataFrame, bars: DataFrame, adjustments: DataFrame, rsi_below: float = 20.0,
                  rsi_above: float = 80.0) -> Market:
     """The market side of the simulation, for the sessions and signals of ``signals`` (report rows)."""
@@ -66,25 +88,19 @@ def build_market(signals: DataFrame, bars: DataFrame, adjustments: DataFrame, rs
             (sells if sell else buys)[place[session]].append((number[ticker], close, limit))
     held = bars.sparkSession.createDataFrame([(t,) for t in number], "ticker string")
     closes = (current_bars(bars, columns=("close",)).join(F.broadcast(held), "ticker")
-              .select("ticker", "date", nan_to_null("close").alias("close")).where("close is not null").toPandas())
+              .select("ticker", "date", nan_to_null("close").alias("close")).where("close is not null"))
     ratios = distinct_adjustments(adjustments).where("kind = 'split'").join(F.broadcast(held), "ticker").toPandas()
     days = np.array(sessions, "datetime64[D]")
     prices = np.zeros((len(sessions), len(number)))
     own_ratios = {t: g.sort_values("effective_date") for t, g in ratios.groupby("ticker")}
-    for ticker, group in closes.groupby("ticker"):
-        group = group.sort_values("date")
-        dates, values = group["date"].to_numpy("datetime64[D]"), group["close"].to_numpy()
-        factor_at = lambda when: np.ones(len(when))
-        if ticker in own_ratios:
-            effective = own_ratios[ticker]["effective_date"].to_numpy("datetime64[D]")
-            product = np.concatenate([[1.0], np.cumprod(own_ratios[ticker]["ratio"].to_numpy(float))])
-            factor_at = lambda when, e=effective, p=product: p[np.searchsorted(e, when, side="right")]
-            first = np.searchsorted(days, effective)
-            for at, ratio in zip(first.tolist(), own_ratios[ticker]["ratio"].tolist()):
+    effective = {t: (g["effective_date"].to_numpy("datetime64[D]"), g["ratio"].to_numpy(float)) for t, g in own_ratios.items()}
+    for ticker, packed in session_prices(closes, days, effective).toLocalIterator():
+        prices[:, number[ticker]] = np.frombuffer(packed)
+        if ticker in effective:
+            when, ratio = effective[ticker]
+            for at, r in zip(np.searchsorted(days, when).tolist(), ratio.tolist()):
                 if at < len(sessions):
-                    splits[at].append((number[ticker], ratio))
-        last = np.searchsorted(dates, days, side="right") - 1
-        prices[:, number[ticker]] = np.where(last >= 0, values[last] * factor_at(days) / factor_at(dates)[last], 0.0)
+                    splits[at].append((number[ticker], r))
     return Market(sessions, sells, buys, splits, prices)
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from panelquant import jobs
-from panelquant.plans.simulation import Market, build_market, simulate
+from panelquant.plans.simulation import Market, build_market, session_prices, simulate
 from panelquant.schemas import INPUT_SCHEMAS
 
 
@@ -62,6 +62,14 @@ def test_market_of_one_oversold_ticker(spark):
     assert market.prices[:, 0].tolist() == [9.5, 8.0, 8.0, 4.5] and market.splits[3] == [(0, 0.5)]
 
 
+def test_prices_leave_the_executors_as_one_row_per_ticker(spark):
+    days = np.arange("2024-01-02", "2024-01-06", dtype="datetime64[D]")
+    closes = spark.createDataFrame([("A", dt.date(2024, 1, 3), 8.0), ("A", dt.date(2024, 1, 5), 5.0), ("B", dt.date(2024, 1, 1), 3.0)],
+                                   "ticker string, date date, close double")
+    got = session_prices(closes, days, {"A": (days[2:3], np.array([0.5]))}).collect()
+    assert {r.ticker: np.frombuffer(r.prices).tolist() for r in got} == {"A": [0.0, 8.0, 4.0, 5.0], "B": [3.0] * 4}
+
+
 def test_one_row_per_usable_account_and_session(spark, small):
     got = jobs.strategy_backtest(spark, small)
     assert got.select("account_id", "session").distinct().count() == got.count() > 0
