@@ -7,7 +7,7 @@ pass over it is cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelquant.sources.bars import current_bars
@@ -54,13 +54,22 @@ def grid_partitions(lives: DataFrame, lo_idx: int | None = None, hi_idx: int | N
     """
     first = F.col("first_idx") if lo_idx is None else F.greatest("first_idx", F.lit(lo_idx))
     last = F.col("last_idx") if hi_idx is None else F.least("last_idx", F.lit(hi_idx))
-    rows = lives.agg(F.sum(F.greatest(last - first + 1, F.lit(0)))).first()[0] or 0
+    return _partitions(lives.sparkSession, lives.agg(F.sum(F.greatest(last - first + 1, F.lit(0)))).first()[0] or 0)
+
+
+def row_partitions(rows: DataFrame) -> int | None:
+    """The same for ``rows`` themselves; cheap for a landed table, whose files know their number of rows."""
+    return _partitions(rows.sparkSession, rows.count())
+
+
+def _partitions(spark: SparkSession, rows: int) -> int | None:
     partitions = -(-rows // GRID_ROWS)
-    return partitions if partitions > lives.sparkSession.sparkContext.defaultParallelism else None
+    return partitions if partitions > spark.sparkContext.defaultParallelism else None
 
 
 def session_grid(bars: DataFrame, sessions: DataFrame, lo_idx: int | None = None, hi_idx: int | None = None,
-                 lives: DataFrame | None = None, index: DataFrame | None = None, pad_after: int = 0) -> DataFrame:
+                 lives: DataFrame | None = None, index: DataFrame | None = None, pad_after: int = 0,
+                 partitions: int | None = None) -> DataFrame:
     """One row per ticker and session of its life, with the current close and volume.
 
     ``lo_idx``/``hi_idx`` restrict the grid to a range of session indexes;
@@ -68,6 +77,8 @@ def session_grid(bars: DataFrame, sessions: DataFrame, lo_idx: int | None = None
     and ``lives`` computed on the whole feed.  ``pad_after`` adds that many
     rows after each ticker's last row (``in_life`` false, no bar), for
     look-ahead lookups such as the next session's adjustment factor.
+    With ``partitions``, the feed is dealt into so many before its current
+    bars are found and joined.
     Columns: ticker, idx, session, next_session, close, volume, has_bar,
     in_life.
     """
@@ -79,7 +90,7 @@ def session_grid(bars: DataFrame, sessions: DataFrame, lo_idx: int | None = None
             .select("ticker", "last_idx", F.explode(F.sequence(lo, end + pad_after)).alias("idx"))
             .join(index, "idx")
             .withColumn("in_life", F.col("idx") <= F.col("last_idx")))
-    cur = (current_bars(bars, columns=("close", "volume"))
+    cur = (current_bars(bars, columns=("close", "volume"), partitions=partitions)
            .select("ticker", F.col("date").alias("session"), "close", "volume", F.lit(True).alias("has_bar")))
     live = F.col("in_life")
     return (grid.join(cur, ["ticker", "session"], "left")

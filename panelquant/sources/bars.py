@@ -22,17 +22,19 @@ PRICING_COLUMNS = ("close", "volume")
 
 
 def current_bars(bars: DataFrame, columns: Sequence[str] = ("open", "high", "low", "close", "volume"),
-                 with_message_count: bool = False) -> DataFrame:
+                 with_message_count: bool = False, partitions: int | None = None) -> DataFrame:
     """One row per (ticker, date): the current message's values, NaN prices as NULL.
 
     Output columns: ticker, date, the requested value columns, bar_id,
     received_at and, if asked, n_messages (distinct bar_id values of the key).
+    With ``partitions``, the keys are dealt into so many, each sorted by one task.
     """
     latest = F.max(F.struct("received_at", "bar_id", *columns)).alias("m")
     aggs = [latest]
     if with_message_count:
         aggs.append(F.count_distinct("bar_id").alias("n_messages"))
-    out = bars.groupBy("ticker", "date").agg(*aggs)
+    dealt = bars if partitions is None else bars.repartition(partitions, "ticker", "date")
+    out = dealt.groupBy("ticker", "date").agg(*aggs)
     values = []
     for c in columns:
         v = F.col(f"m.{c}")

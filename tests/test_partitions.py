@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelquant import jobs
@@ -16,6 +17,7 @@ def test_partitions_follow_the_rows_of_the_grid(spark, monkeypatch):
     assert calendar.grid_partitions(lives) == cores * 4
     assert calendar.grid_partitions(lives, 10, 12) == -(-cores * 10 * 3 // 25)
     assert calendar.grid_partitions(lives, 20) is None and calendar.grid_partitions(lives.limit(0)) is None
+    assert calendar.row_partitions(spark.range(cores * 50)) == cores * 2 and calendar.row_partitions(lives) is None
 
 
 def test_many_partitions_give_the_same_signals(spark, small, monkeypatch):
@@ -24,3 +26,16 @@ def test_many_partitions_give_the_same_signals(spark, small, monkeypatch):
     monkeypatch.setattr(calendar, "GRID_ROWS", 1000)
     ok, why = same_rows(rows(), before)
     assert ok, why
+
+
+@pytest.mark.parametrize("job", [jobs.short_candidates])
+def test_large_tables_are_dealt_out_before_they_are_sorted(spark, small, monkeypatch, job):
+    monkeypatch.setattr(calendar, "GRID_ROWS", 100)
+    bars = calendar.row_partitions(jobs._t(spark, small, "daily_bars"))
+    assert bars > spark.sparkContext.defaultParallelism
+    dealt = []
+    repartition = type(spark.range(1)).repartition
+    monkeypatch.setattr(type(spark.range(1)), "repartition", lambda df, *by: dealt.append(by[1:]) or repartition(df, *by))
+    job(spark, small)
+    assert ("ticker", "date") in dealt
+    assert ("session",) in dealt or job is jobs.short_candidates
