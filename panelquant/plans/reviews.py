@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelquant.functions import nan_to_null
 from panelquant.functions.cleaning import fx_symbol
 from panelquant.operators.adjust import distinct_adjustments
-from panelquant.operators.calendar import previous_session, session_index
+from panelquant.operators.calendar import previous_session, row_partitions, session_index
 from panelquant.operators.fx import TARGET, resolve_fx_rate
 from panelquant.operators.ranking import TIE_DECIMALS
 from panelquant.schemas import SNAPSHOT_COLUMNS, VALUATION_COLUMNS
@@ -102,15 +102,17 @@ def with_forward_returns(rows: DataFrame, bars: DataFrame, sessions: DataFrame,
     The earlier close is brought to the session's units by the adjustments that
     became effective since; each is assigned to the first session on or after its date.
     """
-    closes = current_bars(bars, columns=("close",)).select("ticker", F.col("date").alias("session"), nan_to_null("close").alias("close"))
+    closes = (current_bars(bars, columns=("close",), partitions=row_partitions(bars))
+              .select("ticker", F.col("date").alias("session"), nan_to_null("close").alias("close")))
     day = session_index(sessions).select(F.col("next_session").alias("session"), F.col("session").alias("_before")).where("session is not null")
     first_on = previous_session(sessions).select(F.col("day").alias("effective_date"),
                                                  F.when(F.col("is_session"), F.col("session")).otherwise(F.col("next_session")).alias("session"))
     ratio = (distinct_adjustments(adjustments).join(first_on, "effective_date").groupBy("ticker", "session")
              .agg(F.product("ratio").alias("_ratio")))
     before = closes.select("ticker", F.col("session").alias("_before"), F.col("close").alias("_c0"))
-    joined = (rows.join(F.broadcast(day), "session", "left").join(closes.withColumnRenamed("close", "_c1"), ["ticker", "session"], "left")
-              .join(before, ["ticker", "_before"], "left").join(ratio, ["ticker", "session"], "left"))
+    current = closes.withColumnRenamed("close", "_c1").join(ratio, ["ticker", "session"], "left")
+    joined = (rows.join(F.broadcast(day), "session", "left").join(current, ["ticker", "session"], "left")
+              .join(before, ["ticker", "_before"], "left"))
     c0 = F.col("_c0") * F.coalesce("_ratio", F.lit(1.0))
     return joined.withColumn("forward_return", F.try_divide(F.col("_c1") - c0, c0)).select(*rows.columns, "forward_return")
 

@@ -162,19 +162,25 @@ def report_lives(bars: DataFrame, index: DataFrame, rng: SessionRange, warm_idx:
 
 def signal_rows(bars: DataFrame, sessions: DataFrame, adjustments: DataFrame, rng: SessionRange | None) -> DataFrame:
     """Report rows for the bar sessions of ``rng`` (an empty frame for None)."""
-    return label_rows(signal_values(bars, sessions, adjustments, rng))
+    return label_rows(signal_values(bars, sessions, adjustments, rng, by_session=True))
 
 
-def signal_values(bars: DataFrame, sessions: DataFrame, adjustments: DataFrame, rng: SessionRange | None) -> DataFrame:
-    """The values behind ``signal_rows``, before rounding and ranking."""
+def signal_values(bars: DataFrame, sessions: DataFrame, adjustments: DataFrame, rng: SessionRange | None,
+                  by_session: bool = False) -> DataFrame:
+    """The values behind ``signal_rows``, before rounding and ranking.
+
+    With ``by_session``, a large grid's sessions are dealt into partitions that one task can rank.
+    """
     if rng is None:
         rng = SessionRange(0, -1, "1970-01-01", "1970-01-01", "1970-01-01", "1970-01-01")
     index = session_index(sessions)
     warm = max(rng.lo_idx - (WARMUP_SESSIONS - 1), 0)
     lives = report_lives(bars, index, rng, warm)
     scan = bars.where(F.col("date").between(F.lit(rng.lo_date).cast("date"), F.lit(rng.hi_date).cast("date")))
-    grid = session_grid(scan, sessions, warm, rng.hi_idx, lives=lives, index=index, pad_after=1)
-    return label_values(indicator_panel(grid, adjustments, rng.lo_idx, rng.hi_idx, grid_partitions(lives, warm, rng.hi_idx)))
+    partitions = grid_partitions(lives, warm, rng.hi_idx)
+    grid = session_grid(scan, sessions, warm, rng.hi_idx, lives=lives, index=index, pad_after=1, partitions=partitions)
+    values = label_values(indicator_panel(grid, adjustments, rng.lo_idx, rng.hi_idx, partitions))
+    return values.repartition(partitions, "session") if by_session and partitions is not None else values
 
 
 def adjusted_grid(bars: DataFrame, sessions: DataFrame, adjustments: DataFrame, start: str | None = None,
@@ -198,8 +204,9 @@ def adjusted_grid(bars: DataFrame, sessions: DataFrame, adjustments: DataFrame,
     rng = SessionRange(lo, hi, days.get(warm, never), days.get(hi, never), days.get(lo, never), days.get(hi, never))
     scan = bars.where(F.col("date").between(F.lit(rng.lo_date).cast("date"), F.lit(rng.hi_date).cast("date")))
     lives = report_lives(bars, index, rng, warm)
-    grid = session_grid(scan, sessions, warm, hi, lives=lives, index=index)
-    g = adjustment_factors(grid, adjustments, date_col="session", partitions=grid_partitions(lives, warm, hi))
+    partitions = grid_partitions(lives, warm, hi)
+    grid = session_grid(scan, sessions, warm, hi, lives=lives, index=index, partitions=partitions)
+    g = adjustment_factors(grid, adjustments, date_col="session", partitions=partitions)
     return g.select("ticker", "idx", "session", (F.col("close") * F.col("price_factor")).alias("close"),
                     (F.col("close") * F.col("volume") * F.col("dividend_factor")).alias("dollar_volume"), inside.alias("in_range"))
 
