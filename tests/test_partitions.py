@@ -28,7 +28,7 @@ def test_many_partitions_give_the_same_signals(spark, small, monkeypatch):
     assert ok, why
 
 
-@pytest.mark.parametrize("job", [jobs.signal_history_view, jobs.short_candidates, jobs.signal_backtest])
+@pytest.mark.parametrize("job", [jobs.signal_history_view, jobs.short_candidates, jobs.signal_backtest, jobs.factor_evaluation, jobs.return_forecast])
 def test_large_tables_are_dealt_out_before_they_are_sorted(spark, small, monkeypatch, job):
     monkeypatch.setattr(calendar, "GRID_ROWS", 100)
     bars = calendar.row_partitions(jobs._t(spark, small, "daily_bars"))
