@@ -138,14 +138,15 @@ def factor_evaluation(values: DataFrame, factors: list[str]) -> DataFrame:
     stacked = values.select("session", "forward_return", F.explode(F.array(*[
         F.struct(F.lit(f).alias("factor"), F.col(f).cast("double").alias("value")) for f in factors])).alias("f")).select(
         "session", "f.factor", F.round("f.value", TIE_DECIMALS).alias("value"), F.round("forward_return", TIE_DECIMALS).alias("gain"))
+    # Rows that lack a value stay, so that a session without any pair has a row too; they are ranked apart.
     both = F.col("value").isNotNull() & F.col("gain").isNotNull()
-    group = Window.partitionBy("session", "factor")
+    group = Window.partitionBy("session", "factor", "both")
 
     def mean_rank(c: str) -> Column:
-        return F.rank().over(group.orderBy(c)) + (F.count("*").over(Window.partitionBy("session", "factor", c)) - 1) / 2
+        ordered = group.orderBy(c)
+        # The running count includes all rows tied with the current one, so it is the last rank of a tie.
+        return F.when(F.col("both"), (F.rank().over(ordered) + F.count("*").over(ordered)) / 2)
 
-    ranked = stacked.where(both).select("session", "factor", mean_rank("value").alias("x"), mean_rank("gain").alias("y"))
-    found = ranked.groupBy("session", "factor").agg(
-        F.count("*").alias("n"), F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("ic"))
-    return (stacked.select("session", "factor").distinct().join(found, ["session", "factor"], "left")
-            .select("session", "factor", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "ic"))
+    ranked = stacked.withColumn("both", both).select("session", "factor", mean_rank("value").alias("x"), mean_rank("gain").alias("y"))
+    return ranked.groupBy("session", "factor").agg(
+        F.count("x").alias("n"), F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("ic"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelquant import jobs
 from panelquant.operators import calendar
+from panelquant.plans import reviews
 from tests.conftest import norm, same_rows
 
 
@@ -39,3 +40,11 @@ def test_large_tables_are_dealt_out_before_they_are_sorted(spark, small, monkeyp
     job(spark, small)
     assert ("ticker", "date") in dealt
     assert ("session",) in dealt or job is jobs.short_candidates
+
+
+def test_factors_are_evaluated_in_one_pass(spark):
+    values = spark.createDataFrame([("a", 1.0, 0.1), ("a", 1.0, 0.2), ("a", 3.0, 0.3), ("b", None, 0.1)], "session string, rsi double, forward_return double")
+    found = reviews.factor_evaluation(values, ["rsi"])
+    assert "Join" not in found._jdf.queryExecution().toString()
+    rows = {r["session"]: (r["n"], r["ic"]) for r in found.collect()}
+    assert rows["b"] == (0, None) and rows["a"] == (3, pytest.approx(0.75 ** 0.5))
