@@ -39,6 +39,8 @@ OWN_CLASS_COUNT = 50
 KEPT_WORDS = 500_000
 # Training looks at stretches of so many tokens, and at so many tokens at once.
 STRETCH, TOKENS_AT_ONCE = 256, 500_000
+# Class sequences that one training task counts, in bytes, so that few tasks hand on a row for each frequent word.
+TRAINED_BYTES = 256 << 20
 # Class sequences scored at once.
 SCORED_AT_ONCE = 4_000_000
 
@@ -259,9 +261,16 @@ def _by_place(counts: np.ndarray, states: int) -> np.ndarray:
 
 
 def train_hmm(sequences: DataFrame, shares: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> HiddenMarkovModel:
-    """Baum-Welch over all ``sequences`` (classes); each round's counts are summed in Spark."""
+    """Baum-Welch over all ``sequences`` (classes); each round's counts are summed in Spark.
+
+    Every task hands on a row for each class it meets, so there are only as many
+    tasks as keep the cores busy, or more for a large corpus.
+    """
     model = HiddenMarkovModel.initial(shares, states)
     columns = [f"state{i}" for i in range(states)]
+    size = sequences.agg(F.sum(F.octet_length("classes"))).first()[0] or 0
+    tasks = max(sequences.sparkSession.sparkContext.defaultParallelism, -(-size // TRAINED_BYTES))
+    together = sequences.select("classes").coalesce(tasks)
     for _ in range(rounds):
         current = sequences.sparkSession.sparkContext.broadcast(model)
 
@@ -275,7 +284,7 @@ def train_hmm(sequences: DataFrame, shares: np.ndarray, states: int = STATES, ro
                 used = np.flatnonzero(table.any(axis=1))
                 yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, table[used].T.astype(np.float32))], ["place", *columns])
 
-        found = (in_arrow(sequences.select("classes"), count, "place long, " + ", ".join(f"{c} float" for c in columns))
+        found = (in_arrow(together, count, "place long, " + ", ".join(f"{c} float" for c in columns))
                  .groupBy("place").agg(*[F.sum(c) for c in columns]).toArrow())
         if not found.num_rows:
             break

@@ -100,3 +100,14 @@ def test_every_frequent_word_is_a_class_of_its_own(spark):
     _, vocabulary = hmm.build_vocabulary(texts)
     assert (vocabulary.alone, len(vocabulary.words)) == (700, 790)
     assert vocabulary.class_counts.sum() == 90 * 49 and vocabulary.class_words.sum() == 90
+
+
+def test_training_has_no_more_tasks_than_cores(spark, monkeypatch):
+    """Each task hands on a row for every class it meets."""
+    dealt, in_arrow = [], hmm.in_arrow
+    monkeypatch.setattr(hmm, "in_arrow", lambda df, *rest: dealt.append(df.rdd.getNumPartitions()) or in_arrow(df, *rest))
+    rows = [(bytearray(np.arange(5, dtype=hmm.CLASS).tobytes()),)] * 200
+    sequences = spark.createDataFrame(rows, "classes binary").repartition(4 * spark.sparkContext.defaultParallelism)
+    model = hmm.train_hmm(sequences, np.full(5, 0.2), rounds=2)
+    assert len(dealt) == 2 and max(dealt) <= spark.sparkContext.defaultParallelism
+    assert model.emit.sum() == pytest.approx(hmm.STATES)
