@@ -202,3 +202,16 @@ def test_final_side_of_revisions_is_the_signal_report(spark, odd):
     rows = lambda df: [tuple(norm(x) for x in r) for r in df.collect()]
     ok, why = same_rows(rows(mine), rows(report))
     assert ok, why
+
+
+def test_tickers_are_compared_one_pair_of_blocks_at_a_time(spark, monkeypatch):
+    """A block of tickers is megabytes, so a batch of many pairs would fill a Python worker."""
+    setting, at_once = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    rows = [(f"T{i:02d}", [float((i * k) % 7) for k in range(1, 9)]) for i in range(20)]
+    vectors = spark.createDataFrame(rows, "ticker string, returns array<double>")
+    before, checkpoint = spark.conf.get(setting), type(vectors).checkpoint
+    monkeypatch.setattr(type(vectors), "checkpoint", lambda df, *a: at_once.append(spark.conf.get(setting)) or checkpoint(df, *a))
+    found = risk.most_alike(vectors, peers=3, common=4, at_once=5)
+    assert at_once[-1] == "1" and spark.conf.get(setting) == before
+    whole = risk.most_alike(vectors, peers=3, common=4)
+    assert sorted(found.collect()) == sorted(whole.collect()) and found.count()
