@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelquant import jobs
 from panelquant.operators import indicators as ind
+from panelquant.operators.factors import custom_factor
 from tests import bruteforce as bf
 
 
@@ -80,6 +81,21 @@ def test_seeded_macd_gap_inside_window_is_null():
     assert not np.isnan(got[139]).any()
 
 
+def test_custom_factor_leaves_other_columns_as_they_are(spark):
+    big, at = 2 ** 60 + 1, "timestamp '2024-03-01 10:00:00Z'"
+    grid = spark.sql(f"""select 'A' ticker, idx, if(idx = 2, null, {big}L + idx) id, {at} at, array(idx) a, if(idx = 1, double('nan'), idx) x
+                         from values (3), (1), (0), (2) t(idx)""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = custom_factor(grid, lambda w: np.nansum(w, axis=1), ["x"], 2, ["total"])
+        got = sorted(map(tuple, out.select("idx", "id", F.col("at").eqNullSafe(F.expr(at)), "a", "x", "total").collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(0, big, True, [0], 0.0, 0.0), (1, big + 1, True, [1], None, 0.0), (2, None, True, [2], 2.0, 2.0),
+                   (3, big + 3, True, [3], 3.0, 5.0)]
+
+
 def test_report_lives_looks_back_only_when_needed(spark):
     import datetime as dt
 
