@@ -120,16 +120,19 @@ def with_mean_reversion(df: DataFrame, ret: str, out: str, window_length: int =
     # The window's first row, or the ticker's first one if that is later.
     start = F.coalesce(F.lag("_back", window_length - 1).over(by_ticker()),
                        F.first("_back").over(by_ticker().rowsBetween(Window.unboundedPreceding, 0)))
-    both = runs.withColumn("_back", start)
     earlier = F.col("_back._block") < F.col("_block")
     part = lambda name: F.when(earlier, F.col(f"_back.{name}")).otherwise(F.lit(0))
-    n1, n2, apart = part("n"), F.col("_on.n"), part("mean") - F.col("_on.mean")
-    n = n1 + n2
-    mean = F.col("_on.mean") + apart * n1 / n
-    squares = part("squares") + F.col("_on.squares") + apart * apart * n1 * n2 / n
-    sd, rms = F.sqrt(squares / (n - 1)), F.sqrt(squares / n + mean * mean)
+    # Columns of their own, as Spark would compute each value again wherever a single expression repeats it.
+    merged = (runs.withColumn("_back", start)
+              .withColumns({"_n1": part("n"), "_apart": part("mean") - F.col("_on.mean"), "_squares": part("squares") + F.col("_on.squares")})
+              .withColumn("_n", F.col("_n1") + F.col("_on.n")))
+    n1, n2, n, apart = F.col("_n1"), F.col("_on.n"), F.col("_n"), F.col("_apart")
+    merged = merged.withColumns({"_mean": F.col("_on.mean") + F.try_divide(apart * n1, n), "_squares": F.col("_squares") + F.try_divide(apart * apart * n1 * n2, n)})
+    mean, squares = F.col("_mean"), F.col("_squares")
+    merged = merged.withColumns({"_sd": F.sqrt(F.try_divide(squares, n - 1)), "_rms": F.sqrt(F.try_divide(squares, n) + mean * mean)})
+    sd, rms = F.col("_sd"), F.col("_rms")
     z = F.when(r.isNotNull() & (n >= 2), F.when(sd > 1e-12 * (1 + rms), (r - mean) / sd))
-    return both.withColumn(out, z).drop("_block", "_back", "_on")
+    return merged.withColumn(out, z).drop("_block", "_back", "_on", "_n1", "_n", "_apart", "_mean", "_squares", "_sd", "_rms")
 
 
 def seeded_macd_numpy(windows: np.ndarray, fast: int = 12, slow: int = 26, signal: int = 9) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -81,6 +82,13 @@ def test_seeded_macd_gap_inside_window_is_null():
     assert not np.isnan(got[139]).any()
 
 
+def test_mean_reversion_merges_the_two_runs_of_a_window_once(spark, capsys):
+    grid = spark.range(10).selectExpr("'A' ticker", "int(id) idx", "double(id) r")
+    ind.with_mean_reversion(grid, "r", "z").explain()
+    # Count, mean and squared deviation each ask once whether the window began in an earlier block.
+    assert len(re.findall(r"_block < _block", re.sub(r"#\d+L?", "", capsys.readouterr().out))) == 3
+
+
 def test_custom_factor_leaves_other_columns_as_they_are(spark):
     big, at = 2 ** 60 + 1, "timestamp '2024-03-01 10:00:00Z'"
     grid = spark.sql(f"""select 'A' ticker, idx, if(idx = 2, null, {big}L + idx) id, {at} at, array(idx) a, if(idx = 1, double('nan'), idx) x
